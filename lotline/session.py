@@ -24,6 +24,7 @@ def local_session(app: str = "lotline", cores: int = 8, shuffle_partitions: int
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
