@@ -103,11 +103,16 @@ def levene(df: DataFrame, value: Column, contrasts: list[Contrast], key_schema:
 
 
 def pearson(x: str, y: str) -> tuple[Column, Column]:
-    """(n, r) over rows where both are present; r is NULL below two rows or for a constant column."""
+    """(n, r) over rows where both are present; r is NULL below two rows or when either column is
+    constant there. Constancy is tested exactly (min = max): merged variance states can leave a
+    rounding residue instead of an exact zero."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
     n = F.regr_count(F.col(y), F.col(x))
+    varies = ((F.min(F.when(both, F.col(x))) < F.max(F.when(both, F.col(x))))
+              & (F.min(F.when(both, F.col(y))) < F.max(F.when(both, F.col(y)))))
     r = F.try_divide(F.regr_sxy(F.col(y), F.col(x)),
                      F.sqrt(F.regr_sxx(F.col(y), F.col(x)) * F.regr_syy(F.col(y), F.col(x))))
-    return n, F.when(n >= 2, r)
+    return n, F.when((n >= 2) & varies, r)
 
 
 def correlation_pairs(df: DataFrame, cols: list[str], chunk: int = 48) -> DataFrame:

@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.plans import sql_text as Q
 from lotline.operators.relational import first_per_key, join_lookups, latest_per_key, materialize
 from lotline.plans.sales import dated_records
 from lotline.session import work_dir
@@ -87,3 +88,29 @@ def cached_latest_sale(spark: SparkSession, data_dir: str, cache_dir: str | None
 def extract_cache_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-sale extract, served from its saved CSV copy when a complete one exists."""
     return cached_latest_sale(spark, data_dir)[0]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_descs, _joins = Q.lookup_joins("p")
+
+ACQUIRE_LATEST_SALE_SQL = f"""
+WITH {Q.RECS},
+latest AS (SELECT parcelid, max(sale_date) AS md FROM recs GROUP BY parcelid),
+ls AS (SELECT r.* FROM recs r JOIN latest l ON r.parcelid = l.parcelid AND r.sale_date = l.md)
+SELECT p.*, ls.id AS prediction_id, ls.logerror, ls.transactiondate, {_descs}
+FROM parcels p JOIN ls ON ls.parcelid = p.parcelid
+{_joins}
+WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL"""
+
+ACQUIRE_FIRST_SALE_IN_RANGE_SQL = f"""
+WITH {Q.RECS},
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY sale_date, id) AS rn
+                          FROM recs WHERE sale_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-31') WHERE rn = 1),
+located AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY id) AS rn
+                           FROM parcels WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+                             AND parcelid IN (SELECT parcelid FROM unique_properties)) WHERE rn = 1)
+SELECT p.* EXCLUDE (rn), f.id AS prediction_id, f.logerror, f.transactiondate, {_descs}
+FROM located p JOIN firsts f ON f.parcelid = p.parcelid
+{_joins}"""
+
+EXTRACT_CACHE_RESTART_SQL = ACQUIRE_LATEST_SALE_SQL

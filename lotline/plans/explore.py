@@ -14,7 +14,8 @@ from lotline.operators import stats
 from lotline.operators.quantiles import Series, exact_quantiles
 from lotline.operators.relational import small_rank
 from lotline.operators.stats import Contrast
-from lotline.plans.acquire import latest_sale_frame
+from lotline.plans import sql_text as Q
+from lotline.plans.acquire import ACQUIRE_LATEST_SALE_SQL, latest_sale_frame
 from lotline.plans.modelling import model_splits
 from lotline.plans.sales import sales
 from lotline.sources.tables import numeric_columns, read_table
@@ -22,7 +23,6 @@ from lotline.sources.tables import numeric_columns, read_table
 AREA_THRESHOLDS = [1000, 2000, 3000, 4000]
 # County pairs compared by the mean tests; side 1 is the first of each pair.
 COUNTY_PAIRS = [("Los Angeles", "Orange"), ("Ventura", "Orange"), ("Los Angeles", "Ventura")]
-Y = F.col("logerror")
 
 
 def _sales(spark, data_dir, cols=("calculatedfinishedsquarefeet", "fips")):
@@ -47,30 +47,30 @@ def present_counties(df: DataFrame, cty: Column) -> list[str]:
 
 
 def levene_by_area(df: DataFrame, area: Column) -> DataFrame:
-    return stats.levene(df, Y, area_contrasts(area), [("threshold", "int")])
+    return stats.levene(df, F.col("logerror"), area_contrasts(area), [("threshold", "int")])
 
 
 def welch_by_area(df: DataFrame, area: Column) -> DataFrame:
-    mom = stats.contrast_moments(df, Y, area_contrasts(area), [("threshold", "int")])
+    mom = stats.contrast_moments(df, F.col("logerror"), area_contrasts(area), [("threshold", "int")])
     return stats.welch(mom)
 
 
 def levene_county_vs_rest(df: DataFrame, cty: Column) -> DataFrame:
     here = set(present_counties(df, cty))
     cons = [c for c in county_rest_contrasts(cty) if c.key[0] in here]
-    return stats.levene(df, Y, cons, [("county", "string")])
+    return stats.levene(df, F.col("logerror"), cons, [("county", "string")])
 
 
 def welch_county_pairs(df: DataFrame, cty: Column) -> DataFrame:
-    mom = stats.contrast_moments(df, Y, county_pair_contrasts(cty), [("county_a", "string"), ("county_b", "string")])
+    mom = stats.contrast_moments(df, F.col("logerror"), county_pair_contrasts(cty), [("county_a", "string"), ("county_b", "string")])
     return stats.welch(mom)
 
 
 def month_half_frame(df: DataFrame, month: Column) -> DataFrame:
     half = [Contrast(("levene",), month <= 6, month > 6)]
-    lev = stats.levene(df, Y, half, [("test", "string")]).select(
+    lev = stats.levene(df, F.col("logerror"), half, [("test", "string")]).select(
         "test", "n1", "n2", F.col("w").alias("statistic"), "df1", "df2", "p_value")
-    mom = stats.contrast_moments(df, Y, [Contrast(("student",), month <= 6, month > 6)], [("test", "string")])
+    mom = stats.contrast_moments(df, F.col("logerror"), [Contrast(("student",), month <= 6, month > 6)], [("test", "string")])
     stu = stats.student(mom).select("test", "n1", "n2", F.col("t").alias("statistic"),
                                     F.col("df").alias("df1"), F.lit(None).cast("double").alias("df2"), "p_value")
     return lev.unionByName(stu)
@@ -113,7 +113,7 @@ def county_within_month_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     cty, mb = F.col("county"), F.col("month_bin")
     cons = [Contrast((b, a, c), (mb == b) & (cty == a), (mb == b) & (cty == c))
             for b in MONTH_BINS for a, c in COUNTY_PAIRS]
-    mom = stats.contrast_moments(s, Y, cons, [("month_bin", "string"), ("county_a", "string"), ("county_b", "string")])
+    mom = stats.contrast_moments(s, F.col("logerror"), cons, [("month_bin", "string"), ("county_a", "string"), ("county_b", "string")])
     here = s.select("month_bin").distinct()
     return (stats.welch(mom).join(here, "month_bin", "left_semi")
             .select("month_bin", "county_a", "county_b", "n1", "n2", "t", "df", "p_value"))
@@ -139,21 +139,21 @@ def month_county_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_error_deviation(spark: SparkSession, data_dir: str, k: float = 2.99) -> DataFrame:
     """For each parcel's latest sale, outliers removed once on the error, each county's mean error and
     its distance from the overall mean."""
-    rows = (latest_sale_frame(spark, data_dir).where(Y.isNotNull())
+    rows = (latest_sale_frame(spark, data_dir).where(F.col("logerror").isNotNull())
             .select("logerror", county("fips").alias("county")).persist())
-    _, q = exact_quantiles(rows, [Series("e", Y)], [0.25, 0.75])
+    _, q = exact_quantiles(rows, [Series("e", F.col("logerror"))], [0.25, 0.75])
     q1, q3 = q["e"][0.25], q["e"][0.75]
     if q1 is None:
         return spark.createDataFrame([], "county string, n bigint, mean_logerror double, difference double")
     iqr = q3 - q1
-    kept = rows.where((Y > q1 - k * iqr) & (Y < q3 + k * iqr))
+    kept = rows.where((F.col("logerror") > q1 - k * iqr) & (F.col("logerror") < q3 + k * iqr))
     return _group_error(kept, ["county"]).select("county", "n", "mean_logerror", "difference")
 
 
 def _bin_profile(df: DataFrame, bin_col: str, bins: list[str]) -> DataFrame:
     spark = df.sparkSession
     df = df.where(F.col(bin_col).isNotNull()).persist()
-    counts, med = exact_quantiles(df, [Series(b, Y, F.col(bin_col) == b) for b in bins], [0.5])
+    counts, med = exact_quantiles(df, [Series(b, F.col("logerror"), F.col(bin_col) == b) for b in bins], [0.5])
     meds = spark.createDataFrame([(b, med[b][0.5]) for b in bins if counts[b] > 0], f"{bin_col} string, median double")
     prof = _group_error(df, [bin_col])
     return prof.join(meds, bin_col).select(bin_col, "n", "mean_logerror", "median", "difference")
@@ -207,15 +207,15 @@ def county_error_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county: quartiles, 1.5 IQR whiskers and the number of sales outside them."""
     s = _sales(spark, data_dir, ("fips",)).select("logerror", "county").persist()
     here = present_counties(s, F.col("county"))
-    counts, q = exact_quantiles(s, [Series(c, Y, F.col("county") == c) for c in here], [0.25, 0.5, 0.75])
+    counts, q = exact_quantiles(s, [Series(c, F.col("logerror"), F.col("county") == c) for c in here], [0.25, 0.5, 0.75])
     aggs, rows = [], []
     for i, c in enumerate(here):
         q1, q3 = q[c][0.25], q[c][0.75]
         lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         mine = F.col("county") == c
-        aggs += [F.min(F.when(mine & (Y >= lo), Y)).alias(f"lw{i}"),
-                 F.max(F.when(mine & (Y <= hi), Y)).alias(f"uw{i}"),
-                 F.count_if(mine & ((Y < lo) | (Y > hi))).alias(f"o{i}")]
+        aggs += [F.min(F.when(mine & (F.col("logerror") >= lo), F.col("logerror"))).alias(f"lw{i}"),
+                 F.max(F.when(mine & (F.col("logerror") <= hi), F.col("logerror"))).alias(f"uw{i}"),
+                 F.count_if(mine & ((F.col("logerror") < lo) | (F.col("logerror") > hi))).alias(f"o{i}")]
     w = s.agg(*aggs).collect()[0] if aggs else None
     for i, c in enumerate(here):
         rows.append((c, counts[c], q[c][0.25], q[c][0.5], q[c][0.75], w[f"lw{i}"], w[f"uw{i}"], int(w[f"o{i}"])))
@@ -242,18 +242,18 @@ def county_error_density(spark: SparkSession, data_dir: str, points: int = 200)
     st = s.groupBy("county").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("logerror").alias("s"),
                                  F.min("logerror").alias("lo"), F.max("logerror").alias("hi"))
     total = F.sum("n").over(Window.partitionBy())
-    st = (st.withColumn("N", total).where((F.col("n") >= 2) & (F.col("s") > 0))
+    st = (st.withColumn("total_n", total).where((F.col("n") >= 2) & (F.col("s") > 0))
           .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
           .withColumn("a", F.col("lo") - 3 * F.col("h"))
           .withColumn("step", (F.col("hi") + 3 * F.col("h") - F.col("a")) / (points - 1)))
-    joined = s.join(F.broadcast(st.select("county", "N", "h", "a", "step")), "county")
-    u = [(F.col("a") + F.lit(j) * F.col("step") - Y) / F.col("h") for j in range(points)]
-    sums = joined.groupBy("county", "N", "h", "a", "step").agg(
+    joined = s.join(F.broadcast(st.select("county", "total_n", "h", "a", "step")), "county")
+    u = [(F.col("a") + F.lit(j) * F.col("step") - F.col("logerror")) / F.col("h") for j in range(points)]
+    sums = joined.groupBy("county", "total_n", "h", "a", "step").agg(
         *[F.sum(F.exp(-0.5 * uj * uj)).alias(f"k{j}") for j, uj in enumerate(u)])
     norm = 1.0 / math.sqrt(2 * math.pi)
     return sums.select("county", F.inline(F.array(*[
         F.struct(F.lit(j).alias("point"), (F.col("a") + F.lit(j) * F.col("step")).alias("x"),
-                 (F.col(f"k{j}") * norm / (F.col("N") * F.col("h"))).alias("density"))
+                 (F.col(f"k{j}") * norm / (F.col("total_n") * F.col("h"))).alias("density"))
         for j in range(points)])))
 
 
@@ -313,3 +313,96 @@ def explore_driver_tests(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumn("month", F.month(F.to_date("transactiondate")))
              .select("sq_footage", "county", "month", "logerror").persist())
     return driver_tests(train, F.col("sq_footage"), F.col("county"), F.col("month"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+MONTH_COUNTY_ERROR_SQL = f"""
+WITH {Q.sales_cte(["fips"])},
+g AS (SELECT month_bin, county, count(*) AS n, avg(logerror) AS mean_logerror FROM sales GROUP BY ALL),
+m AS (SELECT month_bin, avg(logerror) AS ref FROM sales GROUP BY ALL)
+SELECT g.month_bin, g.county, g.n, g.mean_logerror, abs(g.mean_logerror - m.ref) AS difference
+FROM g JOIN m USING (month_bin)"""
+
+COUNTY_ERROR_DEVIATION_SQL = f"""
+WITH x AS ({ACQUIRE_LATEST_SALE_SQL}),
+r AS (SELECT logerror, {Q.COUNTY} AS county FROM x WHERE logerror IS NOT NULL),
+f AS (SELECT quantile_cont(logerror, 0.25) AS q1, quantile_cont(logerror, 0.75) AS q3 FROM r),
+k AS (SELECT r.* FROM r, f WHERE logerror > q1 - 2.99 * (q3 - q1) AND logerror < q3 + 2.99 * (q3 - q1))
+SELECT county, count(*) AS n, avg(logerror) AS mean_logerror,
+       abs(avg(logerror) - (SELECT avg(logerror) FROM k)) AS difference
+FROM k GROUP BY county"""
+
+_AREA_BIN = ("CASE WHEN calculatedfinishedsquarefeet > 0 AND calculatedfinishedsquarefeet <= 1000 THEN '(0, 1000]' "
+             "WHEN calculatedfinishedsquarefeet > 1000 AND calculatedfinishedsquarefeet <= 2000 THEN '(1000, 2000]' "
+             "WHEN calculatedfinishedsquarefeet > 2000 AND calculatedfinishedsquarefeet <= 3000 THEN '(2000, 3000]' "
+             "WHEN calculatedfinishedsquarefeet > 3000 AND calculatedfinishedsquarefeet <= 4000 THEN '(3000, 4000]' "
+             "WHEN calculatedfinishedsquarefeet > 4000 AND calculatedfinishedsquarefeet <= 10000 THEN '(4000, 10000]' END")
+
+AREA_BIN_ERROR_PROFILE_SQL = f"""
+WITH {Q.sales_cte(["fips", "calculatedfinishedsquarefeet"])},
+b AS (SELECT {_AREA_BIN} AS area_bin, logerror FROM sales),
+k AS (SELECT * FROM b WHERE area_bin IS NOT NULL)
+SELECT area_bin, count(*) AS n, avg(logerror) AS mean_logerror, quantile_cont(logerror, 0.5) AS median,
+       abs(avg(logerror) - (SELECT avg(logerror) FROM k)) AS difference
+FROM k GROUP BY area_bin"""
+
+MONTH_BIN_ERROR_PROFILE_SQL = f"""
+WITH {Q.sales_cte(["fips"])}
+SELECT month_bin, count(*) AS n, avg(logerror) AS mean_logerror, quantile_cont(logerror, 0.5) AS median,
+       abs(avg(logerror) - (SELECT avg(logerror) FROM sales)) AS difference
+FROM sales GROUP BY month_bin"""
+
+
+def _corr_sql(a: str, b: str) -> str:
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count({b}, {a}) AS n, "
+            f"CASE WHEN regr_count({b}, {a}) >= 2 AND NOT isnan(corr({b}, {a})) THEN corr({b}, {a}) END AS r FROM s")
+
+
+_CORR_COLS = sorted(["logerror", *Q.FEATURE_COLS])
+CORRELATION_MATRIX_SQL = f"""
+WITH {Q.sales_cte(["fips", *[c for c in Q.FEATURE_COLS if c != "fips"]])},
+s AS MATERIALIZED (SELECT logerror, {', '.join(Q.FEATURE_COLS)} FROM sales)
+{Q.union_all([_corr_sql(a, b) for i, a in enumerate(_CORR_COLS) for b in _CORR_COLS[i + 1:]])}"""
+
+CORRELATION_WITH_TARGET_SQL = f"""
+WITH {Q.sales_cte(["fips", *[c for c in Q.FEATURE_COLS if c != "fips"]])},
+s AS MATERIALIZED (SELECT logerror, {', '.join(Q.FEATURE_COLS)} FROM sales),
+c AS ({Q.union_all([f"SELECT '{c}' AS column_name, regr_count(logerror, {c}) AS n, "
+                    f"CASE WHEN regr_count(logerror, {c}) >= 2 AND NOT isnan(corr(logerror, {c})) "
+                    f"THEN corr(logerror, {c}) END AS r FROM s" for c in ["logerror", *Q.FEATURE_COLS]])})
+SELECT column_name, n, r, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, column_name) AS INTEGER) AS rank FROM c"""
+
+COUNTY_ERROR_BOXPLOT_SQL = f"""
+WITH {Q.sales_cte(["fips"])},
+q AS (SELECT county, count(*) AS n, quantile_cont(logerror, 0.25) AS q1, quantile_cont(logerror, 0.5) AS median,
+             quantile_cont(logerror, 0.75) AS q3 FROM sales GROUP BY county)
+SELECT q.county, q.n, q.q1, q.median, q.q3,
+       min(s.logerror) FILTER (WHERE s.logerror >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(s.logerror) FILTER (WHERE s.logerror <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE s.logerror < q.q1 - 1.5 * (q.q3 - q.q1) OR s.logerror > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS num_outliers
+FROM sales s JOIN q USING (county)
+GROUP BY q.county, q.n, q.q1, q.median, q.q3"""
+
+COUNTY_ERROR_DENSITY_SQL = f"""
+WITH {Q.sales_cte(["fips"])},
+st AS (SELECT county, count(*) AS n, stddev_samp(logerror) AS sd, min(logerror) AS lo, max(logerror) AS hi
+       FROM sales GROUP BY county),
+g AS (SELECT county, sd * pow(n, -0.2) AS h, lo - 3 * sd * pow(n, -0.2) AS a,
+             (hi + 3 * sd * pow(n, -0.2) - (lo - 3 * sd * pow(n, -0.2))) / 199 AS step
+      FROM st WHERE n >= 2 AND sd > 0),
+pts AS (SELECT county, CAST(j AS INTEGER) AS point, a + j * step AS x, h FROM g, range(200) t(j))
+SELECT p.county, p.point, p.x,
+       sum(exp(-0.5 * ((p.x - s.logerror) / p.h) * ((p.x - s.logerror) / p.h))) / sqrt(2 * pi())
+         / ((SELECT count(*) FROM sales) * p.h) AS density
+FROM pts p JOIN sales s USING (county)
+GROUP BY p.county, p.point, p.x, p.h"""
+
+LOCATION_ERROR_GRID_SQL = f"""
+WITH {Q.sales_cte(["fips", "latitude", "longitude"])},
+l AS (SELECT * FROM sales WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+e AS (SELECT min(latitude) AS a0, max(latitude) AS a1, min(longitude) AS o0, max(longitude) AS o1 FROM l)
+SELECT CAST(CASE WHEN a1 = a0 THEN 1 ELSE least(floor((latitude - a0) * 50.0 / (a1 - a0)) + 1, 50) END AS INTEGER) AS lat_bin,
+       CAST(CASE WHEN o1 = o0 THEN 1 ELSE least(floor((longitude - o0) * 50.0 / (o1 - o0)) + 1, 50) END AS INTEGER) AS lon_bin,
+       count(*) AS num_rows, avg(logerror) AS mean_logerror
+FROM l, e GROUP BY ALL"""

@@ -11,6 +11,7 @@ from lotline.operators.features import exact_size_split as sized_split
 from lotline.operators.features import fit_min_max, fit_standard, hash_split
 from lotline.operators.models import fit_lasso, fit_ols, fit_polynomial, fit_ridge, metrics
 from lotline.operators.relational import materialize, rename_columns, require_columns
+from lotline.plans import sql_text as Q
 from lotline.plans.acquire import cached_latest_sale
 from lotline.session import new_folder
 from lotline.sources.tables import numeric_columns, read_table
@@ -192,3 +193,44 @@ def model_error_selection(spark: SparkSession, data_dir: str) -> DataFrame:
                     sel, t["rmse"] if sel and t else None, t["r2"] if sel and t else None, gain))
     return spark.createDataFrame(out, "model string, rmse_validate double, explained_variance_validate double, "
                                       "r2_validate double, selected boolean, rmse_test double, r2_test double, gain double")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_U = "(('0x' || substr(md5('123|' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0)"
+_SPLIT = f"CASE WHEN {_U} < 0.6 THEN 'train' WHEN {_U} < 0.8 THEN 'validate' ELSE 'test' END"
+
+TRAIN_VALIDATE_TEST_SPLIT_SQL = f"SELECT id, {_SPLIT} AS split FROM parcels"
+
+EXACT_SIZE_SPLIT_SQL = f"""
+WITH o AS (SELECT id, row_number() OVER (ORDER BY {_U}, id) AS pos, count(*) OVER () AS n FROM parcels)
+SELECT id, CASE WHEN pos <= floor(0.75 * floor(0.8 * n)) THEN 'train' WHEN pos <= floor(0.8 * n) THEN 'validate'
+                ELSE 'test' END AS split
+FROM o"""
+
+_FEATS = Q.FEATURE_COLS
+
+
+def _scaled_sql(kind: str, inverse: bool = False) -> str:
+    if kind == "min_max":
+        fit = ", ".join(f"CAST(min({c}) FILTER (WHERE split = 'train') AS DOUBLE) AS o_{c}, "
+                        f"CAST(max({c}) FILTER (WHERE split = 'train') AS DOUBLE) - "
+                        f"CAST(min({c}) FILTER (WHERE split = 'train') AS DOUBLE) AS r_{c}" for c in _FEATS)
+    else:
+        fit = ", ".join(f"avg({c}) FILTER (WHERE split = 'train') AS o_{c}, "
+                        f"stddev_pop({c}) FILTER (WHERE split = 'train') AS r_{c}" for c in _FEATS)
+    scaled = [f"CASE WHEN r_{c} > 0 THEN ({c} - o_{c}) / r_{c} ELSE {c} - o_{c} END" for c in _FEATS]
+    if inverse:
+        body = ", ".join(f"CASE WHEN r_{c} > 0 THEN ({e}) * r_{c} + o_{c} ELSE ({e}) + o_{c} END AS {c}"
+                         for c, e in zip(_FEATS, scaled))
+        head = "id"
+    else:
+        body = ", ".join(f"{e} AS {c}" for c, e in zip(_FEATS, scaled))
+        head = "id, split"
+    return f"""
+WITH s AS (SELECT *, {_SPLIT} AS split FROM parcels), f AS (SELECT {fit} FROM s)
+SELECT {head}, {body} FROM s, f"""
+
+
+MIN_MAX_SCALE_SQL = _scaled_sql("min_max")
+STANDARD_SCALE_SQL = _scaled_sql("standard")
+SCALE_ROUND_TRIP_SQL = _scaled_sql("min_max", inverse=True)

@@ -14,7 +14,8 @@ from lotline.operators.relational import (filter_cohort as where_cohort, global_
 from lotline.plans.acquire import lookups
 from lotline.plans.sales import dated_records, distinct_errors, undated_records
 from lotline.session import new_folder
-from lotline.sources.tables import LOOKUPS, TABLE_NAMES, read_table
+from lotline.plans import sql_text as Q
+from lotline.sources.tables import LOOKUPS, SCHEMAS as _SCHEMAS, TABLE_NAMES, read_table
 
 
 def _parcels(spark, data_dir):
@@ -208,3 +209,140 @@ def approx_logerror_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     ps = [round(i / 100, 2) for i in range(1, 100)]
     return (recs.agg(F.percentile_approx("logerror", ps, accuracy).alias("v"))
             .select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("v").alias("value")))))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TABLE_SHAPES_SQL = Q.union_all([
+    f"SELECT '{t}' AS table_name, count(*) AS num_rows, CAST({len(_SCHEMAS[t].split(', '))} AS INTEGER) AS num_cols FROM {t}"
+    for t in TABLE_NAMES])
+
+COLUMN_INFO_SQL = Q.union_all([
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, '{Q.TYPE_NAMES[t]}' AS data_type, "
+    f"count({c}) AS non_null FROM parcels" for i, (c, t) in enumerate(Q.PARCEL_FIELDS)])
+
+NULLS_BY_COL_SQL = Q.union_all([
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS num_rows_missing, "
+    f"100.0 * (count(*) - count({c})) / count(*) AS percent_rows_missing FROM parcels" for c in Q.PARCEL_COLS])
+
+NULLS_BY_ROW_SQL = f"""
+SELECT CAST(k AS INTEGER) AS num_cols_missing, 100.0 * k / {len(Q.PARCEL_COLS)} AS percent_cols_missing,
+       count(*) AS num_rows
+FROM (SELECT {' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in Q.PARCEL_COLS)} AS k FROM parcels)
+GROUP BY k"""
+
+COLUMN_MIN_MAX_SQL = Q.union_all([
+    (f"SELECT '{c}' AS column_name, NULL::DOUBLE AS min_num, NULL::DOUBLE AS max_num, "
+     f"min({c}) AS min_text, max({c}) AS max_text FROM parcels") if c in Q.TEXT_COLS else
+    (f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_num, CAST(max({c}) AS DOUBLE) AS max_num, "
+     f"NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM parcels") for c in Q.PARCEL_COLS])
+
+DESCRIBE_NUMERIC_SQL = Q.union_all([
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM parcels" for c in Q.NUMERIC_COLS])
+
+VALUE_COUNTS_TEXT_SQL = f"""
+SELECT column_name, value, num_rows,
+       row_number() OVER (PARTITION BY column_name ORDER BY num_rows DESC, value) AS rank
+FROM ({Q.union_all([f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS num_rows FROM parcels "
+                    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in Q.TEXT_COLS])})"""
+
+
+def _binned_sql(c: str) -> str:
+    return f"""SELECT '{c}' AS column_name, CAST(b.bin AS INTEGER) AS bin, b.lo, b.hi,
+       (SELECT count(*) FROM parcels WHERE {c} > b.lo AND {c} <= b.hi) AS num_rows
+FROM (
+  SELECT i AS bin,
+         CASE WHEN i = 1 AND spread THEN a + (i - 1) * (z - a) / 10 - 0.001 * (z - a)
+              ELSE a + (i - 1) * (z - a) / 10 END AS lo,
+         a + i * (z - a) / 10 AS hi
+  FROM (SELECT CASE WHEN mn = mx THEN mn - (CASE WHEN mn = 0 THEN 0.001 ELSE 0.001 * abs(mn) END) ELSE mn END AS a,
+               CASE WHEN mn = mx THEN mx + (CASE WHEN mn = 0 THEN 0.001 ELSE 0.001 * abs(mn) END) ELSE mx END AS z,
+               mn < mx AS spread
+        FROM (SELECT CAST(min({c}) AS DOUBLE) AS mn, CAST(max({c}) AS DOUBLE) AS mx FROM parcels)
+        WHERE mn IS NOT NULL), range(1, 11) t(i)) b"""
+
+
+VALUE_COUNTS_BINNED_SQL = Q.union_all([_binned_sql(c) for c in Q.NUMERIC_COLS])
+
+SPARSE_COLUMN_REPORT_SQL = Q.union_all([
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, CAST(round_even(0.5 * count(*), 0) AS BIGINT) AS threshold, "
+    f"count({c}) >= round_even(0.5 * count(*), 0) AS kept FROM parcels" for c in Q.PARCEL_COLS])
+
+DROP_SPARSE_ROWS_SQL = f"""
+WITH cnt AS ({Q.union_all([f"SELECT '{c}' AS column_name, count({c}) AS nn, count(*) AS n FROM parcels" for c in Q.PARCEL_COLS])}),
+kept AS (SELECT column_name FROM cnt WHERE nn >= round_even(0.5 * n, 0)),
+present AS ({Q.union_all([f"SELECT id, '{c}' AS column_name FROM parcels WHERE {c} IS NOT NULL" for c in Q.PARCEL_COLS])})
+SELECT p.id, CAST(count(*) AS INTEGER) AS num_present
+FROM present p JOIN kept USING (column_name)
+GROUP BY p.id
+HAVING count(*) >= (SELECT round_even(0.75 * count(*), 0) FROM kept)"""
+
+FILL_MEDIANS_SQL = """
+SELECT id,
+       coalesce(lotsizesquarefeet, (SELECT quantile_cont(lotsizesquarefeet, 0.5) FROM parcels)) AS lotsizesquarefeet,
+       coalesce(buildingqualitytypeid, (SELECT quantile_cont(buildingqualitytypeid, 0.5) FROM parcels)) AS buildingqualitytypeid
+FROM parcels"""
+
+
+def _iqr_chain(cols: list[str], fence_of, select: str, k: float = 2.99) -> str:
+    ctes = [f"s0 AS (SELECT {select} FROM parcels)"]
+    for i, c in enumerate(cols, 1):
+        f = fence_of(c)
+        ctes.append(f"f{i} AS (SELECT quantile_cont({f}, 0.25) AS q1, quantile_cont({f}, 0.75) AS q3 FROM s{i - 1})")
+        ctes.append(f"s{i} AS (SELECT s{i - 1}.* FROM s{i - 1}, f{i} WHERE {c} > q1 - {k} * (q3 - q1) "
+                    f"AND {c} < q3 + {k} * (q3 - q1))")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM s{len(cols)}"
+
+
+REMOVE_OUTLIERS_IQR_SQL = _iqr_chain(OUTLIER_COLUMNS, lambda c: c, "id, " + ", ".join(OUTLIER_COLUMNS))
+REMOVE_OUTLIERS_BY_REFERENCE_SQL = _iqr_chain(
+    ["structuretaxvaluedollarcnt", "landtaxvaluedollarcnt"], lambda c: "taxvaluedollarcnt",
+    "id, taxvaluedollarcnt, structuretaxvaluedollarcnt, landtaxvaluedollarcnt")
+
+SELECT_NUMERIC_COLUMNS_SQL = f"SELECT {', '.join(Q.NUMERIC_COLS)} FROM parcels"
+
+FILTER_COHORT_SQL = "SELECT id, fips FROM parcels WHERE fips IS DISTINCT FROM 6059"
+
+_descs, _joins = Q.lookup_joins("p")
+ENRICH_PARCEL_CODES_SQL = f"""
+SELECT p.id, p.parcelid, {', '.join('p.' + code for code, _ in LOOKUPS.values())}, {_descs}
+FROM parcels p
+{_joins}"""
+
+SORT_BY_ERROR_SQL = """
+SELECT id, logerror, row_number() OVER (ORDER BY logerror DESC NULLS LAST, id) AS pos
+FROM (SELECT DISTINCT id, logerror FROM predictions)"""
+
+TOP_ABS_ERRORS_SQL = """
+SELECT id, parcelid, logerror, CAST(rank AS INTEGER) AS rank
+FROM (SELECT id, parcelid, logerror, row_number() OVER (ORDER BY abs(logerror) DESC, id) AS rank
+      FROM (SELECT DISTINCT id, parcelid, logerror FROM predictions WHERE logerror IS NOT NULL))
+WHERE rank <= 100"""
+
+PARSE_SALE_DATES_SQL = f"""
+WITH {Q.RECS}
+SELECT id, sale_date, CAST(month(sale_date) AS INTEGER) AS month, {Q.MONTH_BIN} AS month_bin FROM recs"""
+
+AREA_BIN_COUNTS_SQL = """
+SELECT b.bin_label, b.lo, b.hi, count(p.id) AS num_rows
+FROM (VALUES ('(0, 1000]', 0.0, 1000.0), ('(1000, 2000]', 1000.0, 2000.0), ('(2000, 3000]', 2000.0, 3000.0),
+             ('(3000, 4000]', 3000.0, 4000.0), ('(4000, 10000]', 4000.0, 10000.0)) b(bin_label, lo, hi)
+LEFT JOIN parcels p ON p.calculatedfinishedsquarefeet > b.lo AND p.calculatedfinishedsquarefeet <= b.hi
+GROUP BY b.bin_label, b.lo, b.hi"""
+
+ERROR_HISTOGRAM_SQL = """
+WITH r AS (SELECT DISTINCT id, logerror FROM predictions WHERE logerror IS NOT NULL),
+e AS (SELECT CASE WHEN min(logerror) = max(logerror) THEN min(logerror) - 0.5 ELSE min(logerror) END AS lo,
+             CASE WHEN min(logerror) = max(logerror) THEN max(logerror) + 0.5 ELSE max(logerror) END AS hi FROM r),
+b AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 10 AS blo, lo + i * (hi - lo) / 10 AS bhi
+      FROM e, range(1, 11) t(i) WHERE lo IS NOT NULL)
+SELECT b.bin, b.blo AS lo, b.bhi AS hi,
+       (SELECT count(*) FROM r WHERE r.logerror >= b.blo AND (r.logerror < b.bhi OR b.bin = 10)) AS num_rows
+FROM b"""
+
+LOGERROR_QUARTILES_SQL = """
+SELECT count(logerror) AS n, quantile_cont(logerror, 0.25) AS q1, quantile_cont(logerror, 0.5) AS median,
+       quantile_cont(logerror, 0.75) AS q3
+FROM (SELECT DISTINCT id, logerror FROM predictions WHERE logerror IS NOT NULL)"""
