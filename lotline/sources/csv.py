@@ -19,8 +19,14 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# The CSV parser reports an unquoted empty field (how NULL is written) as this marker and a quoted
+# empty field ("") as the empty string, so the two stay apart when read back.
+NULL_MARKER = "\u0000null\u0000"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
