@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.operators.clean import null_count
-from lotline.operators.quantiles import Series, exact_quantiles
+from lotline.operators.quantiles import Series, exact_quantiles, long_values
 from lotline.operators.relational import rank_within
 from lotline.sources.tables import numeric_columns, text_columns
 
@@ -73,18 +73,23 @@ def column_min_max(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of every numeric column."""
+    """count, mean, sample std, min, exact quartiles and max of every numeric column.
+
+    The columns are stacked into (column, value) rows, so the moments are one grouped aggregate
+    and the quartiles come from :func:`exact_quantiles` over the same long form.
+    """
     cols = cols if cols is not None else numeric_columns(df)
     spark = df.sparkSession
-    aggs = []
+    series = [Series(c, F.col(c)) for c in cols]
+    mom = {r["s"]: r for r in long_values(df, series).groupBy("s").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("sd"),
+        F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    _, q = exact_quantiles(df, series, [0.25, 0.5, 0.75])
+    rows = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    mom = df.agg(*aggs).collect()[0]
-    _, q = exact_quantiles(df, [Series(c, F.col(c)) for c in cols], [0.25, 0.5, 0.75])
-    rows = [(c, int(mom[f"n{i}"]), mom[f"m{i}"], mom[f"s{i}"], mom[f"lo{i}"],
-             q[c][0.25], q[c][0.5], q[c][0.75], mom[f"hi{i}"]) for i, c in enumerate(cols)]
+        m = mom.get(i)
+        rows.append((c, int(m["n"]) if m else 0, m["m"] if m else None, m["sd"] if m else None,
+                     m["lo"] if m else None, q[c][0.25], q[c][0.5], q[c][0.75], m["hi"] if m else None))
     return spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
                                        "min double, q25 double, q50 double, q75 double, max double")
 

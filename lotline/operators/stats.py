@@ -140,14 +140,20 @@ def correlation_pairs(df: DataFrame, cols: list[str], chunk: int = 48) -> DataFr
 
 
 def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
-    """column_name, n and r of each column with the target."""
-    aggs, structs = [], []
-    for k, c in enumerate(cols):
-        n, r = pearson(c, target)
-        aggs += [n.alias(f"n{k}"), r.alias(f"r{k}")]
-        structs.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{k}").cast("bigint").alias("n"),
-                                F.col(f"r{k}").alias("r")))
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    """column_name, n and r of each column with the target, each on the rows where both are present.
+
+    The columns are stacked into (column, x, y) rows so that one grouped aggregate computes every
+    correlation with a handful of buffers per column.
+    """
+    pairs = [c for name in cols for c in (F.lit(name), F.col(name).cast("double"))]
+    long = (df.select(F.col(target).cast("double").alias("__y"), F.stack(F.lit(len(cols)), *pairs))
+            .toDF("__y", "column_name", "__x")
+            .where(F.col("__x").isNotNull() & F.col("__y").isNotNull()))
+    n, r = pearson("__x", "__y")
+    got = long.groupBy("column_name").agg(n.cast("bigint").alias("n"), r.alias("r"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return (names.join(got, "column_name", "left")
+            .select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r"))
 
 
 def correlation_t(frame: DataFrame) -> DataFrame:

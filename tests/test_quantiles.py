@@ -24,8 +24,8 @@ def test_empty_and_single(spark):
     assert q["none"][0.5] is None and q["one"][0.25] == 7.0
 
 
-@pytest.mark.parametrize("accuracy,max_distinct", [(10000, 20000), (50, 30)])
-def test_groups_ties_and_narrowing(spark, accuracy, max_distinct):
+@pytest.mark.parametrize("accuracy,max_inside", [(10000, 20000), (50, 30)])
+def test_groups_ties_and_narrowing(spark, accuracy, max_inside):
     rng = np.random.default_rng(7)
     n = 5000
     groups = rng.integers(0, 3, n)
@@ -34,7 +34,7 @@ def test_groups_ties_and_narrowing(spark, accuracy, max_distinct):
     df = spark.createDataFrame(rows, "g int, x double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
     series = [Series(g, F.col("x"), F.col("g") == g) for g in range(3)]
-    counts, q = exact_quantiles(df, series, probs, accuracy=accuracy, max_distinct=max_distinct)
+    counts, q = exact_quantiles(df, series, probs, accuracy=accuracy, max_inside=max_inside)
     for g in range(3):
         mine = values[groups == g]
         assert counts[g] == len(mine)
