@@ -203,26 +203,58 @@ def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- distribution summaries
-def county_error_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per county: quartiles, 1.5 IQR whiskers and the number of sales outside them."""
-    s = _sales(spark, data_dir, ("fips",)).select("logerror", "county").persist()
-    here = present_counties(s, F.col("county"))
-    counts, q = exact_quantiles(s, [Series(c, F.col("logerror"), F.col("county") == c) for c in here], [0.25, 0.5, 0.75])
+def group_boxplot(df: DataFrame, group: str, key_type: str = "string") -> DataFrame:
+    """Per group of a (group, logerror) frame: n, exact quartiles, 1.5 IQR whiskers and the number of
+    rows outside them. Quartiles come from one narrowing run over all groups; whiskers and outlier
+    counts from one more pass with the fences as literals."""
+    spark = df.sparkSession
+    y = F.col("logerror")
+    here = sorted(r[0] for r in df.select(group).where(F.col(group).isNotNull()).distinct().collect())
+    counts, q = exact_quantiles(df, [Series(g, y, F.col(group) == g) for g in here], [0.25, 0.5, 0.75])
     aggs, rows = [], []
-    for i, c in enumerate(here):
-        q1, q3 = q[c][0.25], q[c][0.75]
+    for i, g in enumerate(here):
+        q1, q3 = q[g][0.25], q[g][0.75]
         lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-        mine = F.col("county") == c
-        aggs += [F.min(F.when(mine & (F.col("logerror") >= lo), F.col("logerror"))).alias(f"lw{i}"),
-                 F.max(F.when(mine & (F.col("logerror") <= hi), F.col("logerror"))).alias(f"uw{i}"),
-                 F.count_if(mine & ((F.col("logerror") < lo) | (F.col("logerror") > hi))).alias(f"o{i}")]
-    w = s.agg(*aggs).collect()[0] if aggs else None
-    for i, c in enumerate(here):
-        rows.append((c, counts[c], q[c][0.25], q[c][0.5], q[c][0.75], w[f"lw{i}"], w[f"uw{i}"], int(w[f"o{i}"])))
-    return spark.createDataFrame(rows, "county string, n bigint, q1 double, median double, q3 double, "
+        mine = F.col(group) == g
+        aggs += [F.min(F.when(mine & (y >= lo), y)).alias(f"lw{i}"),
+                 F.max(F.when(mine & (y <= hi), y)).alias(f"uw{i}"),
+                 F.count_if(mine & ((y < lo) | (y > hi))).alias(f"o{i}")]
+    w = df.agg(*aggs).collect()[0] if aggs else None
+    for i, g in enumerate(here):
+        rows.append((g, counts[g], q[g][0.25], q[g][0.5], q[g][0.75], w[f"lw{i}"], w[f"uw{i}"], int(w[f"o{i}"])))
+    return spark.createDataFrame(rows, f"{group} {key_type}, n bigint, q1 double, median double, q3 double, "
                                        "lower_whisker double, upper_whisker double, num_outliers bigint")
 
 
+def county_error_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county: quartiles, 1.5 IQR whiskers and the number of sales outside them."""
+    s = _sales(spark, data_dir, ("fips",)).select("logerror", "county").persist()
+    return group_boxplot(s, "county")
+
+
+def bedroom_error_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bedroom count: quartiles, whiskers and outliers of the sales' error (the table behind a
+    violin plot of the error by bedrooms)."""
+    s = (_sales(spark, data_dir, ("fips", "bedroomcnt")).where(F.col("bedroomcnt").isNotNull())
+         .select("logerror", "bedroomcnt").persist())
+    return group_boxplot(s, "bedroomcnt", "double")
+
+
+def bedroom_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the error depend on the number of bedrooms? Levene (medians) of at most 5 bedrooms
+    against more than 5, and Student's pooled t of at most 4 against more than 4, over the sales."""
+    s = _sales(spark, data_dir, ("fips", "bedroomcnt")).select("logerror", "bedroomcnt").persist()
+    beds = F.col("bedroomcnt")
+    lev = stats.levene(s, F.col("logerror"), [Contrast(("levene", 5), beds <= 5, beds > 5)],
+                       [("test", "string"), ("threshold", "int")])
+    lev = lev.select("test", "threshold", "n1", "n2", F.col("w").alias("statistic"), "df1", "df2", "p_value")
+    mom = stats.contrast_moments(s, F.col("logerror"), [Contrast(("student", 4), beds <= 4, beds > 4)],
+                                 [("test", "string"), ("threshold", "int")])
+    stu = stats.student(mom).select("test", "threshold", "n1", "n2", F.col("t").alias("statistic"),
+                                    F.col("df").alias("df1"), F.lit(None).cast("double").alias("df2"), "p_value")
+    return lev.unionByName(stu)
+
+
 def approx_county_boxplot(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per county: exact count and approximate quartiles (rank error at most n / accuracy)."""
     s = _sales(spark, data_dir, ("fips",))
@@ -406,3 +438,16 @@ SELECT CAST(CASE WHEN a1 = a0 THEN 1 ELSE least(floor((latitude - a0) * 50.0 / (
        CAST(CASE WHEN o1 = o0 THEN 1 ELSE least(floor((longitude - o0) * 50.0 / (o1 - o0)) + 1, 50) END AS INTEGER) AS lon_bin,
        count(*) AS num_rows, avg(logerror) AS mean_logerror
 FROM l, e GROUP BY ALL"""
+
+BEDROOM_ERROR_BOXPLOT_SQL = f"""
+WITH {Q.sales_cte(["fips", "bedroomcnt"])},
+b AS (SELECT bedroomcnt, logerror FROM sales WHERE bedroomcnt IS NOT NULL),
+q AS (SELECT bedroomcnt, count(*) AS n, quantile_cont(logerror, 0.25) AS q1, quantile_cont(logerror, 0.5) AS median,
+             quantile_cont(logerror, 0.75) AS q3 FROM b GROUP BY bedroomcnt)
+SELECT q.bedroomcnt, q.n, q.q1, q.median, q.q3,
+       min(b.logerror) FILTER (WHERE b.logerror >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(b.logerror) FILTER (WHERE b.logerror <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE b.logerror < q.q1 - 1.5 * (q.q3 - q.q1) OR b.logerror > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS num_outliers
+FROM b JOIN q USING (bedroomcnt)
+GROUP BY q.bedroomcnt, q.n, q.q1, q.median, q.q3"""
