@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.plans import sql_text as Q
 from lotline.operators.relational import first_per_key, join_lookups, latest_per_key, materialize
-from lotline.plans.sales import dated_records
+from lotline.plans.sales import valid_records
 from lotline.session import work_dir
 from lotline.sources.cache import read_through_csv
 from lotline.sources.tables import LOOKUPS, PARCELS_DDL, read_table
@@ -34,9 +34,11 @@ def located_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sale_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-sale extract as a lazy frame (see :func:`acquire_latest_sale`)."""
-    recs = dated_records(read_table(spark, data_dir, "predictions"))
-    latest = latest_per_key(recs, "parcelid", "sale_date").select(
-        "parcelid", F.col("id").alias("prediction_id"), "logerror", "transactiondate")
+    # The latest date per parcel does not depend on repeated deliveries, so it is a map-side
+    # combined max over the raw rows; only the rows on that date are de-duplicated.
+    recs = valid_records(read_table(spark, data_dir, "predictions"))
+    latest = (latest_per_key(recs, "parcelid", "sale_date").dropDuplicates(["id"])
+              .select("parcelid", F.col("id").alias("prediction_id"), "logerror", "transactiondate"))
     paired = located_parcels(spark, data_dir).join(latest, "parcelid", "inner")
     return join_lookups(paired, lookups(spark, data_dir)).select(*EXTRACT_COLUMNS)
 
@@ -54,9 +56,10 @@ def first_sale_frame(spark: SparkSession, data_dir: str, start: str = "2017-01-0
 
     Every sale of a parcel pairs with the same located records, so the earliest pair is the earliest
     sale with the smallest record; both are found with map-side-combined ``min`` aggregates, never
-    a window over a parcel's rows.
+    a window over a parcel's rows. Repeated deliveries are copies and cannot change a minimum, so
+    no de-duplication shuffle is needed.
     """
-    recs = (dated_records(read_table(spark, data_dir, "predictions"))
+    recs = (valid_records(read_table(spark, data_dir, "predictions"))
             .where(F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
     first = first_per_key(recs.select("parcelid", "sale_date", "id", "logerror", "transactiondate"),
                           "parcelid", ["sale_date", "id"])

@@ -11,7 +11,7 @@ from lotline.operators.cluster import (cluster_labels, first_rows_as_centres, fi
 from lotline.operators.features import fit_min_max
 from lotline.operators.stats import Contrast
 from lotline.plans.explore import grid_bins
-from lotline.plans.modelling import model_splits
+from lotline.plans.modelling import saved_model_splits
 from lotline.plans.sales import scored_records
 from lotline.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def cluster_error_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     the training mean (distance and Welch test against the rest)."""
     feats = ["latitude", "longitude", "sq_footage"]
     names = {c: f"s_{c}" for c in feats}
-    train = model_splits(spark, data_dir).where(F.col("split") == "train").select(*feats, "logerror")
+    train = saved_model_splits(spark, data_dir).where(F.col("split") == "train").select(*feats, "logerror")
     params = fit_min_max(train, feats)
     rows = scaled_features(train, params, names).persist()
     scaled = [names[c] for c in feats]

@@ -16,7 +16,7 @@ from lotline.operators.relational import small_rank
 from lotline.operators.stats import Contrast
 from lotline.plans import sql_text as Q
 from lotline.plans.acquire import ACQUIRE_LATEST_SALE_SQL, latest_sale_frame
-from lotline.plans.modelling import model_splits
+from lotline.plans.modelling import saved_model_splits
 from lotline.plans.sales import sales
 from lotline.sources.tables import numeric_columns, read_table
 
@@ -341,7 +341,7 @@ def driver_tests(df: DataFrame, area: Column, cty: Column, month: Column, alpha:
 
 def explore_driver_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the error differs by home size, county and sale month, on the training rows."""
-    train = (model_splits(spark, data_dir).where(F.col("split") == "train")
+    train = (saved_model_splits(spark, data_dir).where(F.col("split") == "train")
              .withColumn("month", F.month(F.to_date("transactiondate")))
              .select("sq_footage", "county", "month", "logerror").persist())
     return driver_tests(train, F.col("sq_footage"), F.col("county"), F.col("month"))

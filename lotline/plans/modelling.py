@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from lotline.operators.features import fit_min_max, fit_standard, hash_split
 from lotline.operators.models import fit_lasso, fit_ols, fit_polynomial, fit_ridge, metrics
 from lotline.operators.relational import materialize, rename_columns, require_columns
 from lotline.plans import sql_text as Q
-from lotline.plans.acquire import cached_latest_sale
+from lotline.plans.acquire import cached_latest_sale, default_cache_dir
+from lotline.sources.cache import complete_copy
 from lotline.session import new_folder
 from lotline.sources.tables import numeric_columns, read_table
 
@@ -71,6 +74,18 @@ def model_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(path)
 
 
+def saved_model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled cleaned rows from a complete saved copy for this data folder, built and saved
+    on the first call. Like the extract it derives from, the copy never expires; the analyses that
+    start from the splits share it instead of cleaning again."""
+    folder = default_cache_dir(spark, data_dir, "model_splits")
+    found = complete_copy(spark, folder)
+    if found is None:
+        found = f"{folder}/copy-{uuid.uuid4().hex}"
+        model_splits(spark, data_dir, found)
+    return spark.read.parquet(found)
+
+
 def prepare_model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys and split label of every cleaned row."""
     return model_splits(spark, data_dir).select("id", "prediction_id", "split")
@@ -116,7 +131,7 @@ def scale_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_validate_test(spark: SparkSession, data_dir: str):
-    rows = model_splits(spark, data_dir).select(*KEYS, "split", *FEATURES, TARGET).persist()
+    rows = saved_model_splits(spark, data_dir).select(*KEYS, "split", *FEATURES, TARGET).persist()
     return rows, rows.where(F.col("split") == "train")
 
 

@@ -19,13 +19,26 @@ from lotline.functions.dates import month_bin, parse_sale_date
 from lotline.sources.tables import read_table
 
 
-def dated_records(predictions: DataFrame) -> DataFrame:
-    """Distinct prediction records with a valid date: id, parcelid, logerror, transactiondate (text)
-    and sale_date (date)."""
+def valid_records(predictions: DataFrame, require_error: bool = False) -> DataFrame:
+    """Prediction rows with a valid date (repeated deliveries still present): id, parcelid,
+    logerror, transactiondate (text) and sale_date. With ``require_error``, only rows whose error
+    is present. The NULL checks reach the Parquet scan."""
+    keep = F.col("transactiondate").isNotNull()
+    if require_error:
+        keep = keep & F.col("logerror").isNotNull()
     return (predictions.select("id", "parcelid", "logerror", "transactiondate")
+            .where(keep)
             .withColumn("sale_date", parse_sale_date("transactiondate"))
-            .where(F.col("sale_date").isNotNull())
-            .dropDuplicates(["id"]))
+            .where(F.col("sale_date").isNotNull()))
+
+
+def dated_records(predictions: DataFrame, require_error: bool = False) -> DataFrame:
+    """Distinct prediction records with a valid date (see :func:`valid_records`).
+
+    Filters come before the de-duplication, so copies are dropped after the fewest rows remain
+    (copies share every value, so the order is safe).
+    """
+    return valid_records(predictions, require_error).dropDuplicates(["id"])
 
 
 def undated_records(predictions: DataFrame) -> DataFrame:
@@ -37,7 +50,7 @@ def undated_records(predictions: DataFrame) -> DataFrame:
 
 def scored_records(predictions: DataFrame) -> DataFrame:
     """Dated records whose error is present."""
-    return dated_records(predictions).where(F.col("logerror").isNotNull())
+    return dated_records(predictions, require_error=True)
 
 
 def distinct_errors(predictions: DataFrame) -> DataFrame:
