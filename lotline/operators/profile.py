@@ -120,26 +120,39 @@ def binned_edges(mn: float, mx: float, bins: int = 10) -> list[float]:
 
 
 def value_counts_binned(df: DataFrame, cols: list[str] | None = None, bins: int = 10) -> DataFrame:
-    """Counts of every numeric column in ``bins`` equal-width right-closed bins, empty bins shown."""
+    """Counts of every numeric column in ``bins`` equal-width right-closed bins, empty bins shown.
+
+    One pass finds each column's extremes; the edges are computed from them on the driver. The
+    columns are then stacked into (column, value) rows that meet their column's edges (a small
+    broadcast table); a row's bin is one plus the number of inner edges below it, and one grouped
+    count gives every column's bins.
+    """
     cols = cols if cols is not None else numeric_columns(df)
-    ext = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
-                 *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).collect()[0]
-    aggs, structs = [], []
+    spark = df.sparkSession
+    series = [Series(c, F.col(c)) for c in cols]
+    long = long_values(df, series)
+    ext = {r["s"]: (r["lo"], r["hi"]) for r in long.groupBy("s").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    edge_rows, listing = [], []
     for i, c in enumerate(cols):
-        mn, mx = ext[f"lo{i}"], ext[f"hi{i}"]
-        if mn is None:
+        if i not in ext:
             continue
-        edges = binned_edges(mn, mx, bins)
-        x = F.col(c).cast("double")
-        for b in range(1, bins + 1):
-            name = f"c{i}_{b}"
-            aggs.append(F.count_if((x > F.lit(edges[b - 1])) & (x <= F.lit(edges[b]))).alias(name))
-            structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(b).alias("bin"),
-                                    F.lit(edges[b - 1]).alias("lo"), F.lit(edges[b]).alias("hi"),
-                                    F.col(name).alias("num_rows")))
-    if not aggs:
-        return df.sparkSession.createDataFrame([], "column_name string, bin int, lo double, hi double, num_rows bigint")
-    return _long(df, aggs, structs)
+        edges = binned_edges(ext[i][0], ext[i][1], bins)
+        edge_rows.append((i, edges))
+        listing += [(i, c, b, edges[b - 1], edges[b]) for b in range(1, bins + 1)]
+    schema = "s int, column_name string, bin int, lo double, hi double, num_rows bigint"
+    if not edge_rows:
+        return spark.createDataFrame([], schema).drop("s")
+    edges_df = F.broadcast(spark.createDataFrame(edge_rows, "s int, e array<double>"))
+    v, e = F.col("v"), F.col("e")
+    inner = [(v > e[k]).cast("int") for k in range(1, bins)]
+    counts = (long.join(edges_df, "s")
+              .where((v > e[0]) & (v <= e[bins]))
+              .select("s", (sum(inner[1:], inner[0]) + 1).alias("bin"))
+              .groupBy("s", "bin").agg(F.count(F.lit(1)).alias("num_rows")))
+    frame = spark.createDataFrame(listing, "s int, column_name string, bin int, lo double, hi double")
+    return (frame.join(counts, ["s", "bin"], "left")
+            .select("column_name", "bin", "lo", "hi", F.coalesce("num_rows", F.lit(0)).cast("bigint").alias("num_rows")))
 
 
 def summarize(df: DataFrame, head_rows: int = 5, order_by: str | None = None) -> dict[str, DataFrame]:

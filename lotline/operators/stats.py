@@ -115,28 +115,32 @@ def pearson(x: str, y: str) -> tuple[Column, Column]:
     return n, F.when((n >= 2) & varies, r)
 
 
-def correlation_pairs(df: DataFrame, cols: list[str], chunk: int = 48) -> DataFrame:
+def correlation_pairs(df: DataFrame, cols: list[str], chunk: int = 200) -> DataFrame:
     """Pearson r of every unordered pair of columns (col_a < col_b by code point), pairwise complete.
 
-    Pairs are evaluated in chunks, one aggregate per chunk over a persisted copy of the input, so no
-    single aggregate carries thousands of buffers; the chunks are appended into one long frame.
+    Each chunk of pairs is stacked into (pair, x, y) rows, keeping only rows where both are present,
+    and one grouped aggregate computes every correlation of the chunk with a handful of buffers per
+    pair. Chunks bound how many rows one input row fans out to; the input is persisted once.
     """
     names = sorted(cols)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    spark = df.sparkSession
     base = df.select(*names).persist()
+    n, r = pearson("__x", "__y")
     parts = []
     for start in range(0, len(pairs), chunk):
-        aggs, structs = [], []
-        for k, (a, b) in enumerate(pairs[start:start + chunk]):
-            n, r = pearson(a, b)
-            aggs += [n.alias(f"n{k}"), r.alias(f"r{k}")]
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    F.col(f"n{k}").cast("bigint").alias("n"), F.col(f"r{k}").alias("r")))
-        parts.append(base.agg(*aggs).select(F.inline(F.array(*structs))))
-    out = parts[0]
+        part = pairs[start:start + chunk]
+        args = [c for k, (a, b) in enumerate(part)
+                for c in (F.lit(start + k), F.col(a).cast("double"), F.col(b).cast("double"))]
+        long = (base.select(F.stack(F.lit(len(part)), *args)).toDF("pair", "__x", "__y")
+                .where(F.col("__x").isNotNull() & F.col("__y").isNotNull()))
+        parts.append(long.groupBy("pair").agg(n.cast("bigint").alias("n"), r.alias("r")))
+    got = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        got = got.unionByName(p)
+    listing = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
+    return (listing.join(got, "pair", "left")
+            .select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r"))
 
 
 def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
