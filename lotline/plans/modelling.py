@@ -45,7 +45,7 @@ def clean_extract(extract: DataFrame, col_prop: float = 0.5, row_prop: float = 0
     x = extract.where(F.col("propertylandusetypeid").isin(SINGLE_UNIT_LAND_USE)
                       & (F.col("bedroomcnt") > 0) & (F.col("bathroomcnt") > 0)
                       & (F.col("calculatedfinishedsquarefeet") > 350)
-                      & ((F.col("unitcnt") <= 1) | F.col("unitcnt").isNull()))
+                      & ((F.col("unitcnt") <= 1) | F.col("unitcnt").isNull())).persist()
     x = clean.handle_missing_values(x, col_prop, row_prop, keys=KEYS)
     source_names = {v: k_ for k_, v in CLEAN_RENAME.items()}
     needed = [source_names.get(c, c) for c in CLEAN_COLUMNS if c != "county"]
@@ -53,7 +53,7 @@ def clean_extract(extract: DataFrame, col_prop: float = 0.5, row_prop: float = 0
     x = x.withColumn("county", county("fips"))
     x = x.drop(*[c for c in CLEAN_DROP if c in x.columns])
     x = clean.fill_constants(x, CLEAN_FILL)
-    x = clean.remove_outliers_iqr(x, CLEAN_OUTLIER_COLUMNS, k)
+    x = clean.remove_outliers_iqr(x, CLEAN_OUTLIER_COLUMNS, k, persist=False)
     x = x.dropna(how="any")
     return rename_columns(x, CLEAN_RENAME).select(*CLEAN_COLUMNS)
 
@@ -67,8 +67,10 @@ def wrangle_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned rows labelled by a seeded hash of (id, prediction_id), written as three tables (one
-    folder per split) and read back with every cleaned column plus ``split``."""
-    labelled = hash_split(wrangle_clean(spark, data_dir), KEYS)
+    folder per split) and read back with every cleaned column plus ``split``. Like the cleaned
+    table, they start from the saved extract when a complete copy exists."""
+    extract, _ = cached_latest_sale(spark, data_dir)
+    labelled = hash_split(clean_extract(extract), KEYS)
     path = out_dir or new_folder(spark, "model_splits")
     labelled.write.partitionBy("split").parquet(path)
     return spark.read.parquet(path)
