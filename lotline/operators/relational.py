@@ -163,3 +163,29 @@ def rank_within(spark: SparkSession, df: DataFrame, group_col: str, order: list[
 def small_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Rank rows of a frame known to be small (a report of a few hundred rows) with one window."""
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def hot_keys(probe: DataFrame, key: str, hot_rows: int) -> list:
+    """Keys holding more than ``hot_rows`` rows of ``probe``: one map-side-combined count per key.
+    At most rows / hot_rows keys can qualify, so the list is bounded by construction."""
+    return [r[0] for r in probe.groupBy(key).agg(F.count(F.lit(1)).alias("__c"))
+            .where(F.col("__c") > hot_rows).select(key).collect()]
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot: list,
+                   max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Inner join where a few keys hold a large share of ``big``.
+
+    Rows of the hot keys never go through the shuffle: the other side's rows of those keys (a
+    table whose size is counted first, and used only when below ``max_broadcast_rows``) are
+    broadcast to them. All other keys take the ordinary shuffled join, which is then balanced.
+    """
+    if not hot:
+        return big.join(small, key)
+    is_hot = F.col(key).isin(hot)
+    hot_small = small.where(is_hot)
+    if hot_small.count() > max_broadcast_rows:
+        return big.join(small, key)
+    cold = big.where(~is_hot).join(small.where(~is_hot), key)
+    warm = big.where(is_hot).join(F.broadcast(hot_small), key)
+    return cold.unionByName(warm)

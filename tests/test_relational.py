@@ -33,3 +33,11 @@ def test_global_positions_equal_a_total_order(spark):
 def test_drop_unknown_column_fails(dated):
     with pytest.raises(ValueError, match="nope"):
         drop_columns(dated, ["nope"])
+
+
+def test_split_hot_join_equals_plain_join(spark, tiny):
+    from lotline.plans.sales import sales
+    plain = sales(spark, tiny, ["fips"], hot_rows=10**12)
+    split = sales(spark, tiny, ["fips"], hot_rows=50)
+    cols = ["id", "parcel_row_id", "logerror", "county"]
+    assert sorted(tuple(r) for r in split.select(*cols).collect()) == sorted(tuple(r) for r in plain.select(*cols).collect())
