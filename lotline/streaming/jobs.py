@@ -46,9 +46,9 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str | None = None,
             .select("id", "parcelid", "logerror", F.col("sale_date").alias("transactiondate")))
     bad = (stream.where(F.col("sale_date").isNull()).dropDuplicates(["id"])
            .select("id", "parcelid", "logerror", "transactiondate"))
-    run_available(good.writeStream.format("parquet").option("path", f"{out}/sales").outputMode("append"),
+    run_available(spark, good.writeStream.format("parquet").option("path", f"{out}/sales").outputMode("append"),
                   f"{ckpt}/sales")
-    run_available(bad.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
+    run_available(spark, bad.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
                   f"{ckpt}/quarantine")
     return f"{out}/sales", f"{out}/quarantine"
 
@@ -64,7 +64,7 @@ def running_aggregate(spark: SparkSession, stream: DataFrame, keys: list[str], a
     """Run a keyed streaming aggregate in update mode into an epoch table and return its final state."""
     out, ckpt = _folders(spark, name, out_dir, checkpoint)
     agg = stream.groupBy(*keys).agg(*aggs)
-    run_available(agg.writeStream.outputMode("update").foreachBatch(epoch_writer(out)), ckpt)
+    run_available(spark, agg.writeStream.outputMode("update").foreachBatch(epoch_writer(out)), ckpt)
     return latest_state(spark, out, schema, keys)
 
 
@@ -166,7 +166,7 @@ def upsert_stream(spark: SparkSession, source: str, table_dir: str | None = None
         merge_latest(spark, state, rows).write.parquet(f"{out}/version={epoch + 1:012d}/attempt={uuid.uuid4().hex}")
 
     stream = prediction_stream(spark, source, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), ckpt)
+    run_available(spark, stream.writeStream.foreachBatch(merge), ckpt)
     last = _latest_version(spark, out)
     if last is None:
         return spark.createDataFrame([], LATEST_SCHEMA)

@@ -78,8 +78,20 @@ def latest_state(spark: SparkSession, out_dir: str, schema: str, keys: list[str]
             .select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values]))
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a streaming write with a checkpoint, process everything available, and wait."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(spark: SparkSession, query_builder, checkpoint: str, state_partitions: int | None = None):
+    """Start a streaming write with a checkpoint, process everything available, and wait.
+
+    Stateful operators get ``state_partitions`` partitions (default: the cluster's parallelism, so
+    state scales with the cluster, not with a batch-oriented shuffle setting). The count is recorded
+    in the checkpoint at the first start and kept on every restart; the session's own setting is
+    restored once the query has started.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     q.awaitTermination()
     return q
