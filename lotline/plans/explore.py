@@ -17,7 +17,8 @@ from lotline.operators.stats import Contrast
 from lotline.plans import sql_text as Q
 from lotline.plans.acquire import ACQUIRE_LATEST_SALE_SQL, latest_sale_frame
 from lotline.plans.modelling import saved_model_splits
-from lotline.plans.sales import sales
+from lotline.functions.dates import month_bin
+from lotline.plans.sales import sales, scored_records
 from lotline.sources.tables import numeric_columns, read_table
 
 AREA_THRESHOLDS = [1000, 2000, 3000, 4000]
@@ -130,10 +131,24 @@ def _group_error(df: DataFrame, group: list[str], overall_over: list[str] | None
 
 
 def month_county_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean error per county within each quarter, against the quarter's mean."""
-    s = _sales(spark, data_dir, ("fips",))
-    return _group_error(s, ["month_bin", "county"], ["month_bin"]).select(
-        "month_bin", "county", "n", "mean_logerror", "difference")
+    """Mean error per county within each quarter, against the quarter's mean.
+
+    Sales are summed per (parcel, quarter) before they meet the parcel table, so the join shuffles
+    at most four rows per parcel however many sales a parcel has; each parcel record then counts
+    its parcel's sums once.
+    """
+    recs = scored_records(read_table(spark, data_dir, "predictions"))
+    per_parcel = (recs.withColumn("month_bin", month_bin(F.month("sale_date")))
+                  .groupBy("parcelid", "month_bin")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("logerror").alias("total")))
+    parcels = read_table(spark, data_dir, "parcels").select("parcelid", county("fips").alias("county"))
+    sums = per_parcel.join(parcels, "parcelid")
+    per = sums.groupBy("month_bin", "county").agg(F.sum("n").alias("n"), F.sum("total").alias("__t"))
+    ref = sums.groupBy("month_bin").agg((F.sum("total") / F.sum("n")).alias("__ref"))
+    return (per.join(ref, "month_bin")
+            .select("month_bin", "county", F.col("n").cast("bigint").alias("n"),
+                    (F.col("__t") / F.col("n")).alias("mean_logerror"),
+                    F.abs(F.col("__t") / F.col("n") - F.col("__ref")).alias("difference")))
 
 
 def county_error_deviation(spark: SparkSession, data_dir: str, k: float = 2.99) -> DataFrame:
