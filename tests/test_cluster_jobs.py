@@ -60,3 +60,29 @@ def test_ols_and_baseline_on_the_train_rows(spark, tiny):
         assert base[split]["n"] == len(y)
         assert base[split]["rmse"] == pytest.approx(float(np.sqrt(np.mean((y - mean) ** 2))), rel=1e-12)
         assert base[split]["r2"] == pytest.approx(1 - np.sum((y - mean) ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-9)
+
+
+def test_kmeans_clusters_is_a_fixed_point_with_ordered_labels(spark, tiny):
+    ids, x = _rows(spark, tiny)
+    lo, hi = x.min(0), x.max(0)
+    z = np.where(hi > lo, (x - lo) / np.where(hi > lo, hi - lo, 1), 0.0)
+    labels = dict(clustering.kmeans_clusters(spark, tiny).collect())
+    lab = np.array([int(labels[i].split("_")[1]) for i in ids])
+    assert sorted(set(lab)) == [0, 1, 2, 3, 4]
+    means = np.array([z[lab == j].mean(0) for j in range(5)])
+    assert [tuple(m) for m in means] == sorted(tuple(m) for m in means)
+    d = ((z[:, None, :] - means[None]) ** 2).sum(-1)
+    assert (np.argmin(d, axis=1) == lab).mean() > 0.999
+    cent = {r["cluster"]: r for r in clustering.cluster_centroids(spark, tiny).collect()}
+    assert sum(r["n"] for r in cent.values()) == len(ids)
+    for j in range(5):
+        assert cent[f"cluster_{j}"]["latitude"] == pytest.approx(x[lab == j, 0].mean(), rel=1e-12)
+
+
+def test_overlay_cells_add_up_to_centres(spark, tiny):
+    rows = clustering.cluster_overlay(spark, tiny).collect()
+    cells = [r for r in rows if r["kind"] == "cell"]
+    centres = {r["cluster_index"]: r for r in rows if r["kind"] == "centre"}
+    for k, c in centres.items():
+        assert sum(r["num_rows"] for r in cells if r["cluster_index"] == k) == c["num_rows"]
+    assert all(1 <= r["lat_bin"] <= 50 and 1 <= r["lon_bin"] <= 50 for r in cells)
