@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lotline.functions.codes import AREA_EDGES, COUNTIES, county, cut
 from lotline.functions.dates import MONTH_BINS
@@ -286,14 +285,18 @@ def county_error_density(spark: SparkSession, data_dir: str, points: int = 200)
     county as one sum per point, so no sale-by-point rows are ever materialised or shuffled.
     """
     s = _sales(spark, data_dir, ("fips",)).select("logerror", "county").persist()
-    st = s.groupBy("county").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("logerror").alias("s"),
-                                 F.min("logerror").alias("lo"), F.max("logerror").alias("hi"))
-    total = F.sum("n").over(Window.partitionBy())
-    st = (st.withColumn("total_n", total).where((F.col("n") >= 2) & (F.col("s") > 0))
-          .withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
-          .withColumn("a", F.col("lo") - 3 * F.col("h"))
-          .withColumn("step", (F.col("hi") + 3 * F.col("h") - F.col("a")) / (points - 1)))
-    joined = s.join(F.broadcast(st.select("county", "total_n", "h", "a", "step")), "county")
+    # One row per county (three labels at most): the bandwidth and grid are parameters.
+    stats_rows = s.groupBy("county").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("logerror").alias("sd"),
+                                         F.min("logerror").alias("lo"), F.max("logerror").alias("hi")).collect()
+    total_n = sum(r["n"] for r in stats_rows)
+    params = []
+    for r in stats_rows:
+        if r["n"] >= 2 and r["sd"] is not None and r["sd"] > 0:
+            h = r["sd"] * r["n"] ** -0.2
+            a = r["lo"] - 3 * h
+            params.append((r["county"], float(total_n), h, a, (r["hi"] + 3 * h - a) / (points - 1)))
+    st = spark.createDataFrame(params, "county string, total_n double, h double, a double, step double")
+    joined = s.join(F.broadcast(st), "county")
     u = [(F.col("a") + F.lit(j) * F.col("step") - F.col("logerror")) / F.col("h") for j in range(points)]
     sums = joined.groupBy("county", "total_n", "h", "a", "step").agg(
         *[F.sum(F.exp(-0.5 * uj * uj)).alias(f"k{j}") for j, uj in enumerate(u)])
