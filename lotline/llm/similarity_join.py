@@ -3,15 +3,16 @@
 Jaccard distance is a metric, and the sets with one shingle are its pivots: a document lies nearest to
 the pivots that it holds, all at the same distance. Order all pivots, rare ones first. A document within
 the threshold of another misses at most a known share of its shingles, so copying a document into the
-regions of its first pivots, one more than it may miss, puts every linked pair into a common region. The
-distance to the empty set gives a second window: set sizes of linked documents are within the threshold's
-ratio.
+regions of its first pivots, one more than it may miss, puts every linked pair into a common region.
+
+Inside a region the triangle inequality sorts out most pairs. All shingles are dealt into 64 parts by
+their hash. In each part, two sets differ by at least the difference of their sizes, which are their
+distances to the empty set; if these sum to more than linked sets may differ by, the pair is no link.
 
 Regions are joined recursively. One member of each region is compared with all others; links unite
-documents into components, and regions whose members all lie in one component are done. What still
-holds several components gets the next member, or, once few pairs are left, each remaining pair is
-compared. So a group of n near copies costs about n comparisons, not n squared. Every comparison is
-exact, on the whole texts.
+documents into components, and regions whose members all lie in one component are done. The others go
+on with another member until that unites little more; then their remaining pairs are compared. So a group
+of n near copies costs about n comparisons, not n squared. Every comparison is exact, on whole texts.
 """
 
 from __future__ import annotations
@@ -28,25 +29,24 @@ from lotline.llm.tables import components, settle, store, table
 from lotline.llm.text import shingle_sets, slices
 
 # Shingles held by more than one in this many documents are ordered last.
-RARE = 1_000
-# Remaining pairs are compared directly once there are at most this many for each document in a region.
-PAIRS_LEFT = 4
-ROUNDS = 12
-PROFILE = "doc_id long, n_shingles long, set_id long, pivots array<long>"
+RARE = 4_000
+# Regions go on with single members while a round settles at least this share of their entries.
+PROGRESS = 0.05
+PARTS_BITS = 6
+PROFILE = "doc_id long, n_shingles long, set_id long, parts binary, pivots array<long>"
 
 
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted hashes of the shingles that many documents hold, rarest class first.
 
-    The order only decides how small regions are, never what is linked. A shingle is reported by a
-    task when 8 of its documents and one in 250 hold it, so that the list has at most ``RARE`` times a
-    document's mean number of shingles, whatever the size of the corpus.
+    The order only decides how small regions are, never what is linked. The list has at most ``RARE``
+    times a document's mean number of shingles, whatever the size of the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(8, len(held) / 250)
+            often = counts >= max(4, len(held) / 2000)
             return pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
         held, size = [], 0
@@ -74,22 +74,44 @@ def profile_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column(1)):
-                sizes, ids, pivots = [], [], []
+                sizes, ids, parts, pivots = [], [], [], []
                 for shingles in shingle_sets(texts, words):
                     n = len(shingles)
                     sizes.append(n)
                     ids.append(int.from_bytes(blake2b(shingles, digest_size=8).digest(), "little", signed=True) if n else None)
+                    part = np.bincount((shingles >> np.uint64(64 - PARTS_BITS)).astype(np.int64), minlength=1 << PARTS_BITS)
+                    parts.append(np.minimum(part, 255).astype(np.uint8).tobytes())
                     if len(common) and n:
                         place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
                         shingles = shingles[np.argsort(common[place] == shingles, kind="stable")]
                     pivots.append(shingles[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
                 yield pa.record_batch([batch.column(0).slice(at, len(texts)), pa.array(sizes, pa.int64()),
-                                       pa.array(ids, pa.int64()), pa.array(pivots, pa.list_(pa.int64()))],
-                                      names=["doc_id", "n_shingles", "set_id", "pivots"])
+                                       pa.array(ids, pa.int64()), pa.array(parts, pa.binary()),
+                                       pa.array(pivots, pa.list_(pa.int64()))],
+                                      names=["doc_id", "n_shingles", "set_id", "parts", "pivots"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PROFILE)
 
 
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs (a, b) whose parts differ in size by more than linked sets may differ by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, 1 << PARTS_BITS).astype(np.int16)
+                          for k in (2, 4))
+            apart = np.abs(one - other).sum(axis=1)
+            both = batch.column(3).to_numpy() + batch.column(5).to_numpy()
+            # With union u and intersection i: apart <= u - i, u + i = both and 100 i >= percent u.
+            keep = (100 + percent) * apart <= (100 - percent) * both
+            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in (0, 1)], names=["a", "b"])
+
+    ours = sets.select(F.col("set_id").alias("a"), F.col("parts").alias("parts_a"), F.col("n").alias("n_a"))
+    theirs = sets.select(F.col("set_id").alias("b"), F.col("parts").alias("parts_b"), F.col("n").alias("n_b"))
+    return (pairs.join(ours, "a").join(theirs, "b").select("a", "b", "parts_a", "n_a", "parts_b", "n_b")
+            .mapInArrow(run, "a long, b long"))
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose texts are linked."""
 
@@ -125,23 +147,24 @@ def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) ->
     shared = (entries.groupBy("pivot").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
               .filter("least < most").select("pivot"))
     members = settle(entries.join(shared, "pivot").distinct())
-    found = settle(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-                   .join(members.select("set_id").distinct(), "set_id"))
-    texts = store(docs.select("doc_id", "text").join(found, "doc_id").select("set_id", "text"), "similarity_texts")
+    sets = settle(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+                                                F.first("parts").alias("parts"))
+                  .join(members.select("set_id").distinct(), "set_id"))
+    texts = store(docs.select("doc_id", "text").join(sets.select("doc_id", "set_id"), "doc_id").select("set_id", "text"),
+                  "similarity_texts")
     edges = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
-    for turn in range(ROUNDS + 1):
+    turn, before, final = 0, float("inf"), False
+    while not final:
         placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
             "pivot", "set_id", "n", F.coalesce("component", "set_id").alias("part"))
-        open_ = (placed.groupBy("pivot", "part").count().groupBy("pivot")
-                 .agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"), F.count("*").alias("parts"))
-                 .filter("parts > 1"))
-        members = settle(placed.join(open_, "pivot").select("pivot", "set_id", "n", "part",
-                                                            ((F.col("all") - F.col("within") / F.col("all")) / 2).alias("left")))
-        rows, left = members.agg(F.count("*"), F.coalesce(F.sum("left"), F.lit(0.0))).first()
+        open_ = (placed.groupBy("pivot").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+                 .filter("least < most").select("pivot"))
+        members = settle(placed.join(open_, "pivot"))
+        rows = members.count()
         if not rows:
             break
-        final = turn == ROUNDS or left <= PAIRS_LEFT * rows
+        final = rows > (1 - PROGRESS) * before
         if final:
             other = members.select("pivot", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("part").alias("part_b"))
             met = F.col("set_id") < F.col("b")
@@ -152,11 +175,9 @@ def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) ->
             met = F.lit(True)
         pairs = (members.join(other, "pivot").filter(met & (F.col("part") != F.col("part_b")) & _sizes_fit("n", "m", percent))
                  .select(F.col("set_id").alias("a"), "b").distinct())
-        edges = settle(edges.union(_compare(pairs, texts, words, percent)))
+        edges = settle(edges.union(_compare(_near(pairs, sets, percent), texts, words, percent)))
         groups = components(edges)
-        members = members.select("pivot", "set_id", "n")
-        if final:
-            break
+        members, before, turn = members.select("pivot", "set_id", "n"), rows, turn + 1
     return groups
 
 
@@ -169,7 +190,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     """
     profile = settle(profile_documents(docs, words, percent))
     groups = link_sets(docs, profile, words, percent)
-    placed = (profile.drop("pivots").join(groups, F.col("set_id") == F.col("node"), "left")
+    placed = (profile.select("doc_id", "n_shingles", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("part")))
     least = placed.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "part", "left").select(
