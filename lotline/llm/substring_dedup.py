@@ -1,6 +1,6 @@
 """Removal of byte strings that an earlier document already holds, whole texts, any alignment.
 
-Every string of ``LENGTH`` bytes has an anchor: the smallest hash among its 16-byte pieces. Equal strings
+Every string of ``LENGTH`` bytes has an anchor: the smallest hash among its 24-byte pieces. Equal strings
 have equal anchors, and neighbouring strings mostly share theirs, so runs of them travel as one unit.
 
 1. Anchors are counted; those of one text only need no further look.
@@ -28,7 +28,7 @@ from lotline.llm.tables import settle, store, table
 from lotline.llm.text import prefix_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 50
-PIECE = 16
+PIECE = 24
 # Strings in a unit, at most; anchors in a bucket, about; bytes under one suffix array, about.
 UNIT_STRINGS = 64
 BUCKET_BYTES = 64 << 20
