@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.hashing import SPLIT_SEED, split_label, unit_hash
 from lotline.operators.relational import global_positions
+from lotline.operators.stats import exact_variance
 
 
 def hash_split(df: DataFrame, keys: list[str], seed: int = SPLIT_SEED, train: float = 0.6,
@@ -71,7 +72,7 @@ def fit_min_max(df: DataFrame, cols: list[str]) -> ScalerParams:
 def fit_standard(df: DataFrame, cols: list[str]) -> ScalerParams:
     """Standard parameters: offset = mean, scale = population std (1 when it is 0)."""
     row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)],
-                 *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]).collect()[0]
+                 *[exact_variance(F.col(c).cast("double"), F.stddev_pop(F.col(c).cast("double"))).alias(f"s{i}") for i, c in enumerate(cols)]).collect()[0]
     out = {}
     for i, c in enumerate(cols):
         m, s = row[f"m{i}"], row[f"s{i}"]

@@ -16,6 +16,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.stats import exact_variance
+
 
 @dataclass
 class LinearFit:
@@ -117,7 +119,7 @@ def metrics(df: DataFrame, y: str, p: str, group: list[str] | None = None) -> Da
     r = F.col(y) - F.col(p)
     aggs = [F.count(F.lit(1)).alias("n"),
             F.sqrt(F.avg(r * r)).alias("rmse"),
-            F.var_pop(r).alias("__vr"), F.var_pop(y).alias("__vy"),
+            F.var_pop(r).alias("__vr"), exact_variance(F.col(y), F.var_pop(y)).alias("__vy"),
             F.sum(r * r).alias("__ss_res")]
     out = df.groupBy(*(group or [])).agg(*aggs)
     return (out.withColumn("explained_variance", F.when(F.col("__vy") > 0, 1 - F.col("__vr") / F.col("__vy")))

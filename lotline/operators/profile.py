@@ -116,6 +116,7 @@ def binned_edges(mn: float, mx: float, bins: int = 10) -> list[float]:
         return [mn + i * (mx - mn) / bins for i in range(bins + 1)]
     edges = [mn + i * (mx - mn) / bins for i in range(bins + 1)]
     edges[0] -= 0.001 * (mx - mn)
+    edges[-1] = mx  # the sum above can round to just below the largest value
     return edges
 
 

@@ -25,6 +25,14 @@ class Contrast:
     side2: Column
 
 
+def exact_variance(value: Column, variance: Column) -> Column:
+    """A variance aggregate that is exactly zero for constant values.
+
+    Merging partial variances can leave a tiny remainder instead, which tests would take for spread.
+    """
+    return F.when(F.min(value) == F.max(value), variance * 0).otherwise(variance)
+
+
 def _side(value: Column, cond: Column) -> Column:
     return F.when(cond, value.cast("double"))
 
@@ -40,8 +48,8 @@ def contrast_moments(df: DataFrame, value: Column, contrasts: list[Contrast], ke
         v1 = values1[i] if values1 else value
         v2 = values2[i] if values2 else value
         s1, s2 = _side(v1, c.side1), _side(v2, c.side2)
-        aggs += [F.count(s1).alias(f"n1_{i}"), F.avg(s1).alias(f"m1_{i}"), F.var_samp(s1).alias(f"v1_{i}"),
-                 F.count(s2).alias(f"n2_{i}"), F.avg(s2).alias(f"m2_{i}"), F.var_samp(s2).alias(f"v2_{i}")]
+        aggs += [F.count(s1).alias(f"n1_{i}"), F.avg(s1).alias(f"m1_{i}"), exact_variance(s1, F.var_samp(s1)).alias(f"v1_{i}"),
+                 F.count(s2).alias(f"n2_{i}"), F.avg(s2).alias(f"m2_{i}"), exact_variance(s2, F.var_samp(s2)).alias(f"v2_{i}")]
         keys = [F.lit(k).cast(t).alias(n) for k, (n, t) in zip(c.key, key_schema)]
         structs.append(F.struct(*keys, F.col(f"n1_{i}").alias("n1"), F.col(f"m1_{i}").alias("mean1"),
                                 F.col(f"v1_{i}").alias("var1"), F.col(f"n2_{i}").alias("n2"),

@@ -52,7 +52,7 @@ def acquire_latest_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_sale_frame(spark: SparkSession, data_dir: str, start: str = "2017-01-01",
                      end: str = "2017-12-31") -> DataFrame:
     """One row per parcel number: its earliest sale in [start, end] (then smallest record id),
-    paired with its located parcel record of smallest id.
+    paired with its located parcel record of smallest id. Parcels that the key list lacks stay.
 
     Every sale of a parcel pairs with the same located records, so the earliest pair is the earliest
     sale with the smallest record; both are found with map-side-combined ``min`` aggregates, never
@@ -66,7 +66,7 @@ def first_sale_frame(spark: SparkSession, data_dir: str, start: str = "2017-01-0
     first = first.select("parcelid", F.col("id").alias("prediction_id"), "logerror", "transactiondate")
     keys = read_table(spark, data_dir, "unique_properties").select("parcelid").distinct()
     parcels = first_per_key(located_parcels(spark, data_dir), "parcelid", ["id"])
-    paired = parcels.join(first, "parcelid", "inner").join(keys, "parcelid", "left_semi")
+    paired = parcels.join(first, "parcelid", "inner").join(keys, "parcelid", "left")
     return join_lookups(paired, lookups(spark, data_dir)).select(*EXTRACT_COLUMNS)
 
 
@@ -110,10 +110,10 @@ WITH {Q.RECS},
 firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY sale_date, id) AS rn
                           FROM recs WHERE sale_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-31') WHERE rn = 1),
 located AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY id) AS rn
-                           FROM parcels WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-                             AND parcelid IN (SELECT parcelid FROM unique_properties)) WHERE rn = 1)
+                           FROM parcels WHERE latitude IS NOT NULL AND longitude IS NOT NULL) WHERE rn = 1)
 SELECT p.* EXCLUDE (rn), f.id AS prediction_id, f.logerror, f.transactiondate, {_descs}
 FROM located p JOIN firsts f ON f.parcelid = p.parcelid
+LEFT JOIN unique_properties u ON u.parcelid = p.parcelid
 {_joins}"""
 
 EXTRACT_CACHE_RESTART_SQL = ACQUIRE_LATEST_SALE_SQL

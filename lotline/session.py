@@ -39,13 +39,15 @@ def local_session(app: str = "lotline", cores: int = 8, shuffle_partitions: int
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write: the session's checkpoint folder.
 
-    ``spark.checkpoint.dir`` names a folder every executor can reach. When it is unset, the
-    session's warehouse folder is used, which is where Spark writes managed tables.
+    ``spark.checkpoint.dir`` names a folder every executor can reach. Only a local session may leave it
+    unset and then uses its warehouse folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jdir.get() if jdir.isDefined() else None
+    if not d and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")
