@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.suffix_array import suffix_array
-from lotline.llm.tables import settle, store, table
+from lotline.llm.tables import mark_known, settle, store, table
 from lotline.llm.text import prefix_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 50
@@ -167,8 +167,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts shorter than ``length`` stay as they are. doc_id must be unique and not null.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("text").alias("key"))
-    firsts = settle(docs.select("doc_id", "key", F.octet_length("text").alias("size")).groupBy("key")
-                    .agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("size")))
+    sizes = settle(docs.select("doc_id", "key", F.octet_length("text").alias("size")))
+    firsts = settle(sizes.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("size")))
     total = firsts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     shared = shared_anchors(docs, int(total // BUCKET_BYTES) + 1, length)
 
@@ -189,8 +189,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     pa.array([raw[b:b + n + length - 1] for b, n in zip(begin.tolist(), count.tolist())], pa.binary())],
                     names=["anchor", "unit", "doc_id", "begin", "bytes"])
 
-    found = (docs.select("doc_id", "text", "key").join(firsts.select("doc_id"), "doc_id").join(shared, "key")
-             .select("doc_id", "text", "anchors")
+    wanted = settle(firsts.select("key", "doc_id").join(shared, "key").select("doc_id", "anchors"))
+    found = (mark_known(docs.select("doc_id", "text"), "doc_id", wanted.select("doc_id")).filter("maybe")
+             .join(wanted, "doc_id").select("doc_id", "text", "anchors")
              .mapInArrow(cut, "anchor long, unit long, doc_id long, begin long, bytes binary"))
     found = store(found, "repeated_units")
 
@@ -259,10 +260,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
                                   names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    originals = firsts.select("doc_id", F.lit(True).alias("original")).join(spans, "doc_id", "left")
-    return (docs.select("doc_id", "text").join(originals, "doc_id", "left")
-            .select("doc_id", "text", F.coalesce("original", F.lit(False)).alias("original"), "spans")
+    copies = sizes.join(firsts.select("key", F.col("doc_id").alias("first")), "key").filter("doc_id <> first")
+    changed = settle(spans.select("doc_id", F.lit(True).alias("original"), "spans").unionByName(
+        copies.select("doc_id", F.lit(False).alias("original")), allowMissingColumns=True))
+    marked = mark_known(docs.select("doc_id", "text"), "doc_id", changed.select("doc_id"))
+    cut_ = (marked.filter("maybe").join(changed, "doc_id", "left")
+            .select("doc_id", "text", F.coalesce("original", F.lit(True)).alias("original"), "spans")
             .mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+    none = F.lit(0).cast("long")
+    return cut_.union(marked.filter(~F.col("maybe")).select(
+        "doc_id", F.col("text").cast("binary"), F.octet_length("text").cast("long"), none, none))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,25 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def mark_known(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Add ``maybe``: false only where ``column`` has no equal in the one column of ``keys``.
+
+    Keys are hashed into 2**24 bits, so the table that is broadcast has at most 2**18 rows however many
+    keys there are. It spares rows that need no join, texts above all, from being shuffled for it.
+    """
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(1 << 24))
+
+    bit = F.lit(1).cast("long")
+    words = (keys.select(place(keys.columns[0]).alias("p"))
+             .groupBy(F.shiftright("p", 6).alias("__word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 as int)))").alias("__bits")))
+    marked = df.withColumn("__place", place(column)).withColumn("__word", F.shiftright("__place", 6))
+    held = F.expr("shiftright(__bits, cast(__place & 63 as int))").bitwiseAND(bit) == 1
+    return (marked.join(F.broadcast(words), "__word", "left").withColumn("maybe", F.coalesce(held, F.lit(False)))
+            .drop("__place", "__word", "__bits"))
+
+
 def spread_key(*columns: str | Column) -> Column:
     """A uniform 31-bit number that depends on the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(77)), 33)
