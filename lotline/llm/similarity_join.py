@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import components, settle, store, table
+from lotline.llm.tables import components, mark_known, settle, store, table
 from lotline.llm.text import shingle_sets, slices
 
-# Shingles held by more than one in this many documents are ordered last.
-RARE = 4_000
+# The shingles held by most documents, at most this many, are ordered last.
+COMMON = 1_000_000
 # Regions go on with single members while a round settles at least this share of their entries.
 PROGRESS = 0.05
 PARTS_BITS = 6
@@ -37,16 +37,16 @@ PROFILE = "doc_id long, n_shingles long, set_id long, parts binary, pivots array
 
 
 def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of the shingles that many documents hold, rarest class first.
+    """Sorted hashes of the shingles that most documents hold, ``COMMON`` at most.
 
-    The order only decides how small regions are, never what is linked. The list has at most ``RARE``
-    times a document's mean number of shingles, whatever the size of the corpus.
+    The order only decides how small regions are, never what is linked. Shingles are counted over all
+    documents; a task leaves out those that it meets once in some millions.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(4, len(held) / 2000)
+            often = counts >= 2
             return pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
         held, size = [], 0
@@ -60,10 +60,16 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
         if held:
             yield report()
 
-    total = docs.count()
-    rows = (docs.select(F.col("text").cast("string")).mapInArrow(count, "shingle long, n long")
-            .groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(8, total / RARE))
-            .select("shingle").toPandas())
+    counts = settle(docs.select(F.col("text").cast("string")).mapInArrow(count, "shingle long, n long")
+                    .groupBy("shingle").agg(F.sum("n").alias("n")).filter("n >= 8"))
+    # The smallest count from which on the list is short enough, by a table of powers of two.
+    least, kept = 8, 0
+    for r in counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect():
+        kept += r["count"]
+        if kept > COMMON:
+            least = 2 ** (r["power"] + 1)
+            break
+    rows = counts.filter(F.col("n") >= least).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
@@ -112,8 +118,8 @@ def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose texts are linked."""
+def _compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose texts are linked. Only the texts of these pairs are moved."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)
@@ -131,6 +137,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             yield pa.record_batch([pa.array([a[k] for k in linked], pa.int64()), pa.array([b[k] for k in linked], pa.int64())],
                                   names=["a", "b"])
 
+    pairs = settle(pairs)
+    needed = settle(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("doc_id", "set_id"))
+    texts = store(mark_known(docs.select("doc_id", "text"), "doc_id", needed.select("doc_id")).filter("maybe")
+                  .join(needed, "doc_id").select("set_id", "text"), "similarity_texts")
     ours = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     theirs = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(ours, "a").join(theirs, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -150,8 +160,6 @@ def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) ->
     sets = settle(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
                                                 F.first("parts").alias("parts"))
                   .join(members.select("set_id").distinct(), "set_id"))
-    texts = store(docs.select("doc_id", "text").join(sets.select("doc_id", "set_id"), "doc_id").select("set_id", "text"),
-                  "similarity_texts")
     edges = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
     turn, before, final = 0, float("inf"), False
@@ -175,7 +183,7 @@ def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) ->
             met = F.lit(True)
         pairs = (members.join(other, "pivot").filter(met & (F.col("part") != F.col("part_b")) & _sizes_fit("n", "m", percent))
                  .select(F.col("set_id").alias("a"), "b").distinct())
-        edges = settle(edges.union(_compare(_near(pairs, sets, percent), texts, words, percent)))
+        edges = settle(edges.union(_compare(_near(pairs, sets, percent), docs, sets, words, percent)))
         groups = components(edges)
         members, before, turn = members.select("pivot", "set_id", "n"), rows, turn + 1
     return groups
