@@ -153,13 +153,15 @@ def _sizes_fit(one: str, other: str, percent: int) -> Column:
 def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all set ids that have a link to another set."""
     spark = docs.sparkSession
-    entries = profile.select("set_id", F.col("n_shingles").alias("n"), F.explode("pivots").alias("pivot"))
+    # Dealt by pivot once; the count of a region's sets and the choice of its members both use that.
+    entries = profile.select("set_id", F.explode("pivots").alias("pivot")).repartition("pivot")
     shared = (entries.groupBy("pivot").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
               .filter("least < most").select("pivot"))
     members = settle(entries.join(shared, "pivot").distinct())
     sets = settle(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
                                                 F.first("parts").alias("parts"))
                   .join(members.select("set_id").distinct(), "set_id"))
+    members = settle(members.join(sets.select("set_id", "n"), "set_id").select("pivot", "set_id", "n"))
     edges = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
     turn, before, final = 0, float("inf"), False
