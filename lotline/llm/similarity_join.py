@@ -153,10 +153,15 @@ def _sizes_fit(one: str, other: str, percent: int) -> Column:
 def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all set ids that have a link to another set."""
     spark = docs.sparkSession
-    # Dealt by pivot once; the count of a region's sets and the choice of its members both use that.
+    # Dealt by pivot once; the regions' marks and the choice of their members both use that.
     entries = profile.select("set_id", F.explode("pivots").alias("pivot")).repartition("pivot")
-    shared = (entries.groupBy("pivot").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-              .filter("least < most").select("pivot"))
+    # Near copies share many pivots. Regions with the same members have the same mark, and one of them will do.
+    # A set that several documents have counts as often in each of its regions, so marks stay comparable.
+    code = F.xxhash64("set_id", F.lit(5))
+    mark = [F.min("set_id").alias("least"), F.max("set_id").alias("most"), F.count("*").alias("rows"),
+            F.sum(F.shiftrightunsigned(code, 32)).alias("high"), F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
+    shared = (entries.groupBy("pivot").agg(*mark).filter("least < most")
+              .groupBy("least", "most", "rows", "high", "low").agg(F.min("pivot").alias("pivot")).select("pivot"))
     members = settle(entries.join(shared, "pivot").distinct())
     sets = settle(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
                                                 F.first("parts").alias("parts"))
