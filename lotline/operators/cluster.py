@@ -170,7 +170,7 @@ def fixed_point_clusters(df: DataFrame, features: list[str], k: int, seed: int =
         if ordered == run.centres and run.converged:
             return run.centres
         centres = ordered
-    return centres
+    raise RuntimeError("the k-means refinement did not settle; allow more rounds")
 
 
 def cluster_labels(features: list[str], centres: list[list[float]], prefix: str = "cluster_") -> Column:

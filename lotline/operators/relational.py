@@ -81,17 +81,21 @@ def join_lookups(df: DataFrame, lookups: dict[str, tuple[DataFrame, str, str]])
     return out
 
 
-def first_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
-    """Exactly one row per key: the first by ``order`` (which must make rows unique within a key).
+def first_per_key(df: DataFrame, key: str, order: list[Column | str], keep: str = "first") -> DataFrame:
+    """Exactly one row per key: the first or the last by ``order`` (which must make rows unique within
+    a key); missing order values come first.
 
-    Implemented as a ``min`` over a struct of the order columns followed by the rest of the row, so
-    the aggregate combines map-side and a key holding a large share of rows never lands in one task.
+    Implemented as a ``min`` or ``max`` over a struct of the order columns followed by the rest of the
+    row, so the aggregate combines map-side and a key with a large share of rows never lands in one task.
     """
+    if keep not in ("first", "last"):
+        raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rest = [c for c in df.columns if c != key]
     packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
                       F.struct(*rest).alias("__row"))
-    return (df.groupBy(key).agg(F.min(packed).alias("__m"))
+    pick = F.min if keep == "first" else F.max
+    return (df.groupBy(key).agg(pick(packed).alias("__m"))
             .select(key, "__m.__row.*"))
 
 
@@ -165,27 +169,21 @@ def small_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Da
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def hot_keys(probe: DataFrame, key: str, hot_rows: int) -> list:
-    """Keys holding more than ``hot_rows`` rows of ``probe``: one map-side-combined count per key.
-    At most rows / hot_rows keys can qualify, so the list is bounded by construction."""
-    return [r[0] for r in probe.groupBy(key).agg(F.count(F.lit(1)).alias("__c"))
-            .where(F.col("__c") > hot_rows).select(key).collect()]
+def link_report(values: DataFrame, targets: DataFrame, links: list[str]) -> DataFrame:
+    """How many rows find their partner: link, num_rows, num_null, num_matched, num_unmatched and
+    num_unknown_values (distinct values without a partner) for each of ``links``.
 
-
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, hot: list,
-                   max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Inner join where a few keys hold a large share of ``big``.
-
-    Rows of the hot keys never go through the shuffle: the other side's rows of those keys (a
-    table whose size is counted first, and used only when below ``max_broadcast_rows``) are
-    broadcast to them. All other keys take the ordinary shuffled join, which is then balanced.
+    ``values`` has (link, value) for every row that refers to another table, ``targets`` the same for
+    every row referred to. Rows are counted per value before they meet the targets, so a value that many
+    rows share is one row in the join. A link without rows is reported with zeros.
     """
-    if not hot:
-        return big.join(small, key)
-    is_hot = F.col(key).isin(hot)
-    hot_small = small.where(is_hot)
-    if hot_small.count() > max_broadcast_rows:
-        return big.join(small, key)
-    cold = big.where(~is_hot).join(small.where(~is_hot), key)
-    warm = big.where(is_hot).join(F.broadcast(hot_small), key)
-    return cold.unionByName(warm)
+    counted = values.groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = targets.select("link", "value", F.lit(True).alias("known")).distinct()
+    missing, found = F.col("value").isNull(), F.col("known").isNotNull()
+    sums = (counted.join(known, ["link", "value"], "left").groupBy("link")
+            .agg(F.sum("n").alias("num_rows"), F.sum(F.when(missing, F.col("n"))).alias("num_null"),
+                 F.sum(F.when(found, F.col("n"))).alias("num_matched"),
+                 F.sum(F.when(~missing & ~found, F.col("n"))).alias("num_unmatched"),
+                 F.count_if(~missing & ~found).alias("num_unknown_values")))
+    listing = values.sparkSession.createDataFrame([(x,) for x in links], "link string")
+    return listing.join(sums, "link", "left").na.fill(0)

@@ -7,8 +7,11 @@ p-value are then column expressions on the small result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,32 +126,57 @@ def pearson(x: str, y: str) -> tuple[Column, Column]:
     return n, F.when((n >= 2) & varies, r)
 
 
-def correlation_pairs(df: DataFrame, cols: list[str], chunk: int = 200) -> DataFrame:
+def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r of every unordered pair of columns (col_a < col_b by code point), pairwise complete.
 
-    Each chunk of pairs is stacked into (pair, x, y) rows, keeping only rows where both are present,
-    and one grouped aggregate computes every correlation of the chunk with a handful of buffers per
-    pair. Chunks bound how many rows one input row fans out to; the input is persisted once.
+    Null and NaN count as missing. Each task turns its batches into a few matrix products with masks for
+    missing values and returns one row of sums per pair, so no row is ever copied per pair. Values are
+    centred on the column's mean first, which keeps the sums of squares precise. r is NULL below two
+    rows or when either column is constant over the pair's rows.
     """
     names = sorted(cols)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    spark = df.sparkSession
-    base = df.select(*names).persist()
-    n, r = pearson("__x", "__y")
-    parts = []
-    for start in range(0, len(pairs), chunk):
-        part = pairs[start:start + chunk]
-        args = [c for k, (a, b) in enumerate(part)
-                for c in (F.lit(start + k), F.col(a).cast("double"), F.col(b).cast("double"))]
-        long = (base.select(F.stack(F.lit(len(part)), *args)).toDF("pair", "__x", "__y")
-                .where(F.col("__x").isNotNull() & F.col("__y").isNotNull()))
-        parts.append(long.groupBy("pair").agg(n.cast("bigint").alias("n"), r.alias("r")))
-    got = parts[0]
-    for p in parts[1:]:
-        got = got.unionByName(p)
-    listing = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
-    return (listing.join(got, "pair", "left")
-            .select("col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r"))
+    one, other = np.triu_indices(len(names), 1)
+    base = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(names)]).persist()
+    means = base.agg(*[F.avg(c) for c in base.columns]).first()
+    centre = np.array([m or 0.0 for m in means])
+    sums = ["n", "x", "y", "xx", "yy", "xy"]
+    ends = ["x_lo", "x_hi", "y_lo", "y_hi"]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = (len(names), len(names))
+        n, x, xx, xy = (np.zeros(size) for _ in range(4))
+        lo, hi = np.full(size, np.inf), np.full(size, -np.inf)
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            here = ~np.isnan(values)
+            mask, moved = here.astype(float), np.where(here, values - centre, 0.0)
+            n += mask.T @ mask
+            x += moved.T @ mask
+            xx += (moved * moved).T @ mask
+            xy += moved.T @ moved
+            for j in range(len(names)):
+                with_j = values[here[:, j]]
+                lo[:, j] = np.fmin(lo[:, j], np.fmin.reduce(with_j, axis=0, initial=np.inf))
+                hi[:, j] = np.fmax(hi[:, j], np.fmax.reduce(with_j, axis=0, initial=-np.inf))
+        columns = [one, other, n[one, other], x[one, other], x[other, one], xx[one, other], xx[other, one],
+                   xy[one, other], lo[one, other], hi[one, other], lo[other, one], hi[other, one]]
+        yield pa.record_batch([pa.array(c) for c in columns], names=["a", "b", *sums, *ends])
+
+    schema = "a long, b long, " + ", ".join(f"{c} double" for c in [*sums, *ends])
+    # One row per pair of columns, however many rows the table has.
+    rows = (base.mapInArrow(partial, schema).groupBy("a", "b")
+            .agg(*[F.sum(c).alias(c) for c in sums], *[(F.min if c.endswith("lo") else F.max)(c).alias(c) for c in ends]).collect())
+    base.unpersist()
+    found = {(r["a"], r["b"]): r for r in rows}
+    out = []
+    for pair in zip(one.tolist(), other.tolist()):
+        s, r = found.get(pair), None
+        if s and s["n"] >= 2 and s["x_lo"] < s["x_hi"] and s["y_lo"] < s["y_hi"]:
+            spread = (s["xx"] - s["x"] ** 2 / s["n"]) * (s["yy"] - s["y"] ** 2 / s["n"])
+            if spread > 0:
+                r = max(-1.0, min(1.0, (s["xy"] - s["x"] * s["y"] / s["n"]) / spread ** 0.5))
+        out.append((names[pair[0]], names[pair[1]], int(s["n"]) if s else 0, r))
+    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, n bigint, r double")
 
 
 def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:

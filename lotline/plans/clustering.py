@@ -12,8 +12,7 @@ from lotline.operators.features import fit_min_max
 from lotline.operators.stats import Contrast
 from lotline.plans.explore import grid_bins
 from lotline.plans.modelling import saved_model_splits
-from lotline.operators.relational import hot_keys, split_hot_join
-from lotline.plans.sales import HOT_PARCEL_ROWS, scored_records
+from lotline.plans.sales import scored_records
 from lotline.sources.tables import read_table
 
 CLUSTER_FEATURES = ["latitude", "longitude", "calculatedfinishedsquarefeet"]
@@ -103,11 +102,9 @@ def cluster_target_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch test of each fixed-start cluster's sale errors against all other clustered sales."""
     clusters = lloyd_fixed_start_frame(spark, data_dir).select(F.col("id").alias("parcel_row_id"), "cluster_index")
     parcels = read_table(spark, data_dir, "parcels").select("parcelid", F.col("id").alias("parcel_row_id"))
-    preds = read_table(spark, data_dir, "predictions")
-    recs = scored_records(preds).select("parcelid", "logerror")
-    hot = hot_keys(preds.select("parcelid"), "parcelid", HOT_PARCEL_ROWS)
-    sales = (split_hot_join(recs, parcels, "parcelid", hot)
-             .join(clusters, "parcel_row_id").select("cluster_index", "logerror").persist())
+    recs = scored_records(read_table(spark, data_dir, "predictions")).select("parcelid", "logerror")
+    sales = (recs.join(parcels.join(clusters, "parcel_row_id"), "parcelid")
+            .select("cluster_index", "logerror").persist())
     labels = sorted(r[0] for r in sales.select("cluster_index").distinct().collect())
     tests = _welch_each_vs_rest(sales, "cluster_index", labels, "int")
     overall = sales.agg(F.avg("logerror").alias("__all"))

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from lotline.functions.codes import AREA_EDGES, COUNTIES, county, cut
 from lotline.functions.dates import MONTH_BINS
 from lotline.operators import stats
+from lotline.operators.plots import histograms, scatter_panels
 from lotline.operators.quantiles import Series, exact_quantiles
 from lotline.operators.relational import small_rank
 from lotline.operators.stats import Contrast
 from lotline.plans import sql_text as Q
 from lotline.plans.acquire import ACQUIRE_LATEST_SALE_SQL, latest_sale_frame
-from lotline.plans.modelling import saved_model_splits
-from lotline.functions.dates import month_bin
+from lotline.plans.modelling import saved_model_splits, wrangle_clean
+from lotline.functions.dates import month_bin, parse_sale_date
 from lotline.plans.sales import sales, scored_records
 from lotline.sources.tables import numeric_columns, read_table
 
@@ -329,6 +330,24 @@ def location_error_grid(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_rows"), F.avg("logerror").alias("mean_logerror")))
 
 
+def error_scatter_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training homes' error against size and tax value, by county, in panels per sale quarter or
+    size class, on a 50 x 50 grid shared by all panels."""
+    train = (saved_model_splits(spark, data_dir).where(F.col("split") == "train")
+             .select("logerror", "sq_footage", "tax_value", "county", cut("sq_footage", AREA_EDGES).alias("area_bin"),
+                     month_bin(F.month(parse_sale_date("transactiondate"))).alias("month_bin")))
+    return scatter_panels(train, "logerror", [("sq_footage", "month_bin"), ("tax_value", "month_bin"), ("tax_value", "area_bin")],
+                          "county")
+
+
+def analysed_table_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-width bins of every numeric column of the cleaned table and of its sale dates (in days
+    since 1970-01-01)."""
+    rows = wrangle_clean(spark, data_dir)
+    rows = rows.withColumn("transactiondate", F.unix_date(parse_sale_date("transactiondate")))
+    return histograms(rows, numeric_columns(rows, exclude=("id", "prediction_id")))
+
+
 # ---------------------------------------------------------------- tests on the training rows
 def driver_tests(df: DataFrame, area: Column, cty: Column, month: Column, alpha: float = 0.05) -> DataFrame:
     """The size, county and month test families on one table, as one long report."""

@@ -9,7 +9,7 @@ from lotline.functions.codes import AREA_EDGES, bin_table, cut
 from lotline.functions.dates import month_bin
 from lotline.operators import clean, profile
 from lotline.operators.quantiles import Series, exact_quantiles
-from lotline.operators.relational import (filter_cohort as where_cohort, global_positions, join_lookups,
+from lotline.operators.relational import (filter_cohort as where_cohort, global_positions, join_lookups, link_report,
                                           not_equal_keep_null, select_by_type, small_rank)
 from lotline.plans.acquire import lookups
 from lotline.plans.sales import dated_records, distinct_errors, undated_records
@@ -31,6 +31,47 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# The code columns of parcels and the lookup table that each refers to.
+CODE_LINKS = [("parcels", code, name) for name, (code, _) in LOOKUPS.items()]
+TABLE_LINKS = [("predictions", "parcelid", "parcels"), ("parcels", "parcelid", "unique_properties"),
+               ("unique_properties", "parcelid", "parcels"), *CODE_LINKS]
+
+
+def check_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each table that find their parcel, key-list entry or code description, to be read before
+    joining. A record delivered twice counts once; a value found several times matches a row once."""
+    def name(link):
+        return F.lit(".".join(link))
+
+    def keys(table, *links):
+        read = read_table(spark, data_dir, table)
+        read = read.dropDuplicates(["id"]) if table == "predictions" else read
+        pairs = [c for link in links for c in (name(link), F.col(link[1]).cast("bigint"))]
+        return read.select(F.stack(F.lit(len(links)), *pairs)).toDF("link", "value")
+
+    sold, listed, held = TABLE_LINKS[:3]
+    values = keys("predictions", sold).union(keys("parcels", listed, *CODE_LINKS)).union(keys("unique_properties", held))
+    targets = keys("parcels", sold, held).union(keys("unique_properties", listed))
+    for link in CODE_LINKS:
+        targets = targets.union(keys(link[2], link))
+    parts = F.split("link", "[.]")
+    return link_report(values, targets, [".".join(link) for link in TABLE_LINKS]).select(
+        parts[0].alias("from_table"), parts[1].alias("column_name"), parts[2].alias("to_table"),
+        "num_rows", "num_null", "num_matched", "num_unmatched", "num_unknown_values")
+
+
+def _link_sql(from_table: str, column: str, to_table: str) -> str:
+    rows = "(SELECT DISTINCT ON (id) * FROM predictions)" if from_table == "predictions" else from_table
+    known = f"{column} IN (SELECT {column} FROM {to_table})"
+    return f"""SELECT '{from_table}' AS from_table, '{column}' AS column_name, '{to_table}' AS to_table, count(*) AS num_rows,
+count(*) - count({column}) AS num_null, count(*) FILTER ({known}) AS num_matched,
+count(*) FILTER ({column} IS NOT NULL AND NOT {known}) AS num_unmatched,
+count(DISTINCT {column}) FILTER (NOT {known}) AS num_unknown_values FROM {rows}"""
+
+
+CHECK_TABLE_LINKS_SQL = " UNION ALL ".join(_link_sql(*link) for link in TABLE_LINKS)
+
+
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcels column with its position, type and non-null count."""
     return profile.column_info(_parcels(spark, data_dir))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lotline.functions.codes import county
 from lotline.functions.dates import month_bin, parse_sale_date
-from lotline.operators.relational import hot_keys, split_hot_join
 from lotline.sources.tables import read_table
 
 
@@ -61,27 +60,17 @@ def distinct_errors(predictions: DataFrame) -> DataFrame:
             .dropDuplicates(["id"]))
 
 
-# A parcel with more sales than this is joined without a shuffle (see split_hot_join): about the
-# rows one task handles comfortably.
-HOT_PARCEL_ROWS = 5_000_000
-
-
-def sales(spark: SparkSession, data_dir: str, parcel_cols: list[str], hot_rows: int = HOT_PARCEL_ROWS) -> DataFrame:
+def sales(spark: SparkSession, data_dir: str, parcel_cols: list[str]) -> DataFrame:
     """Scored sales paired with every parcel record of their parcel.
 
     Columns: the sale's id, parcelid, logerror, transactiondate, sale_date, month, month_bin, then
     ``parcel_cols`` of the parcel record (``parcel_row_id`` is the record's own id) and county.
-    Parcels holding more than ``hot_rows`` sales are found first (a count over the raw rows) and
-    joined by broadcasting their few parcel records.
     """
-    preds = read_table(spark, data_dir, "predictions")
-    recs = scored_records(preds)
+    recs = scored_records(read_table(spark, data_dir, "predictions"))
     wanted = [c for c in parcel_cols if c not in ("parcelid", "id")]
     parcels = read_table(spark, data_dir, "parcels").select(
         "parcelid", F.col("id").alias("parcel_row_id"), *wanted)
-    hot = hot_keys(preds.select("parcelid"), "parcelid", hot_rows)
-    out = split_hot_join(recs, parcels, "parcelid", hot)
-    out = out.withColumn("month", F.month("sale_date")).withColumn("month_bin", month_bin(F.col("month")))
+    out = recs.join(parcels, "parcelid").withColumn("month", F.month("sale_date")).withColumn("month_bin", month_bin(F.col("month")))
     if "fips" in wanted:
         out = out.withColumn("county", county("fips"))
     return out

@@ -35,9 +35,8 @@ def test_drop_unknown_column_fails(dated):
         drop_columns(dated, ["nope"])
 
 
-def test_split_hot_join_equals_plain_join(spark, tiny):
-    from lotline.plans.sales import sales
-    plain = sales(spark, tiny, ["fips"], hot_rows=10**12)
-    split = sales(spark, tiny, ["fips"], hot_rows=50)
-    cols = ["id", "parcel_row_id", "logerror", "county"]
-    assert sorted(tuple(r) for r in split.select(*cols).collect()) == sorted(tuple(r) for r in plain.select(*cols).collect())
+def test_last_per_key_and_unknown_choice(dated):
+    last = {r["key"]: r["id"] for r in first_per_key(dated, "key", ["d", "id"], keep="last").collect()}
+    assert last == {"k": 3, "j": 4}
+    with pytest.raises(ValueError, match="keep"):
+        first_per_key(dated, "key", ["d"], keep="middle")
