@@ -154,7 +154,8 @@ def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) ->
     """(node, component) of all set ids that have a link to another set."""
     spark = docs.sparkSession
     # Dealt by pivot once; the regions' marks and the choice of their members both use that.
-    entries = profile.select("set_id", F.explode("pivots").alias("pivot")).repartition("pivot")
+    # The filter, which the join implies, keeps both uses alike, so that Spark shuffles once for both.
+    entries = profile.select("set_id", F.explode("pivots").alias("pivot")).filter("pivot is not null").repartition("pivot")
     # Near copies share many pivots. Regions with the same members have the same mark, and one of them will do.
     # A set that several documents have counts as often in each of its regions, so marks stay comparable.
     code = F.xxhash64("set_id", F.lit(5))
