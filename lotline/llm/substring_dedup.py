@@ -33,6 +33,8 @@ PIECE = 24
 UNIT_STRINGS = 64
 BUCKET_BYTES = 64 << 20
 ARRAY_BYTES = 1 << 16
+# A task recalls about this many texts, whose copies it then skips.
+RECALLED_TEXTS = 500_000
 
 
 def find_units(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,11 +72,22 @@ def find_units(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
-    """(key, anchors) with the anchors of each text of (key, text) that another text has as well."""
+    """(key, anchors) with the anchors of each text of (key, text) that another text has as well.
+
+    Each anchor is there once for a text, however many copies of the text there are.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
+        seen: set[int] = set()
         for batch in batches:
+            if len(seen) > RECALLED_TEXTS:
+                seen.clear()
+            new = []
+            for key in batch.column(0).to_pylist():
+                new.append(key not in seen)
+                seen.add(key)
+            batch = batch.filter(pa.array(new, pa.bool_()))
             keys = batch.column(0).to_numpy()
             for at, texts in slices(batch.column(1)):
                 anchors, _, text, *_ = find_units(texts, length)
@@ -104,8 +117,11 @@ def shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
             mixed = np.minimum.reduceat(keys, group) != np.maximum.reduceat(keys, group)
             keep = np.repeat(mixed, np.diff(np.append(group, len(anchors))))
             anchors, keys = anchors[keep], keys[keep]
-            order = np.argsort(keys, kind="stable")
+            order = np.lexsort((anchors, keys))
             anchors, keys = anchors[order], keys[order]
+            # A bucket has all rows of its anchors, so copies sent by several tasks meet here.
+            once = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (keys[1:] != keys[:-1])])[:len(keys)]
+            anchors, keys = anchors[once], keys[once]
             cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
             return pa.record_batch([pa.array(keys[cuts]), pa.array([a.tobytes() for a in np.split(anchors, cuts[1:])] if len(cuts) else [], pa.binary())],
                                    names=["key", "anchors"])

@@ -151,6 +151,15 @@ def test_repeated_strings_are_removed(corpus, texts):
     assert sum(w[2] for w in want.values()) > 5_000
 
 
+def test_copies_do_not_repeat_shared_anchors(spark):
+    text = " ".join(f"word{k * k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text)] * 40 + [(2, text + " end")], "key long, text string").repartition(4)
+    rows = substring_dedup.shared_anchors(docs, 3, 50).collect()
+    found = {r.key: np.frombuffer(b"".join(r.anchors), np.int64).tolist() for r in rows}
+    assert found.keys() == {1, 2} and set(found[1]) <= set(found[2])
+    assert all(a and len(a) == len(set(a)) for a in found.values())
+
+
 def test_base_counts(corpus, texts):
     for r in quality_rules.base_counts(corpus).collect():
         text = texts[r.doc_id]
