@@ -6,7 +6,8 @@ have equal anchors, and neighbouring strings mostly share theirs, so runs of the
 1. Anchors are counted; those of one text only need no further look.
 2. The other anchors' units are gathered by anchor, each different unit once with its first document.
 3. Where the units of an anchor differ, a suffix array over them sets equal strings side by side, which
-   gives each string's first document.
+   gives each string's first document. The units of a frequent anchor are dealt over several arrays; the
+   strings of these arrays then meet by their hashes.
 4. Back in its document, a string is removed if its first document is an earlier one.
 
 Copies of a whole text are settled by the text's first document alone. Nothing is gathered by document
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.suffix_array import suffix_array
@@ -33,6 +34,10 @@ PIECE = 24
 UNIT_STRINGS = 64
 BUCKET_BYTES = 64 << 20
 ARRAY_BYTES = 1 << 16
+# Anchors with more different units than this are dealt over several suffix arrays.
+ARRAY_UNITS = 1_000
+# Anchors are looked up by this many hashed places, which bounds the table that is broadcast.
+ANCHOR_PLACES = 1 << 18
 # A task recalls about this many texts, whose copies it then skips.
 RECALLED_TEXTS = 500_000
 
@@ -142,45 +147,139 @@ def shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
             .mapInArrow(match, "key long, anchors binary").groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
 
 
-def first_documents(units: list[bytes], docs: list[int], length: int) -> list[list[tuple[int, int, int]]]:
-    """For each unit, runs of its strings as (first, end, smallest document with an equal string)."""
+def equal_strings(units: list[bytes], length: int) -> Iterator[list[tuple[int, int]]]:
+    """Groups of equal strings of the units, each string as (unit, place in it)."""
     joined = b"".join(units)
-    owner, room = [-1] * len(joined), 0
+    owner: list[tuple[int, int] | None] = []
     for k, unit in enumerate(units):
-        owner[room:room + len(unit) - length + 1] = [k] * (len(unit) - length + 1)
-        room += len(unit)
-    least = [0] * len(joined)
-    alike: list[int] = []
+        strings = len(unit) - length + 1
+        owner += [(k, place) for place in range(strings)] + [None] * (len(unit) - strings)
+    alike: list[tuple[int, int]] = []
     last = b""
-    for at in [i for i in suffix_array(joined) if owner[i] >= 0] + [-1]:
-        string = joined[at:at + length] if at >= 0 else b""
-        if string != last:
-            if alike:
-                smallest = min(docs[owner[i]] for i in alike)
-                for i in alike:
-                    least[i] = smallest
-            alike, last = [], string
-        alike.append(at)
-    out, room = [], 0
-    for unit in units:
+    for at in suffix_array(joined):
+        if owner[at] is None:
+            continue
+        string = joined[at:at + length]
+        if string != last and alike:
+            yield alike
+            alike = []
+        last = string
+        alike.append(owner[at])
+    if alike:
+        yield alike
+
+
+def first_documents(units: list[bytes], docs: list[int], groups: list[list[tuple[int, int]]], length: int) -> list[list[tuple[int, int, int]]]:
+    """For each unit, runs of its strings as (first, end, smallest document with an equal string)."""
+    least = [[0] * (len(unit) - length + 1) for unit in units]
+    for alike in groups:
+        smallest = min(docs[k] for k, _ in alike)
+        for k, place in alike:
+            least[k][place] = smallest
+    out = []
+    for firsts in least:
         runs: list[tuple[int, int, int]] = []
-        for k in range(len(unit) - length + 1):
-            doc = least[room + k]
+        for k, doc in enumerate(firsts):
             if runs and runs[-1][2] == doc:
                 runs[-1] = (runs[-1][0], k + 1, doc)
             else:
                 runs.append((k, k + 1, doc))
         out.append(runs)
-        room += len(unit)
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def deal_units(different: DataFrame, counted: DataFrame, array_units: int) -> DataFrame:
+    """Add ``part`` and ``dealt`` to units: those of a frequent anchor have parts of about ``array_units``."""
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(ANCHOR_PLACES))
+
+    # Anchors that share a place with a frequent one are dealt as well, which costs only time.
+    parts = counted.groupBy(place("anchor").alias("place")).agg(F.ceil(F.max("n") / array_units).cast("int").alias("parts"))
+    return (different.withColumn("place", place("anchor")).join(F.broadcast(parts), "place", "left")
+            .select("anchor", F.coalesce(F.pmod(F.xxhash64("unit"), "parts"), F.lit(0)).cast("int").alias("part"),
+                    F.col("parts").isNotNull().alias("dealt"), "unit", "doc_id", "bytes"))
+
+
+def judge_units(different: DataFrame, counted: DataFrame, length: int, array_units: int = ARRAY_UNITS) -> DataFrame:
+    """(unit, from, to, first): strings of each unit and a document that holds them, the first one among others.
+
+    ``different`` has each unit once as (anchor, unit, doc_id, bytes) with its first document; ``counted``
+    has (anchor, n), the number of units of every anchor with more than ``array_units``.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready: list[tuple[int, int, int, int]] = []
+        across: list[tuple[int, int, list[int], list[int]]] = []
+        differ: list[tuple[int, int, bytes, bool]] = []
+        held: list[tuple[int, int, bytes, bool]] = []
+        size = 0
+
+        def settle_units(last: bool) -> None:
+            nonlocal differ, size, held
+            if len(held) == 1 and not held[0][3]:
+                unit, doc, string, _ = held[0]
+                ready.append((unit, 0, len(string) - length + 1, doc))
+            else:
+                differ += held
+                size += sum(len(h[2]) for h in held)
+            held = []
+            if differ and (last or size > ARRAY_BYTES):
+                names, docs, units, dealt = zip(*differ)
+                groups = list(equal_strings(units, length))
+                for unit, runs in zip(names, first_documents(units, docs, groups, length)):
+                    ready.extend((unit, *run) for run in runs)
+                # Equal strings have one anchor, so either all or none of them are dealt.
+                groups = [g for g in groups if dealt[g[0][0]]]
+                if groups:
+                    begin = np.cumsum([0, *map(len, units)])
+                    at = np.array([begin[g[0][0]] + g[0][1] for g in groups])
+                    hashes = span_hashes(prefix_hashes(np.frombuffer(b"".join(units), np.uint8)), at, at + length)
+                    across.extend((string, min(docs[k] for k, _ in g), [names[k] for k, _ in g], [place for _, place in g])
+                                  for string, g in zip(hashes.view(np.int64).tolist(), groups))
+                differ, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            unit, begin, end, first = list(zip(*ready)) or [()] * 4
+            string, least, units, places = list(zip(*across)) or [()] * 4
+            none, others = [None] * len(ready), [None] * len(across)
+            ready.clear()
+            across.clear()
+            return pa.record_batch([
+                *(pa.array([*c, *others], pa.int64()) for c in (unit, begin, end)), pa.array([*first, *least], pa.int64()),
+                pa.array([*none, *string], pa.int64()), *(pa.array([*none, *c], pa.list_(pa.int64())) for c in (units, places))],
+                names=["unit", "from", "to", "first", "string", "units", "places"])
+
+        group = None
+        for batch in batches:
+            for anchor, part, dealt, unit, doc, string in zip(*(c.to_pylist() for c in batch.columns)):
+                if (anchor, part) != group and held:
+                    settle_units(last=False)
+                group = anchor, part
+                held.append((unit, doc, string, dealt))
+            yield rows()
+        if held or differ:
+            settle_units(last=True)
+        yield rows()
+
+    judged = store(deal_units(different, counted, array_units).repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
+        compare, "unit long, from long, to long, first long, string long, units array<long>, places array<long>"), "judged_units")
+    # A string of several arrays has one row for each, however many units hold it.
+    strings = judged.filter("string is not null")
+    least = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least < most")
+    earlier = (strings.join(least, "string").filter("least < first")
+               .select("least", F.explode(F.arrays_zip("units", "places")).alias("at"))
+               .select("at.units", "at.places", F.col("at.places") + 1, "least"))
+    return judged.filter("string is null").select("unit", "from", "to", "first").union(earlier)
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, array_units: int = ARRAY_UNITS) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) for each text of (doc_id, text) as UTF-8 bytes.
 
     A byte is removed if a string of ``length`` bytes over it also starts in a document with a smaller
     doc_id; ``kept`` has the other bytes. Strings are judged on the input. A null text is an empty one;
-    texts shorter than ``length`` stay as they are. doc_id must be unique and not null.
+    texts shorter than ``length`` stay as they are. doc_id must be unique and not null. Anchors with more
+    than ``array_units`` different units are shared out among tasks; the result is the same.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("text").alias("key"))
     sizes = settle(docs.select("doc_id", "key", F.octet_length("text").alias("size")))
@@ -211,47 +310,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .mapInArrow(cut, "anchor long, unit long, doc_id long, begin long, bytes binary"))
     found = store(found, "repeated_units")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready: list[tuple[int, int, int, int]] = []
-        differ: list[tuple[int, int, bytes]] = []
-        held: list[tuple[int, int, bytes]] = []
-        size = 0
-
-        def settle_units(last: bool) -> None:
-            nonlocal differ, size, held
-            if len(held) == 1:
-                unit, doc, string = held[0]
-                ready.append((unit, 0, len(string) - length + 1, doc))
-            else:
-                differ += held
-                size += sum(len(h[2]) for h in held)
-            held = []
-            if differ and (last or size > ARRAY_BYTES):
-                for (unit, _, _), runs in zip(differ, first_documents([d[2] for d in differ], [d[1] for d in differ], length)):
-                    ready.extend((unit, *run) for run in runs)
-                differ, size = [], 0
-
-        def rows() -> pa.RecordBatch:
-            columns = list(zip(*ready)) or [()] * 4
-            ready.clear()
-            return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["unit", "from", "to", "first"])
-
-        anchor = None
-        for batch in batches:
-            for next_, unit, doc, string in zip(*(c.to_pylist() for c in batch.columns)):
-                if next_ != anchor and held:
-                    settle_units(last=False)
-                anchor = next_
-                held.append((unit, doc, string))
-            yield rows()
-        if held or differ:
-            settle_units(last=True)
-        yield rows()
-
-    different = found.groupBy("unit").agg(F.min("doc_id").alias("doc_id"), F.min("anchor").alias("anchor"), F.first("bytes").alias("bytes"),
-                                          F.count("*").alias("n"))
-    judged = (different.select("anchor", "unit", "doc_id", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(compare, "unit long, from long, to long, first long"))
+    different = found.groupBy("unit").agg(F.min("doc_id").alias("doc_id"), F.min("anchor").alias("anchor"), F.first("bytes").alias("bytes"))
+    counted = (found.select("anchor", "unit").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
+               .filter(F.col("n") > array_units))
+    judged = judge_units(different, counted, length, array_units)
     spans = (found.select("unit", "doc_id", "begin").join(judged, "unit").filter("first < doc_id")
              .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("begin") + F.col("from")).alias("a"),
                                                             (F.col("begin") + F.col("to") + length - 1).alias("b"))).alias("spans")))

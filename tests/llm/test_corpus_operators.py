@@ -135,7 +135,8 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text) == sorted(range(size), key=lambda i: text[i:])
 
 
-def test_repeated_strings_are_removed(corpus, texts):
+@pytest.mark.parametrize("array_units", [substring_dedup.ARRAY_UNITS, 2])
+def test_repeated_strings_are_removed(corpus, texts, array_units):
     seen, want = set(), {}
     for d in sorted(texts):
         raw = texts[d].encode()
@@ -146,11 +147,19 @@ def test_repeated_strings_are_removed(corpus, texts):
                 gone[i:i + 50] = b"\1" * 50
         seen |= own
         want[d] = (bytes(b for b, g in zip(raw, gone) if not g), len(raw), sum(gone), len(re.findall(b"\1+", gone)))
-    rows = substring_dedup.remove_repeats(corpus).collect()
+    rows = substring_dedup.remove_repeats(corpus, array_units=array_units).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows} == want
     assert sum(w[2] for w in want.values()) > 5_000
 
 
+def test_units_of_a_frequent_anchor_are_spread(spark):
+    units = spark.range(3_000).select(F.when(F.col("id") < 2_900, 1).otherwise(F.col("id")).alias("anchor"), F.col("id").alias("unit"),
+                                      F.col("id").alias("doc_id"), F.lit(b"made up").alias("bytes"))
+    counted = spark.createDataFrame([(1, 2_900)], "anchor long, n long")
+    groups = Counter((r.anchor, r.part) for r in substring_dedup.deal_units(units, counted, 100).collect())
+    assert sum(groups.values()) == 3_000 and len(groups) == 129 and max(groups.values()) < 200
+
+
 def test_copies_do_not_repeat_shared_anchors(spark):
     text = " ".join(f"word{k * k}" for k in range(60))
     docs = spark.createDataFrame([(1, text)] * 40 + [(2, text + " end")], "key long, text string").repartition(4)
