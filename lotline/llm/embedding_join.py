@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,21 +118,27 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of (vec_id, embedding).
 
     ``n_links`` counts the other vectors at ``cosine`` or more; ``component_id`` is the smallest vec_id
-    reachable by links, itself included. Null and zero vectors, vectors with null or non-finite
-    components, and those of another length than most link with nothing.
+    reachable by links, itself included. Null and zero vectors and those with null or non-finite
+    components link with nothing; others link with vectors of their own length.
     """
-    spark = vectors.sparkSession
     # Single precision components are kept as such on the way; their cosines are taken in double.
     single = dict(vectors.dtypes)["embedding"] == "array<float>"
     cells = F.col("embedding").cast("array<float>" if single else "array<double>")
     usable = (F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))) & F.exists("x", lambda v: v != 0))
     valid = vectors.select("vec_id", cells.alias("x")).filter(F.coalesce(usable, F.lit(False)))
-    lengths = valid.groupBy(F.size("x").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if lengths is None:
+    lengths = valid.groupBy(F.size("x").alias("d")).count().filter("count > 1").orderBy("d").collect()
+    known = [_link_equal_lengths(valid.filter(F.size("x") == n.d), n.d, single, cosine) for n in lengths]
+    if not known:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    dimensions = lengths[0]
+    return vectors.select("vec_id").join(reduce(DataFrame.union, known), "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _link_equal_lengths(valid: DataFrame, dimensions: int, single: bool, cosine: float) -> DataFrame:
+    """(vec_id, n_links, component_id) for vectors (vec_id, x) that all have ``dimensions`` components."""
+    spark = valid.sparkSession
     # -0.0 and 0.0 are one value; equal vectors share a key.
-    same = settle(valid.filter(F.size("x") == dimensions).select(
+    same = settle(valid.select(
         "vec_id", F.transform("x", lambda v: F.when(v == 0, F.lit(0.0).cast("float" if single else "double")).otherwise(v)).alias("x")).select("vec_id", "x", F.xxhash64("x").alias("key")))
     distinct = settle(same.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"),
                                               F.min_by("x", "vec_id").alias("x")))
@@ -194,9 +201,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                   .join(groups, F.col("id") == F.col("node"), "left")
                   .select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                           F.coalesce("component", "id").alias("component_id")))
-    known = same.select("vec_id", "key").join(per_vector, "key").drop("key")
-    return vectors.select("vec_id").join(known, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return same.select("vec_id", "key").join(per_vector, "key").drop("key")
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

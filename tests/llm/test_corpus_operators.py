@@ -195,6 +195,14 @@ def test_vectors_link_by_cosine(spark):
     assert got == {k: (count[k], least[k]) for k in range(len(rows))}
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [3.0, 0.0]), (6, [1.0]), (7, [2.0]),
+            (8, [-1.0]), (9, [1.0] * 5)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_join.link_vectors(vectors).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6), 8: (0, 8), 9: (0, 9)}
+
+
 def _accuracy(scores, labels):
     """Share of pairs of unlike labels that the scores put in the right order."""
     good, bad = [s for s, y in zip(scores, labels) if y], [s for s, y in zip(scores, labels) if not y]
