@@ -8,7 +8,8 @@ another document, whose rest stays in the pool. So every sequence fills its cont
 task's very last documents may leave a window open; that one is cut into shorter powers of two.
 
 Sequences of one context form steps with equally many tokens; sequences are dealt to a step by
-attention cost (the sum of squared piece lengths), dearest first, to the cheapest step with room.
+attention cost (the sum of squared piece lengths), dearest first, to the cheapest step with room. Those
+that do not fill a step wait for later ones, so only a task's last step of each context may be smaller.
 """
 
 from __future__ import annotations
@@ -82,21 +83,27 @@ def fill_windows(pool: list[Piece], contexts: tuple[int, ...] = CONTEXTS, last:
     return windows, []
 
 
-def balance_steps(windows: list[list[Piece]], step_tokens: int) -> list[tuple[int, int]]:
-    """Give each window its context and step; steps of a context hold equally many windows."""
+def balance_steps(windows: list[list[Piece]], step_tokens: int, last: bool = False) -> list[tuple[int, int] | None]:
+    """Give each window its context and step; steps of a context hold equally many windows.
+
+    Windows that do not fill a step get None; with ``last``, those of a context form a smaller step.
+    """
     by_context: dict[int, list[tuple[int, int]]] = {}
     for at, window in enumerate(windows):
         by_context.setdefault(sum(p[0] for p in window), []).append((sum(p[0] ** 2 for p in window), at))
-    placed, steps = [(0, 0)] * len(windows), 0
+    placed: list[tuple[int, int] | None] = [None] * len(windows)
+    steps = 0
     for context, costs in sorted(by_context.items()):
         room = max(1, step_tokens // context)
-        heap = [(0, steps + k, room) for k in range(-(-len(costs) // room))]
-        steps += len(heap)
-        for cost, at in sorted(costs, reverse=True):
-            total, step, free = heapq.heappop(heap)
-            placed[at] = (context, step)
-            if free > 1:
-                heapq.heappush(heap, (total + cost, step, free - 1))
+        full = len(costs) // room * room
+        for part in (costs[:full], costs[full:] if last else []):
+            heap = [(0, steps + k, room) for k in range(-(-len(part) // room))]
+            steps += len(heap)
+            for cost, at in sorted(part, reverse=True):
+                total, step, free = heapq.heappop(heap)
+                placed[at] = (context, step)
+                if free > 1:
+                    heapq.heappush(heap, (total + cost, step, free - 1))
     return placed
 
 
@@ -115,12 +122,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, contexts: t
         sequences = steps = 0
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         pool: list[Piece] = []
+        waiting: list[list[Piece]] = []
 
-        def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
-            nonlocal sequences, steps
+        def rows(windows: list[list[Piece]], last: bool = False) -> pa.RecordBatch:
+            nonlocal sequences, steps, waiting
             out = []
-            placed = balance_steps(windows, step_tokens)
-            for window, (context, step) in zip(windows, placed):
+            windows = waiting + windows
+            placed = balance_steps(windows, step_tokens, last)
+            waiting = [window for window, place in zip(windows, placed) if place is None]
+            for window, place in zip(windows, placed):
+                if place is None:
+                    continue
+                context, step = place
                 offset = 0
                 for length, doc, start in window:
                     doc_id, ids = held[doc]
@@ -128,7 +141,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, contexts: t
                                 first + sequences, offset, context, first + steps + step))
                     offset += length
                 sequences += 1
-            steps += max((s for _, s in placed), default=-1) + 1
+            steps += max((place[1] for place in placed if place), default=-1) + 1
             types = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3 + [pa.int32(), pa.int64()]
             columns = list(zip(*out)) if out else [()] * len(types)
             names = [c.split()[0] for c in SCHEMA.split(", ")]
@@ -145,8 +158,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, contexts: t
                     count += 1
                 windows, pool = fill_windows(pool, contexts)
                 yield rows(windows)
-                held = {doc: (held[doc][0], held[doc][1].copy()) for _, doc, _ in pool}
-        yield rows(fill_windows(pool, contexts, last=True)[0])
+                held = {doc: (held[doc][0], held[doc][1].copy()) for doc in {p[1] for window in (pool, *waiting) for p in window}}
+        yield rows(fill_windows(pool, contexts, last=True)[0], last=True)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SCHEMA)
 

@@ -73,6 +73,22 @@ def test_packed_pieces_cover_every_document_without_padding(corpus, ids):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 4096 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_steps_are_full_but_for_the_last_of_a_context(spark, corpus, ids):
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        rows = packing.pack_documents(corpus.coalesce(1), vocabulary_path(), contexts=(128, 256), step_tokens=1024).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert sum(r.length for r in rows) == sum(map(len, ids.values()))
+    sizes = defaultdict(list)
+    for (context, _), n in Counter((c, s) for c, s, _ in {(r.context, r.step, r.sequence_id) for r in rows}).items():
+        sizes[context].append(n)
+    assert len(sizes[256]) > 3
+    assert all(sorted(n)[1:] == [1024 // context] * (len(n) - 1) and max(n) <= 1024 // context for context, n in sizes.items())
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_give_back_all_ids_in_order(spark, corpus, ids, tmp_path, bits):
     token_files.write_token_files(corpus, str(tmp_path / "t"), vocabulary_path(), bits=bits)
