@@ -10,6 +10,8 @@ from lotline.session import new_folder, work_dir
 # A numbered range of keys holds about this many rows, until there are so many ranges.
 ROWS_PER_BLOCK = 1_000
 MOST_BLOCKS = 100_000
+# Keys with fewer rows than this are never joined apart from the others.
+FREQUENT_ROWS = 1_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,6 +56,22 @@ def mark_known(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
             .drop("__place", "__word", "__bits"))
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has each key once and in ``count`` its number of rows.
+
+    Keys that hold over a thousandth of all rows are broadcast, fewer than a thousand facts, so that their
+    rows stay where they are. Only the other keys are dealt over tasks.
+    """
+    facts = settle(facts)
+    total = facts.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    often = F.col(count) > max(FREQUENT_ROWS, total // 1_000)
+    frequent = facts.filter(often)
+    if frequent.isEmpty():
+        return rows.join(facts, key)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(facts.filter(~often), key)
+    return rows.join(F.broadcast(frequent), key).unionByName(others)
+
+
 def spread_key(*columns: str | Column) -> Column:
     """A uniform 31-bit number that depends on the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(77)), 33)

@@ -90,6 +90,13 @@ def prefix_hashes(raw: np.ndarray, fold: bool = False) -> np.ndarray:
     return sums
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """As ``prefix_hashes``, over any 64-bit values instead of bytes: hashes of runs of words, for example."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span of bytes; equal spans have equal hashes wherever they stand."""
     down = _power_table(_BASE_INVERSE, len(sums))
