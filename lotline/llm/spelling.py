@@ -19,7 +19,7 @@ from lotline.llm.tables import settle
 from lotline.llm.word_index import WordIndex
 
 # Rows in a block, about, and words that share a half before it is dealt over several blocks.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 40_000
 
 
 def count_words(words: DataFrame, min_length: int, min_count: int) -> DataFrame:

@@ -56,19 +56,21 @@ def mark_known(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
             .drop("__place", "__word", "__bits"))
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, key: str, count: str) -> DataFrame:
-    """Inner join of ``rows`` with ``facts``, which has each key once and in ``count`` its number of rows.
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, count: str, how: str = "inner") -> DataFrame:
+    """Join of ``rows`` with ``facts``, which has each key once and in ``count`` its number of rows.
+
+    ``how`` is "inner", or "left" to keep rows without facts.
 
     Keys that hold over a thousandth of all rows are broadcast, fewer than a thousand facts, so that their
     rows stay where they are. Only the other keys are dealt over tasks.
     """
-    facts = settle(facts)
+    facts = store(facts, "joined_facts")
     total = facts.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
     often = F.col(count) > max(FREQUENT_ROWS, total // 1_000)
     frequent = facts.filter(often)
     if frequent.isEmpty():
-        return rows.join(facts, key)
-    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(facts.filter(~often), key)
+        return rows.join(facts, key, how)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(facts.filter(~often), key, how)
     return rows.join(F.broadcast(frequent), key).unionByName(others)
 
 
