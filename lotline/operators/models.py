@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.stats import exact_variance
@@ -37,6 +37,18 @@ class LinearFit:
         return [("intercept", float(self.intercept))] + [(c, float(w)) for c, w in zip(self.features, self.coefficients)]
 
 
+def save_fit(spark: SparkSession, fit: LinearFit, path: str) -> None:
+    """Write a fit as a small table (place, term, coefficient), the intercept first."""
+    rows = [(k, term, w) for k, (term, w) in enumerate(fit.rows())]
+    spark.createDataFrame(rows, "place int, term string, coefficient double").coalesce(1).write.parquet(path)
+
+
+def load_fit(spark: SparkSession, path: str) -> LinearFit:
+    """Read a fit that ``save_fit`` wrote."""
+    (_, _, intercept), *terms = sorted(map(tuple, spark.read.parquet(path).collect()))
+    return LinearFit([t for _, t, _ in terms], intercept, [w for _, _, w in terms])
+
+
 def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="__features", handleInvalid="error").transform(df)
 

@@ -99,6 +99,19 @@ def first_per_key(df: DataFrame, key: str, order: list[Column | str], keep: str
             .select(key, "__m.__row.*"))
 
 
+def pick_per_key(df: DataFrame, key: str, order: list[str], row_id: str, keep: str = "last") -> DataFrame:
+    """Exactly one whole row per key: the first or the last by ``order``, then by ``row_id``.
+
+    Only these narrow columns are compared. The chosen rows are then looked up by ``row_id``, which no two
+    rows share, so wide rows move once and no key gathers its rows. Missing order values come first.
+    """
+    if keep not in ("first", "last"):
+        raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
+    pick = F.min if keep == "first" else F.max
+    chosen = df.groupBy(key).agg(pick(F.struct(*order, row_id)).alias("__pick")).select(F.col(f"__pick.{row_id}").alias(row_id))
+    return df.join(chosen, row_id, "left_semi")
+
+
 def latest_per_key(df: DataFrame, key: str, date_col: str) -> DataFrame:
     """Every row on its key's latest date; ties on that date are all kept; NULL dates never match."""
     latest = (df.where(F.col(date_col).isNotNull())

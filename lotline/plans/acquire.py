@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.plans import sql_text as Q
-from lotline.operators.relational import first_per_key, join_lookups, latest_per_key, materialize
-from lotline.plans.sales import valid_records
+from lotline.operators.relational import first_per_key, join_lookups, latest_per_key, materialize, pick_per_key
+from lotline.plans.sales import dated_records, valid_records
 from lotline.session import work_dir
 from lotline.sources.cache import read_through_csv
 from lotline.sources.tables import LOOKUPS, PARCELS_DDL, read_table
@@ -65,7 +65,7 @@ def first_sale_frame(spark: SparkSession, data_dir: str, start: str = "2017-01-0
                           "parcelid", ["sale_date", "id"])
     first = first.select("parcelid", F.col("id").alias("prediction_id"), "logerror", "transactiondate")
     keys = read_table(spark, data_dir, "unique_properties").select("parcelid").distinct()
-    parcels = first_per_key(located_parcels(spark, data_dir), "parcelid", ["id"])
+    parcels = pick_per_key(located_parcels(spark, data_dir), "parcelid", [], "id", keep="first")
     paired = parcels.join(first, "parcelid", "inner").join(keys, "parcelid", "left")
     return join_lookups(paired, lookups(spark, data_dir)).select(*EXTRACT_COLUMNS)
 
@@ -76,6 +76,27 @@ def acquire_first_sale_in_range(spark: SparkSession, data_dir: str) -> DataFrame
     return materialize(spark, first_sale_frame(spark, data_dir), "first_sale_extract")
 
 
+def parcel_master_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcel master as a lazy frame (see :func:`build_parcel_master`)."""
+    current = pick_per_key(read_table(spark, data_dir, "parcels"), "parcelid", ["assessmentyear"], "id")
+    # Sales are de-duplicated on their evenly spread ids and summed up before they meet the parcels.
+    sold = (dated_records(read_table(spark, data_dir, "predictions")).groupBy("parcelid")
+            .agg(F.count(F.lit(1)).alias("num_sales"), F.max(F.struct("sale_date", "id", "logerror")).alias("last")))
+    return current.join(sold, "parcelid", "left").select(
+        *PARCEL_COLUMNS, F.coalesce("num_sales", F.lit(0)).cast("long").alias("num_sales"), F.col("last.id").alias("prediction_id"),
+        F.col("last.logerror").alias("logerror"), F.col("last.sale_date").alias("last_sale_date"))
+
+
+def build_parcel_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per parcel number, sold or not: the latest assessment, the number of sales and the last
+    one. Written as a table and read back.
+
+    Of several records the one with the latest assessment year stands, then the greatest id. The last sale is
+    that of the latest date, then of the greatest id; its error stays missing if it has none.
+    """
+    return materialize(spark, parcel_master_frame(spark, data_dir), "parcel_master")
+
+
 def default_cache_dir(spark: SparkSession, data_dir: str, name: str = "latest_sale") -> str:
     """Cache folder of an extract of one data folder, under the shared work folder."""
     tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:16]
@@ -116,4 +137,13 @@ FROM located p JOIN firsts f ON f.parcelid = p.parcelid
 LEFT JOIN unique_properties u ON u.parcelid = p.parcelid
 {_joins}"""
 
+BUILD_PARCEL_MASTER_SQL = f"""
+WITH {Q.RECS},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY sale_date DESC, id DESC) AS rn,
+                  count(*) OVER (PARTITION BY parcelid) AS num_sales FROM recs),
+current AS (SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY assessmentyear DESC NULLS LAST, id DESC) AS rn FROM parcels)
+SELECT c.* EXCLUDE (rn), coalesce(r.num_sales, 0) AS num_sales, r.id AS prediction_id, r.logerror, r.sale_date AS last_sale_date
+FROM current c LEFT JOIN ranked r ON r.parcelid = c.parcelid AND r.rn = 1
+WHERE c.rn = 1"""
+
 EXTRACT_CACHE_RESTART_SQL = ACQUIRE_LATEST_SALE_SQL

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators import stats
 from lotline.operators.cluster import (cluster_labels, first_rows_as_centres, fixed_point_clusters, lloyd,
                                        nearest, scaled_features)
+from lotline.operators.cross_products import CrossProducts, cross_products
 from lotline.operators.features import fit_min_max
 from lotline.operators.stats import Contrast
 from lotline.plans.explore import grid_bins
-from lotline.plans.modelling import saved_model_splits
+from lotline.plans.modelling import FEATURES, TARGET, saved_model_splits
 from lotline.plans.sales import scored_records
 from lotline.sources.tables import read_table
 
@@ -92,6 +94,33 @@ def cluster_overlay(spark: SparkSession, data_dir: str, cells: int = 50) -> Data
     return cell.unionByName(centre)
 
 
+def cluster_error_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error regressions per cluster of homes, compared on validate with the overall one and the plain mean.
+
+    One row per cluster with validate rows, and one named 'all'. A cluster whose train rows do not determine
+    the coefficients uses the overall regression.
+    """
+    clusters = lloyd_fixed_start_frame(spark, data_dir).select("id", "cluster_index")
+    rows = (saved_model_splits(spark, data_dir).select("id", "split", *FEATURES, TARGET).join(clusters, "id")
+            .withColumn("part", F.concat_ws(" ", "split", "cluster_index")))
+    sums = cross_products(rows, [*FEATURES, TARGET], "part")
+    none = CrossProducts([*FEATURES, TARGET], 0, np.zeros(len(FEATURES) + 1), np.zeros((len(FEATURES) + 1,) * 2))
+    parts = [(f"cluster_{k}", sums.get(f"train {k}", none), sums.get(f"validate {k}", none)) for k in range(K)]
+    train = sum((t for _, t, _ in parts), none)
+    mean, overall = train.fit([], TARGET), train.fit(FEATURES, TARGET)
+    if overall is None:
+        raise ValueError("the train rows do not determine the overall regression")
+    out, errors, seen = [], np.zeros(3), 0
+    for name, own, validate in parts:
+        if validate.n:
+            found = np.array([validate.squared_error(fit, TARGET) for fit in (mean, overall, own.fit(FEATURES, TARGET) or overall)])
+            out.append((name, own.n, validate.n, *np.sqrt(found / validate.n).tolist()))
+            errors, seen = errors + found, seen + validate.n
+    out.append(("all", train.n, seen, *(np.sqrt(errors / seen).tolist() if seen else [None] * 3)))
+    return spark.createDataFrame(out, "cluster string, n_train bigint, n_validate bigint, rmse_baseline double, "
+                                      "rmse_overall double, rmse_cluster double")
+
+
 def _welch_each_vs_rest(df: DataFrame, group: str, labels: list, key_type: str) -> DataFrame:
     g = F.col(group)
     cons = [Contrast((lab,), g == lab, g != lab) for lab in labels]

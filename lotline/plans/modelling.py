@@ -11,7 +11,8 @@ from lotline.functions.codes import county
 from lotline.operators import clean
 from lotline.operators.features import exact_size_split as sized_split
 from lotline.operators.features import fit_min_max, fit_standard, hash_split
-from lotline.operators.models import fit_lasso, fit_ols, fit_polynomial, fit_ridge, metrics
+from lotline.operators.cross_products import add_features, cross_products
+from lotline.operators.models import fit_lasso, fit_ols, fit_polynomial, fit_ridge, load_fit, metrics, save_fit
 from lotline.operators.relational import materialize, rename_columns, require_columns
 from lotline.plans import sql_text as Q
 from lotline.plans.acquire import cached_latest_sale, default_cache_dir
@@ -37,15 +38,22 @@ CLEAN_COLUMNS = ["id", "prediction_id", "bathrooms", "bedrooms", "buildingqualit
 KEYS = ["id", "prediction_id"]
 FEATURES = ["sq_footage", "bedrooms", "bathrooms", "latitude", "longitude"]
 TARGET = "logerror"
+# Numeric features of the cleaned table that may explain the error, apart from codes and region numbers.
+CANDIDATE_FEATURES = [*FEATURES, "lotsizesquarefeet", "buildingqualitytypeid", "roomcnt", "yr_built", "tax_value", "taxamount"]
+
+
+def single_unit_homes(records: DataFrame) -> DataFrame:
+    """Records of homes for one household, with rooms and a plausible area."""
+    return records.where(F.col("propertylandusetypeid").isin(SINGLE_UNIT_LAND_USE)
+                         & (F.col("bedroomcnt") > 0) & (F.col("bathroomcnt") > 0)
+                         & (F.col("calculatedfinishedsquarefeet") > 350)
+                         & ((F.col("unitcnt") <= 1) | F.col("unitcnt").isNull()))
 
 
 def clean_extract(extract: DataFrame, col_prop: float = 0.5, row_prop: float = 0.7, k: float = 2.99) -> DataFrame:
     """The analysed table of single-unit homes from the latest-sale extract, in the fixed order:
     filters, sparsity drops, county, column drops, fills, IQR outliers, complete rows, renames."""
-    x = extract.where(F.col("propertylandusetypeid").isin(SINGLE_UNIT_LAND_USE)
-                      & (F.col("bedroomcnt") > 0) & (F.col("bathroomcnt") > 0)
-                      & (F.col("calculatedfinishedsquarefeet") > 350)
-                      & ((F.col("unitcnt") <= 1) | F.col("unitcnt").isNull())).persist()
+    x = single_unit_homes(extract).persist()
     x = clean.handle_missing_values(x, col_prop, row_prop, keys=KEYS)
     source_names = {v: k_ for k_, v in CLEAN_RENAME.items()}
     needed = [source_names.get(c, c) for c in CLEAN_COLUMNS if c != "county"]
@@ -212,6 +220,35 @@ def model_error_selection(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "r2_validate double, selected boolean, rmse_test double, r2_test double, gain double")
 
 
+def select_error_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add home features to the error regression one at a time, the most helpful on validate first.
+
+    One row per step, from the plain mean at step 0; the last one has the error on test as well.
+    """
+    sums = cross_products(saved_model_splits(spark, data_dir), [*CANDIDATE_FEATURES, TARGET], "split")
+    if not {"train", "validate"} <= set(sums):
+        raise ValueError("choosing features needs train and validate rows")
+    steps = add_features(sums["train"], sums["validate"], CANDIDATE_FEATURES, TARGET)
+    rmse_test = sums["test"].rmse(steps[-1][0], TARGET) if "test" in sums else None
+    return spark.createDataFrame(
+        [(k, fit.features[-1] if k else None, error, rmse_test if k == len(steps) - 1 else None) for k, (fit, error) in enumerate(steps)],
+        "step int, feature string, rmse_validate double, rmse_test double")
+
+
+def score_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted error of every single-unit home, sold or not, written as a table.
+
+    The regression is fitted on the train rows and saved; the saved one is then applied to the parcel
+    records. A home without both coordinates has no prediction.
+    """
+    model = new_folder(spark, "error_model")
+    _, train = _train_validate_test(spark, data_dir)
+    save_fit(spark, fit_ols(train, FEATURES, TARGET), model)
+    homes = rename_columns(single_unit_homes(read_table(spark, data_dir, "parcels")), CLEAN_RENAME)
+    scores = homes.select("id", "parcelid", load_fit(spark, model).predict().alias("predicted_logerror"))
+    return materialize(spark, scores, "parcel_scores")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 _U = "(('0x' || substr(md5('123|' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0)"
 _SPLIT = f"CASE WHEN {_U} < 0.6 THEN 'train' WHEN {_U} < 0.8 THEN 'validate' ELSE 'test' END"

@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, tiny, name):
 
 
 @pytest.mark.parametrize("name", ["acquire_latest_sale", "acquire_first_sale_in_range", "value_counts_text",
-                                  "remove_outliers_iqr", "county_error_boxplot", "sort_by_error",
+                                  "remove_outliers_iqr", "county_error_boxplot", "sort_by_error", "build_parcel_master",
                                   "stream_parcel_last_sale", "upsert_latest_sale", "drop_sparse_rows"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     problems = compare(query(name)(spark, odd), ORACLE_SQL[name], odd)
