@@ -46,42 +46,35 @@ class LloydRun:
     converged: bool = False
     sizes: list[int] = field(default_factory=list)
     inertia: float | None = None
+    members: dict[int, tuple[int, int, int]] | None = None
 
 
 def _array_sql(centres: list[list[float]]) -> str:
     return "array(" + ", ".join("array(" + ", ".join(f"{float(x)!r}D" for x in c) + ")" for c in centres) + ")"
 
 
-def _runs_table(runs: dict, active: list) -> Column:
-    """The current and previous centres of the active runs as one literal table (run, c, p)."""
-    items = []
-    for rid, key in enumerate(active):
-        run = runs[key]
-        items.append(f"named_struct('run', {rid}, 'c', {_array_sql(run.centres)}, "
-                     f"'p', {_array_sql(run.previous or run.centres)})")
+def _runs_table(runs: list[LloydRun]) -> Column:
+    """The centres of the runs as one literal table (__run, __centres)."""
+    items = [f"named_struct('__run', {k}, '__centres', {_array_sql(run.centres)})" for k, run in enumerate(runs)]
     return F.expr("inline(array(" + ", ".join(items) + "))")
 
 
-def _nearest_in(features: list[str], arr: str, k_max: int) -> tuple[Column, Column]:
-    """Index of and squared distance to the nearest of the centres in array column ``arr``; slots
-    past the run's own k are NULL and never win."""
-    d = []
-    for j in range(k_max):
-        centre = F.get(F.col(arr), j)
-        terms = [F.pow(F.col(f) - F.get(centre, fi), 2) for fi, f in enumerate(features)]
-        d.append(sum(terms[1:], terms[0]))
-    arr_d = F.array(*d)
-    return (F.array_position(arr_d, F.array_min(arr_d)) - 1).cast("int"), F.array_min(arr_d)
-
+def _round_expressions(size: int, k_max: int) -> tuple[list[Column], list[Column]]:
+    """The assignment of a point to one run's nearest centre, and what a round needs of each cluster.
 
-def _round_expressions(features: list[str], k_max: int) -> tuple[list[Column], list[Column]]:
-    a, d = _nearest_in(features, "c", k_max)
-    pa, _ = _nearest_in(features, "p", k_max)
-    proj = [F.col("run"), a.alias("a"), d.alias("d"), pa.alias("pa"), *[F.col(f) for f in features]]
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("d").alias("dist"),
-            F.count_if(F.col("a") != F.col("pa")).alias("changed"),
-            *[F.avg(f).alias(f"m{fi}") for fi, f in enumerate(features)]]
-    return proj, aggs
+    Slots past a run's own number of centres are NULL and never win. ``__high`` and ``__low`` add up hashes of
+    the members, 24 bits each, so that 2**39 members fit; with the count they tell whether the members changed.
+    """
+    distances = []
+    for j in range(k_max):
+        centre = F.get(F.col("__centres"), j)
+        terms = [F.pow(F.col(f"__x{i}") - F.get(centre, i), 2) for i in range(size)]
+        distances.append(sum(terms[1:], terms[0]))
+    project = [F.col("__run"), F.array(*distances).alias("__distances"), "__tag", *[f"__x{i}" for i in range(size)]]
+    sums = [F.count(F.lit(1)).alias("__n"), F.sum("__distance").alias("__inertia"),
+            F.sum(F.shiftrightunsigned("__tag", 40)).alias("__high"), F.sum(F.col("__tag").bitwiseAND(F.lit(0xFFFFFF))).alias("__low"),
+            *[F.avg(f"__x{i}").alias(f"__m{i}") for i in range(size)]]
+    return project, sums
 
 
 def lloyd(df: DataFrame, features: list[str], starts: dict, max_rounds: int = 300) -> dict:
@@ -92,38 +85,34 @@ def lloyd(df: DataFrame, features: list[str], starts: dict, max_rounds: int = 30
     with the sizes of the final assignment and its inertia (sum of squared distances of rows to
     the centres of their clusters). Each round is one pass: every row meets the centres of each
     active run (a literal table of a few numbers per run), is assigned per run, and a grouped
-    aggregate on (run, cluster) combines map-side into at most runs x k rows.
+    aggregate on (run, cluster) combines map-side into at most runs x k rows. A round whose clusters
+    have the same members as before, by their number and summed hashes, is the last.
     """
     runs = {key: LloydRun([list(map(float, c)) for c in cs]) for key, cs in starts.items()}
-    keys = list(runs)
     k_max = max(len(r.centres) for r in runs.values())
-    proj, aggs = _round_expressions(features, k_max)
-    points = df.select(*features)
+    project, sums = _round_expressions(len(features), k_max)
+    points = df.select(*[F.col(f).alias(f"__x{i}") for i, f in enumerate(features)], F.xxhash64(*features).alias("__tag"))
+    nearest_ = F.array_min("__distances")
     while True:
-        active = [k for k in keys if not runs[k].converged and runs[k].rounds < max_rounds]
+        active = [r for r in runs.values() if not r.converged and r.rounds < max_rounds]
         if not active:
             break
-        stats = (points.select(*features, _runs_table(runs, active)).select(*proj)
-                 .groupBy("run", "a").agg(*aggs).collect())
-        per_run: dict[int, list] = {}
-        for r in stats:
-            per_run.setdefault(r["run"], []).append(r)
-        for rid, key in enumerate(active):
-            run = runs[key]
-            first_round = run.previous is None
+        stats = (points.select("*", _runs_table(active)).select(*project)
+                 .withColumns({"__distance": nearest_, "__cluster": F.array_position("__distances", nearest_) - 1})
+                 .groupBy("__run", "__cluster").agg(*sums).collect())
+        for k, run in enumerate(active):
+            got = {r["__cluster"]: r for r in stats if r["__run"] == k}
+            members = {j: (r["__n"], r["__high"], r["__low"]) for j, r in got.items()}
             run.rounds += 1
-            got = {r["a"]: r for r in per_run.get(rid, [])}
-            k = len(run.centres)
-            run.sizes = [int(got[j]["n"]) if j in got else 0 for j in range(k)]
-            moved = [[got[j][f"m{fi}"] for fi in range(len(features))] if j in got else list(run.centres[j])
-                     for j in range(k)]
-            run.inertia = sum(r["dist"] for r in got.values())
-            changed = sum(r["changed"] for r in got.values())
-            if not first_round and changed == 0:
+            run.sizes = [int(got[j]["__n"]) if j in got else 0 for j in range(len(run.centres))]
+            run.inertia = sum(r["__inertia"] for r in got.values())
+            if members == run.members:
                 run.converged = True
                 continue
-            run.previous, run.centres = run.centres, moved
-    _final_inertia(df, features, [runs[k] for k in keys if not runs[k].converged])
+            run.members, run.previous = members, run.centres
+            run.centres = [[got[j][f"__m{i}"] for i in range(len(features))] if j in got else list(run.centres[j])
+                           for j in range(len(run.centres))]
+    _final_inertia(df, features, [r for r in runs.values() if not r.converged])
     return runs
 
 

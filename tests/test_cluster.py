@@ -40,3 +40,9 @@ def test_fixed_point_each_row_nearest_own_mean(spark):
     means = {r["c"]: [r["mx"], r["my"]] for r in labelled.groupBy("c").agg(F.avg("x").alias("mx"), F.avg("y").alias("my")).collect()}
     assert np.allclose(np.array([means[j] for j in range(3)]), np.array(centres))
     assert len(means) == 3
+
+
+def test_features_may_have_any_name(spark):
+    df = spark.createDataFrame([(float(k), float(k % 2 * 9), 1.0) for k in range(20)], "a double, run double, c double")
+    run = lloyd(df, ["a", "run", "c"], {"x": [[0.0, 0.0, 1.0], [1.0, 9.0, 1.0], [99.0, 99.0, 1.0]]})["x"]
+    assert run.converged and run.sizes == [10, 10, 0] and run.centres[2] == [99.0, 99.0, 1.0]
