@@ -1,23 +1,24 @@
 """Exact Jaccard join of documents as word-shingle sets, by pivots, regions and windows.
 
-Jaccard distance is a metric, and the sets with one shingle are its pivots: a document lies nearest to
-the pivots that it holds, all at the same distance. Order all pivots, rare ones first. A document within
-the threshold of another misses at most a known share of its shingles, so copying a document into the
-regions of its first pivots, one more than it may miss, puts every linked pair into a common region.
-
-Inside a region the triangle inequality sorts out most pairs. All shingles are dealt into 64 parts by
-their hash. In each part, two sets differ by at least the difference of their sizes, which are their
-distances to the empty set; if these sum to more than linked sets may differ by, the pair is no link.
-
-Regions are joined recursively. One member of each region is compared with all others; links unite
-documents into components, and regions whose members all lie in one component are done. The others go
-on with another member until that unites little more; then their remaining pairs are compared. So a group
-of n near copies costs about n comparisons, not n squared. Every comparison is exact, on whole texts.
+Jaccard distance is a metric. The join narrows it down in three steps, each of which keeps every linked pair.
+
+1. The sets with one shingle are the first pivots: a document lies nearest to the pivots that it holds, all at
+   the same distance. Order all pivots, rare ones first. A document within the threshold of another misses at
+   most a known share of its shingles, so copying a document into the regions of its first pivots, one more
+   than it may miss, puts every linked pair into a common region.
+2. Inside a region all shingles are dealt into 64 parts by their hash. In each part, two sets differ by at
+   least the difference of their sizes, which are their distances to the empty set; if these sum to more than
+   linked sets may differ by, the pair is no link. The other pairs unite the sets into groups of close ones.
+3. Each document's text goes to its group once. There documents serve as pivots of Voronoi regions, windows by
+   the triangle inequality copy those near a border, and regions are joined recursively, on whole texts.
+
+No pair is ever a row: blocks return only edges that unite what belongs together. Groups beyond a task's
+memory are cut into parts that meet two at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -25,13 +26,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import components, mark_known, settle, store, table
+from lotline.llm.tables import components, join_facts, mark_known, settle, store, table
 from lotline.llm.text import shingle_sets, slices
 
 # The shingles held by most documents, at most this many, are ordered last.
 COMMON = 1_000_000
-# Regions go on with single members while a round settles at least this share of their entries.
-PROGRESS = 0.05
+# Sets in a block of close ones, and shingles in a block of texts, half of the most.
+BLOCK_SETS = 1_000
+BLOCK_SHINGLES = 500_000
+# Sets that are compared without further regions, and pivots of a larger region.
+WHOLE_REGION = 100
+PIVOTS = 12
 PARTS_BITS = 6
 PROFILE = "doc_id long, n_shingles long, set_id long, parts binary, pivots array<long>"
 
@@ -99,60 +104,121 @@ def profile_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PROFILE)
 
 
-def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop the pairs (a, b) whose parts differ in size by more than linked sets may differ by."""
+def spanning_edges(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Edges that unite what is connected among ``count`` members; ``near(one, others)`` tells whom one reaches."""
+    left, edges = np.arange(count), []
+    while len(left) > 1:
+        root, left, todo = int(left[0]), left[1:], [int(left[0])]
+        while todo and len(left):
+            met = near(todo.pop(), left)
+            found, left = left[met].tolist(), left[~met]
+            edges += [(root, other) for other in found]
+            todo += found
+    return edges
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, 1 << PARTS_BITS).astype(np.int16)
-                          for k in (2, 4))
-            apart = np.abs(one - other).sum(axis=1)
-            both = batch.column(3).to_numpy() + batch.column(5).to_numpy()
-            # With union u and intersection i: apart <= u - i, u + i = both and 100 i >= percent u.
-            keep = (100 + percent) * apart <= (100 - percent) * both
-            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(keep)) for k in (0, 1)], names=["a", "b"])
 
-    ours = sets.select(F.col("set_id").alias("a"), F.col("parts").alias("parts_a"), F.col("n").alias("n_a"))
-    theirs = sets.select(F.col("set_id").alias("b"), F.col("parts").alias("parts_b"), F.col("n").alias("n_b"))
-    return (pairs.join(ours, "a").join(theirs, "b").select("a", "b", "parts_a", "n_a", "parts_b", "n_b")
-            .mapInArrow(run, "a long, b long"))
+def _deal(members: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """Add ``one`` and ``other``, so that any two members of a group meet in a block of at most about twice ``most``.
 
+    A group within that size is one block; a larger one is cut into parts, of which each two form a block.
+    """
+    sizes = members.groupBy(group).agg(F.count("*").alias("rows"), F.ceil(F.sum(weight) / most).cast("int").alias("cuts"))
+    dealt = (join_facts(members, sizes, group, "rows").withColumn("own", F.pmod(F.xxhash64("set_id"), "cuts").cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))))
+    return dealt.select(*members.columns, F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"))
 
-def _compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose texts are linked. Only the texts of these pairs are moved."""
+
+def _join_blocks(dealt: DataFrame, group: str, columns: list[str], join: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """(a, b) set ids for the edges that ``join`` finds among the rows of each block; the first column is set_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, np.zeros(0, np.uint64)
+        def edges() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(held)
+            ids = rows.column("set_id").to_numpy()
+            found = np.array(join(rows), dtype=np.int64).reshape(-1, 2)
+            return pa.record_batch([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+
+        held, last = [], None
         for batch in batches:
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            linked = []
-            for at, ours in slices(batch.column(2)):
-                theirs = batch.column(3)
-                for k, one in enumerate(shingle_sets(ours, words), at):
-                    if b[k] != last:
-                        last, known = b[k], shingle_sets(theirs.slice(k, 1).cast(pa.large_string()), words)[0]
-                    both = len(np.intersect1d(one, known, assume_unique=True))
-                    if 100 * both >= percent * (len(one) + len(known) - both):
-                        linked.append(k)
-            yield pa.record_batch([pa.array([a[k] for k in linked], pa.int64()), pa.array([b[k] for k in linked], pa.int64())],
-                                  names=["a", "b"])
-
-    pairs = settle(pairs)
-    needed = settle(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("doc_id", "set_id"))
-    texts = store(mark_known(docs.select("doc_id", "text"), "doc_id", needed.select("doc_id")).filter("maybe")
-                  .join(needed, "doc_id").select("set_id", "text"), "similarity_texts")
-    ours = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
-    theirs = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(ours, "a").join(theirs, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
-
-
-def _sizes_fit(one: str, other: str, percent: int) -> Column:
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+            keys = np.stack([c.to_numpy() for c in batch.columns[-3:]])
+            cuts = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if a < b and tuple(keys[:, a].tolist()) != last:
+                    if held:
+                        yield edges()
+                    held, last = [], tuple(keys[:, a].tolist())
+                held.append(batch.slice(a, b - a))
+        if held:
+            yield edges()
+
+    keys = [group, "one", "other"]
+    return dealt.select(*columns, *keys).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
+
+
+def close_sets(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b) edges between sets of (pivot, set_id, n, parts) that their sizes in each part do not rule out."""
+
+    def join(rows: pa.Table) -> list[tuple[int, int]]:
+        parts = np.frombuffer(b"".join(rows.column("parts").to_pylist()), np.uint8).reshape(-1, 1 << PARTS_BITS).astype(np.int16)
+        n = rows.column("n").to_numpy()
+
+        def near(one: int, others: np.ndarray) -> np.ndarray:
+            others_n = n[others]
+            fits = 100 * np.minimum(n[one], others_n) >= percent * np.maximum(n[one], others_n)
+            # With union u and intersection i: apart <= u - i, u + i = both sizes and 100 i >= percent u.
+            apart = np.abs(parts[one] - parts[others]).sum(axis=1)
+            return fits & ((100 + percent) * apart <= (100 - percent) * (n[one] + others_n))
+
+        return spanning_edges(len(n), near)
+
+    return _join_blocks(_deal(members, "pivot", F.lit(1), BLOCK_SETS), "pivot", ["set_id", "n", "parts"], join)
+
+
+def linked_members(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Edges that unite the linked sets, found by Voronoi regions that are joined recursively.
+
+    Some members serve as pivots, and each set goes to the region of its nearest pivot. If two sets are within
+    the linking distance, one's distance to the other's pivot exceeds that to its own by twice as much at most;
+    every set within that window is copied into the region. Regions that no longer shrink are compared whole.
+    """
+    size = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, ids, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    cuts, reach = np.concatenate([[0], np.cumsum(size)]), 2 * (1 - percent / 100) + 1e-9
+    held = np.zeros(len(count), dtype=bool)
+
+    def shared(one: int, flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        own = ids[cuts[one]:cuts[one + 1]]
+        held[own] = True
+        both = np.add.reduceat(held[flat], starts, dtype=np.int64)
+        held[own] = False
+        return both
+
+    def region(members: np.ndarray) -> list[tuple[int, int]]:
+        flat = np.concatenate([ids[cuts[k]:cuts[k + 1]] for k in members])
+        starts = np.cumsum(size[members]) - size[members]
+        if len(members) > WHOLE_REGION:
+            pivots = members[::-(-len(members) // PIVOTS)]
+            both = np.stack([shared(p, flat, starts) for p in pivots])
+            apart = 1 - both / (size[pivots][:, None] + size[members] - both)
+            inside = apart <= apart.min(axis=0) + reach
+            if inside.sum() < 2 * len(members) and inside.sum(axis=1).max() < 0.8 * len(members):
+                return [edge for chosen in inside if chosen.sum() > 1 for edge in region(members[chosen])]
+
+        def near(one: int, others: np.ndarray) -> np.ndarray:
+            if len(others) < 0.7 * len(state["left"]):
+                state.update(left=others, flat=np.concatenate([ids[cuts[k]:cuts[k + 1]] for k in members[others]]),
+                             starts=np.cumsum(size[members[others]]) - size[members[others]])
+            both = shared(int(members[one]), state["flat"], state["starts"])[np.searchsorted(state["left"], others)]
+            return 100 * both >= percent * (size[members[one]] + size[members[others]] - both)
+
+        state = {"left": np.arange(len(members)), "flat": flat, "starts": starts}
+        return [(int(members[a]), int(members[b])) for a, b in spanning_edges(len(members), near)]
+
+    return region(np.arange(len(sets)))
 
 
 def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all set ids that have a link to another set."""
-    spark = docs.sparkSession
     # Dealt by pivot once; the regions' marks and the choice of their members both use that.
     # The filter, which the join implies, keeps both uses alike, so that Spark shuffles once for both.
     entries = profile.select("set_id", F.explode("pivots").alias("pivot")).filter("pivot is not null").repartition("pivot")
@@ -163,38 +229,20 @@ def link_sets(docs: DataFrame, profile: DataFrame, words: int, percent: int) ->
             F.sum(F.shiftrightunsigned(code, 32)).alias("high"), F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
     shared = (entries.groupBy("pivot").agg(*mark).filter("least < most")
               .groupBy("least", "most", "rows", "high", "low").agg(F.min("pivot").alias("pivot")).select("pivot"))
-    members = settle(entries.join(shared, "pivot").distinct())
-    sets = settle(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                                                F.first("parts").alias("parts"))
-                  .join(members.select("set_id").distinct(), "set_id"))
-    members = settle(members.join(sets.select("set_id", "n"), "set_id").select("pivot", "set_id", "n"))
-    edges = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    turn, before, final = 0, float("inf"), False
-    while not final:
-        placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-            "pivot", "set_id", "n", F.coalesce("component", "set_id").alias("part"))
-        open_ = (placed.groupBy("pivot").agg(F.min("part").alias("least"), F.max("part").alias("most"))
-                 .filter("least < most").select("pivot"))
-        members = settle(placed.join(open_, "pivot"))
-        rows = members.count()
-        if not rows:
-            break
-        final = rows > (1 - PROGRESS) * before
-        if final:
-            other = members.select("pivot", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("part").alias("part_b"))
-            met = F.col("set_id") < F.col("b")
-        else:
-            chosen = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "n", "part"))
-            other = members.groupBy("pivot").agg(chosen.alias("one")).select(
-                "pivot", F.col("one.set_id").alias("b"), F.col("one.n").alias("m"), F.col("one.part").alias("part_b"))
-            met = F.lit(True)
-        pairs = (members.join(other, "pivot").filter(met & (F.col("part") != F.col("part_b")) & _sizes_fit("n", "m", percent))
-                 .select(F.col("set_id").alias("a"), "b").distinct())
-        edges = settle(edges.union(_compare(_near(pairs, sets, percent), docs, sets, words, percent)))
-        groups = components(edges)
-        members, before, turn = members.select("pivot", "set_id", "n"), rows, turn + 1
-    return groups
+    members = store(entries.join(shared, "pivot").distinct(), "similarity_regions")
+    sets = store(profile.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parts").alias("parts"))
+                 .join(members.select("set_id").distinct(), "set_id"), "similarity_sets")
+    close = components(close_sets(members.join(sets.drop("doc_id"), "set_id"), percent))
+
+    def join(rows: pa.Table) -> list[tuple[int, int]]:
+        found = [s for _, texts in slices(rows.column("text")) for s in shingle_sets(texts, words)]
+        return linked_members(found, percent)
+
+    # Every link lies within a group of close sets, so each text goes to one group.
+    dealt = settle(_deal(close.withColumnsRenamed({"node": "set_id", "component": "near"}).join(sets.drop("parts"), "set_id"),
+                         "near", F.col("n"), BLOCK_SHINGLES).select("doc_id", "set_id", "near", "one", "other"))
+    texts = mark_known(docs.select("doc_id", "text"), "doc_id", dealt.select("doc_id")).filter("maybe").join(dealt, "doc_id")
+    return components(_join_blocks(texts, "near", ["set_id", "text"], join))
 
 
 def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
