@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.suffix_array import suffix_array
 from lotline.llm.tables import mark_known, settle, store, table
-from lotline.llm.text import prefix_hashes, slices, span_hashes, text_bytes
+from lotline.llm.text import fast_span_hashes, prefix_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 50
 PIECE = 24
@@ -38,6 +38,8 @@ ARRAY_BYTES = 1 << 16
 ARRAY_UNITS = 1_000
 # Anchors are looked up by this many hashed places, which bounds the table that is broadcast.
 ANCHOR_PLACES = 1 << 18
+# Texts that are cut into units at a time, which takes a hundred times as much memory.
+UNIT_SLICE = 512 << 10
 # A task recalls about this many texts, whose copies it then skips.
 RECALLED_TEXTS = 500_000
 
@@ -48,24 +50,22 @@ def find_units(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np
     The last array holds the texts' offsets. Anchors have 40 bits; a chance match costs only time.
     """
     raw, offsets = text_bytes(texts)
-    starts = np.arange(max(0, len(raw) - length + 1))
-    if not len(starts):
+    sizes = np.diff(offsets)
+    strings = np.maximum(sizes - length + 1, 0)
+    if not strings.any():
         none = np.zeros(0, np.int64)
         return none, none, none, none, none, offsets
     sums = prefix_hashes(raw)
-    at = np.arange(len(raw) - PIECE + 1)
-    least = span_hashes(sums, at, at + PIECE)
+    least = fast_span_hashes(sums, PIECE)
     width, have = length - PIECE + 1, 1
     while have < width:
         step = min(have, width - have)
         least = np.minimum(least[:-step], least[step:])
         have += step
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    whole = starts + length <= offsets[text + 1]
-    starts, text, least = starts[whole], text[whole], least[whole]
-    if not len(starts):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none, offsets
+    # Strings that would cross into the next text are left out.
+    text = np.repeat(np.arange(len(texts)), strings)
+    starts = np.arange(len(text)) + np.repeat(offsets[:-1] - np.cumsum(strings) + strings, strings)
+    least = least[starts]
     new = np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
     run = np.flatnonzero(new)
     place = np.arange(len(starts)) - np.repeat(run, np.diff(np.append(run, len(starts))))
@@ -94,14 +94,16 @@ def shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
                 seen.add(key)
             batch = batch.filter(pa.array(new, pa.bool_()))
             keys = batch.column(0).to_numpy()
-            for at, texts in slices(batch.column(1)):
-                anchors, _, text, *_ = find_units(texts, length)
+            for start, large in slices(batch.column(1)):
+                found = [(at, *find_units(texts, length)) for at, texts in slices(large, UNIT_SLICE)]
+                anchors = np.concatenate([f[1] for f in found])
+                text = np.concatenate([start + f[0] + f[3] for f in found])
                 order = np.lexsort((anchors, text, anchors % buckets))
                 anchors, text = anchors[order], text[order]
                 fresh = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])[:len(anchors)]
                 anchors, text = anchors[fresh], text[fresh]
                 cuts = np.searchsorted(anchors % buckets, np.arange(buckets + 1)).tolist()
-                rows = [(b, anchors[i:j], keys[at + text[i:j]]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+                rows = [(b, anchors[i:j], keys[text[i:j]]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
                 yield pa.record_batch([
                     pa.array([r[0] for r in rows], pa.int32()),
                     pa.array([r[1].view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for r in rows], pa.binary()),
@@ -290,7 +292,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, array_units: int = ARR
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for at, texts in slices(batch.column(1)):
+            for at, texts in slices(batch.column(1), UNIT_SLICE):
                 anchors, units, text, begin, count, offsets = find_units(texts, length)
                 wanted = np.zeros(len(anchors), dtype=bool)
                 cuts = np.searchsorted(text, np.arange(len(texts) + 1))

@@ -103,6 +103,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def fast_span_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """A weaker 64-bit hash of the span of ``length`` values at every place, good for comparing sizes."""
+    out = sums[length:] - sums[:-length]
+    out *= _power_table(_BASE_INVERSE, len(out))
+    out ^= out >> np.uint64(29)
+    out *= np.uint64(0x94D049BB133111EB)
+    return out
+
+
 def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
     """64-bit hash of every word; ``fold`` makes A-Z equal to a-z."""
     return span_hashes(prefix_hashes(raw, fold), starts, ends)
