@@ -7,21 +7,24 @@ probability of reaching each grade, by which a corpus is selected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import table
+from lotline.llm.tables import settle, table
 from lotline.llm.text import prefix_hashes, slices, span_hashes, text_bytes, word_spans
 
 BINS = 1 << 17
 # Rated documents that the model is fitted on, at most.
 FIT_ROWS = 8_000
 PASSES = 60
+# Tasks that the rated documents are dealt over.
+FIT_TASKS = 8
 GRADES = 3
 KEEP_FROM = 0.5
 
@@ -59,62 +62,83 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_ordinal(bins: np.ndarray, offsets: np.ndarray, grades: np.ndarray, n_grades: int = GRADES,
-                passes: int = PASSES, penalty: float = 2e-5) -> OrdinalModel:
-    """Maximise the likelihood of ``grades`` (0 to n_grades - 1) by Adam over all rows in each pass."""
-    share = (np.cumsum(np.bincount(grades, minlength=n_grades) + 1.0) / (len(grades) + n_grades))[:-1]
+def _cuts(values: np.ndarray) -> np.ndarray:
+    """The thresholds: the first one, then sums with the exponentials of the other values, so that order always holds."""
+    return np.cumsum(np.concatenate([values[BINS:BINS + 1], np.exp(values[BINS + 1:])]))
+
+
+def likelihood_gradient(bins: np.ndarray, offsets: np.ndarray, grades: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Gradient of the texts' negative log likelihood by ``values``: feature weights, then threshold values."""
+    cuts, rows = _cuts(values), np.arange(len(grades))
+    count = np.diff(offsets)
+    score = text_scores(bins, offsets, values[:BINS])
+    below = np.column_stack([np.zeros(len(score)), _sigmoid(cuts[None, :] - score[:, None]), np.ones(len(score))])
+    at, low = below[rows, grades + 1], below[rows, grades]
+    chance = np.maximum(at - low, 1e-9)
+    gradient = np.zeros_like(values)
+    gradient[:BINS] = np.bincount(bins, weights=np.repeat((1 - at - low) / np.sqrt(np.maximum(count, 1)), count), minlength=BINS)
+    by_cut = np.array([(low * (1 - low) / chance)[grades == k + 1].sum() - (at * (1 - at) / chance)[grades == k].sum() for k in range(len(cuts))])
+    gradient[BINS:] = np.cumsum(by_cut[::-1])[::-1]
+    gradient[BINS + 1:] *= np.exp(values[BINS + 1:])
+    return gradient
+
+
+def fit_ordinal(gradient: Callable[[np.ndarray], np.ndarray], counts: np.ndarray, passes: int = PASSES, penalty: float = 2e-5) -> OrdinalModel:
+    """Maximise the likelihood by Adam; ``gradient`` sums ``likelihood_gradient`` over all rated texts.
+
+    ``counts`` has the number of texts of each grade, from which the thresholds start.
+    """
+    total = counts.sum()
+    share = (np.cumsum(counts + 1.0) / (total + len(counts)))[:-1]
     first = np.log(share / (1 - share))
-    # The first threshold and the logs of the gaps to the next ones, so that order always holds.
-    free = np.concatenate([first[:1], np.log(np.maximum(np.diff(first), 1e-3))])
-    values = np.concatenate([np.zeros(BINS), free])
+    values = np.concatenate([np.zeros(BINS), first[:1], np.log(np.maximum(np.diff(first), 1e-3))])
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    row = np.repeat(np.arange(len(grades)), np.diff(offsets))
-    scale = np.sqrt(np.maximum(np.diff(offsets), 1))
-    for step in range(1, passes + 1 if len(grades) else 1):
-        cuts = np.cumsum(np.concatenate([values[BINS:BINS + 1], np.exp(values[BINS + 1:])]))
-        score = text_scores(bins, offsets, values[:BINS])
-        below = np.column_stack([np.zeros(len(score)), _sigmoid(cuts[None, :] - score[:, None]), np.ones(len(score))])
-        at, low = below[np.arange(len(score)), grades + 1], below[np.arange(len(score)), grades]
-        chance = np.maximum(at - low, 1e-9)
-        d_score = 1 - at - low  # of the negative log likelihood
-        gradient = np.zeros_like(values)
-        gradient[:BINS] = np.bincount(bins, weights=(d_score / scale)[row], minlength=BINS) / len(grades)
-        gradient[:BINS] += penalty * values[:BINS]
-        d_cuts = np.array([(-(at * (1 - at) / chance)[grades == k].sum() + (low * (1 - low) / chance)[grades == k + 1].sum())
-                           for k in range(n_grades - 1)]) / len(grades)
-        later = np.cumsum(d_cuts[::-1])[::-1]
-        gradient[BINS] = later[0]
-        gradient[BINS + 1:] = later[1:] * np.exp(values[BINS + 1:])
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient ** 2
+    for step in range(1, passes + 1 if total else 1):
+        now = gradient(values) / total
+        now[:BINS] += penalty * values[:BINS]
+        mean = 0.9 * mean + 0.1 * now
+        square = 0.99 * square + 0.01 * now ** 2
         values -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    cuts = np.cumsum(np.concatenate([values[BINS:BINS + 1], np.exp(values[BINS + 1:])]))
-    return OrdinalModel(values[:BINS].astype(np.float32).tobytes(), tuple(cuts.tolist()))
+    return OrdinalModel(values[:BINS].astype(np.float32).tobytes(), tuple(_cuts(values).tolist()))
 
 
 def fit_quality(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> OrdinalModel:
     """Fit on at most ``rows`` rated documents, the first in a hashed order.
 
     ``ratings`` has doc_id and grade (0 to 2); rows with a null are left out. Without ratings all grades
-    are equally likely, so nothing is rejected.
+    are equally likely, so nothing is rejected. Texts become features once, which stay with the tasks; in
+    each pass every task returns one gradient, so the driver never holds a text's features.
     """
     chosen = (ratings.select("doc_id", F.col("grade").cast("int")).dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in slices(batch.column(2)):
+            for at, texts in slices(batch.column(1)):
                 bins, offsets = hashed_features(texts)
-                yield pa.record_batch([batch.column(0).slice(at, len(texts)), batch.column(1).slice(at, len(texts)),
-                                       pa.array([bins[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])])],
-                                      names=["doc_id", "grade", "bins"])
-
-    rows_ = (rated.select(F.col("doc_id").cast("long"), "grade", "text")
-             .mapInArrow(run, "doc_id long, grade int, bins binary").toPandas().sort_values("doc_id"))
-    lists = [np.frombuffer(b, dtype=np.int32) for b in rows_["bins"]]
-    offsets = np.concatenate([[0], np.cumsum([len(b) for b in lists])]).astype(np.int64)
-    return fit_ordinal(np.concatenate([np.zeros(0, np.int32), *lists]), offsets, rows_["grade"].to_numpy(dtype=np.int64))
+                yield pa.record_batch([batch.column(0).slice(at, len(texts)), pa.array([bins[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
+                                      names=["grade", "bins"])
+
+    prepared = settle(rated.repartition(FIT_TASKS, "doc_id").select("grade", "text").mapInArrow(features, "grade int, bins binary"))
+    counts = np.zeros(GRADES)
+    for grade, count in prepared.groupBy("grade").count().collect():
+        counts[grade] = count
+
+    def gradient(values: np.ndarray) -> np.ndarray:
+        sent = values.tobytes()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, now = np.zeros(len(values)), np.frombuffer(sent)
+            for batch in batches:
+                grades = batch.column(0).to_numpy()
+                ends = np.cumsum([0, *pc.divide(pc.binary_length(batch.column(1)), 4).to_pylist()])
+                total += likelihood_gradient(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int32), ends, grades, now)
+            yield pa.record_batch([pa.array([total.tobytes()])], names=["gradient"])
+
+        return np.sum([np.frombuffer(r.gradient) for r in prepared.mapInArrow(run, "gradient binary").collect()], axis=0)
+
+    return fit_ordinal(gradient, counts)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
