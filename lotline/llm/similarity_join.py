@@ -6,7 +6,7 @@ Jaccard distance is a metric. The join narrows it down in three steps, each of w
    the same distance. Order all pivots, rare ones first. A document within the threshold of another misses at
    most a known share of its shingles, so copying a document into the regions of its first pivots, one more
    than it may miss, puts every linked pair into a common region.
-2. Inside a region all shingles are dealt into 64 parts by their hash. In each part, two sets differ by at
+2. Inside a region all shingles are dealt into 64 parts or more by their hash. In each part, two sets differ by at
    least the difference of their sizes, which are their distances to the empty set; if these sum to more than
    linked sets may differ by, the pair is no link. The other pairs unite the sets into groups of close ones.
 3. Each document's text goes to its group once. There documents serve as pivots of Voronoi regions, windows by
@@ -37,7 +37,9 @@ BLOCK_SHINGLES = 500_000
 # Sets that are compared without further regions, and pivots of a larger region.
 WHOLE_REGION = 100
 PIVOTS = 12
+# A set's shingles are dealt into 2 ** PARTS_BITS parts, or more for long texts, which then have about this many each.
 PARTS_BITS = 6
+PART_SHINGLES = 16
 PROFILE = "doc_id long, n_shingles long, set_id long, parts binary, pivots array<long>"
 
 
@@ -90,7 +92,8 @@ def profile_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     n = len(shingles)
                     sizes.append(n)
                     ids.append(int.from_bytes(blake2b(shingles, digest_size=8).digest(), "little", signed=True) if n else None)
-                    part = np.bincount((shingles >> np.uint64(64 - PARTS_BITS)).astype(np.int64), minlength=1 << PARTS_BITS)
+                    bits = max(PARTS_BITS, (n // PART_SHINGLES).bit_length())
+                    part = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
                     parts.append(np.minimum(part, 255).astype(np.uint8).tobytes())
                     if len(common) and n:
                         place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -159,15 +162,26 @@ def close_sets(members: DataFrame, percent: int) -> DataFrame:
     """(a, b) edges between sets of (pivot, set_id, n, parts) that their sizes in each part do not rule out."""
 
     def join(rows: pa.Table) -> list[tuple[int, int]]:
-        parts = np.frombuffer(b"".join(rows.column("parts").to_pylist()), np.uint8).reshape(-1, 1 << PARTS_BITS).astype(np.int16)
-        n = rows.column("n").to_numpy()
+        parts, n = rows.column("parts").to_pylist(), rows.column("n").to_numpy()
+        width = np.fromiter(map(len, parts), np.int64, len(parts))
+        place, tables = np.zeros(len(parts), np.int64), {}
+        for w in np.unique(width).tolist():
+            own = np.flatnonzero(width == w)
+            place[own] = np.arange(len(own))
+            whole = np.frombuffer(b"".join(parts[k] for k in own.tolist()), np.uint8).reshape(-1, w).astype(np.int16)
+            # Parts are dealt by the first bits of a hash, so two neighbours make one part of half as many.
+            tables[w] = {w: whole, w // 2: whole[:, ::2] + whole[:, 1::2]}
 
         def near(one: int, others: np.ndarray) -> np.ndarray:
-            others_n = n[others]
-            fits = 100 * np.minimum(n[one], others_n) >= percent * np.maximum(n[one], others_n)
-            # With union u and intersection i: apart <= u - i, u + i = both sizes and 100 i >= percent u.
-            apart = np.abs(parts[one] - parts[others]).sum(axis=1)
-            return fits & ((100 + percent) * apart <= (100 - percent) * (n[one] + others_n))
+            met, own = np.zeros(len(others), dtype=bool), int(width[one])
+            fits = 100 * np.minimum(n[one], n[others]) >= percent * np.maximum(n[one], n[others])
+            # Sets of fitting sizes have equally many parts, or one has twice as many.
+            for w in {own // 2, own, 2 * own} & tables.keys():
+                at, common = np.flatnonzero(fits & (width[others] == w)), min(w, own)
+                apart = np.abs(tables[own][common][place[one]] - tables[w][common][place[others[at]]]).sum(axis=1)
+                # With union u and intersection i: apart <= u - i, u + i = both sizes and 100 i >= percent u.
+                met[at] = (100 + percent) * apart <= (100 - percent) * (n[one] + n[others[at]])
+            return met
 
         return spanning_edges(len(n), near)
 
