@@ -275,13 +275,14 @@ def judge_units(different: DataFrame, counted: DataFrame, length: int, array_uni
     return judged.filter("string is null").select("unit", "from", "to", "first").union(earlier)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, array_units: int = ARRAY_UNITS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, array_units: int = ARRAY_UNITS, as_text: bool = False) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) for each text of (doc_id, text) as UTF-8 bytes.
 
     A byte is removed if a string of ``length`` bytes over it also starts in a document with a smaller
     doc_id; ``kept`` has the other bytes. Strings are judged on the input. A null text is an empty one;
     texts shorter than ``length`` stay as they are. doc_id must be unique and not null. Anchors with more
-    than ``array_units`` different units are shared out among tasks; the result is the same.
+    than ``array_units`` different units are shared out among tasks; the result is the same. ``kept`` is
+    binary, as a cut may split a character; with ``as_text`` it is a string without such remains.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("text").alias("key"))
     sizes = settle(docs.select("doc_id", "key", F.octet_length("text").alias("size")))
@@ -337,19 +338,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, array_units: int = ARR
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((kept, len(raw), len(raw) - len(kept), len(merged)))
             kept, *counts = zip(*out) if out else ((), (), (), ())
-            yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
+            kept = pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            yield pa.record_batch([batch.column(0), kept, *(pa.array(c, pa.int64()) for c in counts)],
                                   names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     copies = sizes.join(firsts.select("key", F.col("doc_id").alias("first")), "key").filter("doc_id <> first")
     changed = settle(spans.select("doc_id", F.lit(True).alias("original"), "spans").unionByName(
         copies.select("doc_id", F.lit(False).alias("original")), allowMissingColumns=True))
     marked = mark_known(docs.select("doc_id", "text"), "doc_id", changed.select("doc_id"))
+    kind = "string" if as_text else "binary"
     cut_ = (marked.filter("maybe").join(changed, "doc_id", "left")
             .select("doc_id", "text", F.coalesce("original", F.lit(True)).alias("original"), "spans")
-            .mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+            .mapInArrow(remove, f"doc_id long, kept {kind}, n_bytes long, n_removed long, n_spans long"))
     none = F.lit(0).cast("long")
     return cut_.union(marked.filter(~F.col("maybe")).select(
-        "doc_id", F.col("text").cast("binary"), F.octet_length("text").cast("long"), none, none))
+        "doc_id", F.col("text").cast(kind), F.octet_length("text").cast("long"), none, none))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
