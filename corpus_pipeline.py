@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the stage before it left, and returns documents of the same columns;
 the last one returns the packed sequences' pieces. Between stages the documents are written as Parquet.
+doc_id must be unique and not null where a stage starts that compares documents. Other columns go along
+unchanged, whatever their names, but for ``n_chars``, which follows the text.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely poor than sound, as the folder's labelled documents show it."""
+    """Drop documents that are more likely poor than sound, as the folder's labelled documents show it.
+
+    Null and empty texts are judged by the share of poor documents alone. Without labels all documents stay.
+    """
     rated = quality_model.ratings_from_labels(table(spark, folder, "labels"))
     model = quality_model.fit_quality(table(spark, folder, "documents"), rated)
     poor = quality_model.grade_documents(docs, model).filter(F.col("at_least")[0] < quality_model.KEEP_FROM)
@@ -31,7 +36,10 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    Documents without words are in no group and stay.
+    """
     others = similarity_join.join_similar(docs).filter("component_id <> doc_id")
     return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -39,12 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut every passage of 50 bytes or more that an earlier document holds; drop texts with nothing left.
 
-    Cuts at bytes may split a character; what is left of it goes too.
+    Cuts at bytes may split a character; what is left of it goes too. Texts that were empty stay, and null
+    ones become empty.
     """
-    kept = substring_dedup.remove_repeats(docs)
-    text = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.translate(F.make_valid_utf8(text), "\ufffd", "")).otherwise(text)
-    cut = kept.filter("n_removed = 0 or length(kept) > 0").select("doc_id", text.alias("text"))
+    kept = substring_dedup.remove_repeats(docs, as_text=True)
+    cut = kept.filter("n_removed = 0 or kept <> ''").select("doc_id", F.col("kept").alias("text"))
     return _with_text(docs, cut)
 
 
@@ -52,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Repeat or leave out documents so that the sources reach their target weights.
 
     A document that the mix takes more than once is there as often; one in which a source's budget ends
-    stays whole.
+    stays whole. A document without words adds nothing to a mix and is left out.
     """
     sized = mixing.size_documents(docs)
     taken = mixing.mix_sources(sized, mixing.source_targets(mixing.source_sizes(sized))).filter("taken > 0")
@@ -61,7 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into full token sequences of several lengths."""
+    """Pack the documents into full token sequences of several lengths; an empty one is its end token alone."""
     return packing.pack_documents(docs, vocabulary_path())
 
 
