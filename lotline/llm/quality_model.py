@@ -24,7 +24,7 @@ BINS = 1 << 17
 FIT_ROWS = 8_000
 PASSES = 60
 # Tasks that the rated documents are dealt over.
-FIT_TASKS = 8
+FIT_TASKS = 4
 GRADES = 3
 KEEP_FROM = 0.5
 
@@ -107,7 +107,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> Or
 
     ``ratings`` has doc_id and grade (0 to 2); rows with a null are left out. Without ratings all grades
     are equally likely, so nothing is rejected. Texts become features once, which stay with the tasks; in
-    each pass every task returns one gradient, so the driver never holds a text's features.
+    each pass every task returns one gradient in single precision, so the driver never holds a text's features.
     """
     chosen = (ratings.select("doc_id", F.col("grade").cast("int")).dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
@@ -126,17 +126,19 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> Or
         counts[grade] = count
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        sent = values.tobytes()
+        sent = values.astype(np.float32).tobytes()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, now = np.zeros(len(values)), np.frombuffer(sent)
+            now = np.frombuffer(sent, np.float32).astype(np.float64)
+            total = np.zeros(len(now))
             for batch in batches:
                 grades = batch.column(0).to_numpy()
                 ends = np.cumsum([0, *pc.divide(pc.binary_length(batch.column(1)), 4).to_pylist()])
                 total += likelihood_gradient(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int32), ends, grades, now)
-            yield pa.record_batch([pa.array([total.tobytes()])], names=["gradient"])
+            yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()])], names=["gradient"])
 
-        return np.sum([np.frombuffer(r.gradient) for r in prepared.mapInArrow(run, "gradient binary").collect()], axis=0)
+        gradients = prepared.mapInArrow(run, "gradient binary").collect()
+        return np.sum([np.frombuffer(r.gradient, np.float32) for r in gradients], axis=0, dtype=np.float64)
 
     return fit_ordinal(gradient, counts)
 
