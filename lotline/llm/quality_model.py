@@ -120,7 +120,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> Or
                 yield pa.record_batch([batch.column(0).slice(at, len(texts)), pa.array([bins[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
                                       names=["grade", "bins"])
 
-    prepared = settle(rated.repartition(FIT_TASKS, "doc_id").select("grade", "text").mapInArrow(features, "grade int, bins binary"))
+    prepared = settle(rated.select("grade", "text").repartition(FIT_TASKS).mapInArrow(features, "grade int, bins binary"))
     counts = np.zeros(GRADES)
     for grade, count in prepared.groupBy("grade").count().collect():
         counts[grade] = count
