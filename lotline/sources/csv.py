@@ -17,6 +17,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    # Values may hold line breaks, so a file is read by one task; files of bounded size spread over tasks.
+    "maxRecordsPerFile": "200000",
 }
 
 # The CSV parser reports an unquoted empty field (how NULL is written) as this marker and a quoted
