@@ -3,7 +3,6 @@ descriptions of its seven lookups."""
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from lotline.plans import sql_text as Q
 from lotline.operators.relational import first_per_key, join_lookups, latest_per_key, materialize, pick_per_key
 from lotline.plans.sales import dated_records, valid_records
-from lotline.session import work_dir
+from lotline.session import lasting_folder
 from lotline.sources.cache import read_through_csv
 from lotline.sources.tables import LOOKUPS, PARCELS_DDL, read_table
 
@@ -99,8 +98,7 @@ def build_parcel_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_cache_dir(spark: SparkSession, data_dir: str, name: str = "latest_sale") -> str:
     """Cache folder of an extract of one data folder, under the shared work folder."""
-    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/lotline/cache/{name}-{tag}"
+    return lasting_folder(spark, f"cache/{name}", data_dir)
 
 
 def cached_latest_sale(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> tuple[DataFrame, bool]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/lotline/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared work folder that a job over ``source`` uses at each of its runs."""
+    return f"{work_dir(spark)}/lotline/{purpose}-{hashlib.md5(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,6 +76,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """When a single file was written and its length; empty for a folder, to which files may be added."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    return f"{fs.getFileStatus(p).getModificationTime()}-{fs.getFileStatus(p).getLen()}"
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty when it does not exist."""
     fs, p = _fs_and_path(spark, path)

@@ -18,7 +18,7 @@ from lotline.functions.codes import county
 from lotline.functions.dates import parse_sale_date
 from lotline.operators.relational import latest_per_key
 from lotline.plans import sql_text as Q
-from lotline.session import list_folder, new_folder, path_exists
+from lotline.session import file_version, lasting_folder, list_folder, new_folder, path_exists
 from lotline.sources.tables import read_table
 from lotline.streaming.sources import (epoch_writer, latest_state, predictions_source, prediction_stream,
                                        run_available)
@@ -33,6 +33,18 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: st
     return out_dir or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
+def lasting_folders(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Result table and checkpoint of a job over a data folder, the same at every start.
+
+    A job that was stopped goes on where it was, and one that had finished reads new files only. A
+    table in a single file that has been replaced is another input and starts anew. One run of a job
+    over a folder at a time.
+    """
+    source = predictions_source(data_dir)
+    base = lasting_folder(spark, f"streams/{name}", source + file_version(spark, source))
+    return f"{base}/table", f"{base}/checkpoint"
+
+
 def ingest_stream(spark: SparkSession, source: str, out_dir: str | None = None, checkpoint: str | None = None,
                   max_files_per_trigger: int | None = None) -> tuple[str, str]:
     """Append valid records to a sales table and the others to a quarantine table, once per id.
@@ -55,7 +67,7 @@ def ingest_stream(spark: SparkSession, source: str, out_dir: str | None = None,
 
 def ingest_predictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales table after ingesting the prediction records as a stream."""
-    sales_dir, _ = ingest_stream(spark, predictions_source(data_dir))
+    sales_dir, _ = ingest_stream(spark, predictions_source(data_dir), *lasting_folders(spark, data_dir, "ingest"))
     return spark.read.parquet(sales_dir).select("id", "parcelid", "logerror", "transactiondate")
 
 
@@ -79,22 +91,26 @@ def monthly_error_stats(spark: SparkSession, source: str, **kw) -> DataFrame:
 
 def stream_monthly_error_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running record count and mean error per calendar month of the arriving records."""
-    return monthly_error_stats(spark, predictions_source(data_dir))
+    out, checkpoint = lasting_folders(spark, data_dir, "monthly")
+    return monthly_error_stats(spark, predictions_source(data_dir), out_dir=out, checkpoint=checkpoint)
 
 
 def county_error(spark: SparkSession, source: str, parcels: DataFrame, **kw) -> DataFrame:
+    """Sales are summed per parcel as they arrive, so a parcel with a large share of them meets the
+    parcel table as one row."""
     recs = (_dated(prediction_stream(spark, source, kw.pop("max_files_per_trigger", None)))
             .where(F.col("sale_date").isNotNull() & F.col("logerror").isNotNull())
             .dropDuplicates(["id"]).select("id", "parcelid", "logerror"))
-    joined = recs.join(parcels.select("parcelid", county("fips").alias("county")), "parcelid")
-    return running_aggregate(spark, joined, ["county"],
-                             [F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_logerror")],
-                             "county string, n bigint, mean_logerror double", "county", **kw)
+    sums = running_aggregate(spark, recs, ["parcelid"], [F.count(F.lit(1)).alias("n"), F.sum("logerror").alias("total")],
+                             "parcelid bigint, n bigint, total double", "county", **kw)
+    return (sums.join(parcels.select("parcelid", county("fips").alias("county")), "parcelid").groupBy("county")
+            .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_logerror")))
 
 
 def stream_county_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean error per county of arriving sales, joined to the fixed parcel table."""
-    return county_error(spark, predictions_source(data_dir), read_table(spark, data_dir, "parcels"))
+    out, checkpoint = lasting_folders(spark, data_dir, "county")
+    return county_error(spark, predictions_source(data_dir), read_table(spark, data_dir, "parcels"), out_dir=out, checkpoint=checkpoint)
 
 
 def parcel_last_sale(spark: SparkSession, source: str, **kw) -> DataFrame:
@@ -108,7 +124,8 @@ def parcel_last_sale(spark: SparkSession, source: str, **kw) -> DataFrame:
 def stream_parcel_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running record count and latest sale date per parcel; the per-parcel aggregate combines
     map-side, so a parcel holding a large share of records stays cheap."""
-    return parcel_last_sale(spark, predictions_source(data_dir))
+    out, checkpoint = lasting_folders(spark, data_dir, "parcel_last")
+    return parcel_last_sale(spark, predictions_source(data_dir), out_dir=out, checkpoint=checkpoint)
 
 
 # ---------------------------------------------------------------- merge of arriving batches
@@ -175,7 +192,7 @@ def upsert_stream(spark: SparkSession, source: str, table_dir: str | None = None
 
 def upsert_latest_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's latest sales after merging the arriving prediction batches."""
-    return upsert_stream(spark, predictions_source(data_dir))
+    return upsert_stream(spark, predictions_source(data_dir), *lasting_folders(spark, data_dir, "upsert"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

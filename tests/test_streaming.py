@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.relational import latest_per_key
 from lotline.plans.sales import dated_records, undated_records
-from lotline.session import new_folder
+from lotline.session import list_folder, new_folder, path_exists
 from lotline.sources.tables import read_table
 from lotline.streaming import jobs
 
@@ -71,3 +71,25 @@ def test_upsert_matches_batch_and_reruns_are_harmless(spark, landing):
     want = latest_per_key(recs, "parcelid", "transactiondate")
     cols = ["parcelid", "id", "logerror", "transactiondate"]
     assert _rows(got, cols) == _rows(want, cols) == _rows(again, cols)
+
+
+@pytest.mark.parametrize("job, keys", [
+    (jobs.ingest_predictions_stream, ["id", "transactiondate"]), (jobs.stream_monthly_error_stats, ["month", "num_records"]),
+    (jobs.stream_county_error, ["county", "n"]), (jobs.stream_parcel_last_sale, ["parcelid", "num_records", "last_sale_date"]),
+    (jobs.upsert_latest_sale, ["parcelid", "id", "transactiondate"])])
+def test_jobs_go_on_where_they_stopped(spark, tiny, landing, job, keys):
+    folder, release_last, preds = landing
+    data, whole = new_folder(spark, "test_arriving"), new_folder(spark, "test_arrived")
+    parcels = read_table(spark, tiny, "parcels")
+    for target in (data, whole):
+        parcels.write.parquet(f"{target}/parcels.parquet")
+    spark.read.parquet(folder).write.parquet(f"{data}/predictions.parquet")
+    preds.write.parquet(f"{whole}/predictions.parquet")
+    job(spark, data).count()
+    table, checkpoint = next(f for f in (jobs.lasting_folders(spark, data, n) for n in ("ingest", "monthly", "county", "parcel_last", "upsert"))
+                             if path_exists(spark, f[1]))
+    log = f"{checkpoint}/sales/commits" if job is jobs.ingest_predictions_stream else f"{checkpoint}/commits"
+    first = set(list_folder(spark, log))
+    preds.join(spark.read.parquet(folder), "id", "left_anti").write.mode("append").parquet(f"{data}/predictions.parquet")
+    assert _rows(job(spark, data), keys) == _rows(job(spark, whole), keys)
+    assert first < set(list_folder(spark, log))
