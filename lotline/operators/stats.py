@@ -40,6 +40,38 @@ def _side(value: Column, cond: Column) -> Column:
     return F.when(cond, value.cast("double"))
 
 
+def value_sums(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """Per key, what the mean tests need of its values: n, mean, squares (squared deviations from that
+    mean), least and greatest. Keys without values drop out."""
+    v = F.col(value).cast("double")
+    return (df.where(v.isNotNull()).groupBy(*keys)
+            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("squares"),
+                 F.min(v).alias("least"), F.max(v).alias("greatest")))
+
+
+def summed_contrast_moments(sums: DataFrame, contrasts: list[Contrast], key_schema: list[tuple[str, str]],
+                            near: float = 0.0) -> DataFrame:
+    """The columns of :func:`contrast_moments`, from rows that hold the sums of many values (:func:`value_sums`).
+
+    ``near`` is a number near the values' mean. It matters only where that mean is far from zero beside
+    the values' spread, and then saves digits.
+    """
+    off, aggs, structs = F.col("mean") - near, [], []
+    for i, c in enumerate(contrasts):
+        for side, cond in ((1, c.side1), (2, c.side2)):
+            aggs += [F.sum(F.when(cond, F.col("n"))).alias(f"n{side}_{i}"), F.sum(F.when(cond, F.col("n") * off)).alias(f"s{side}_{i}"),
+                     F.sum(F.when(cond, F.col("squares") + F.col("n") * off * off)).alias(f"q{side}_{i}"),
+                     (F.min(F.when(cond, F.col("least"))) == F.max(F.when(cond, F.col("greatest")))).alias(f"same{side}_{i}")]
+        fields = [F.lit(k).cast(t).alias(name) for k, (name, t) in zip(c.key, key_schema)]
+        for side in (1, 2):
+            n, s, q = (F.col(f"{x}{side}_{i}") for x in "nsq")
+            spread = F.when(F.col(f"same{side}_{i}"), 0.0).otherwise(F.greatest(q - s * s / n, F.lit(0.0)))
+            fields += [F.coalesce(n, F.lit(0)).cast("long").alias(f"n{side}"), (near + s / n).alias(f"mean{side}"),
+                       F.when(n > 1, spread / (n - 1)).alias(f"var{side}")]
+        structs.append(F.struct(*fields))
+    return sums.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
 def contrast_moments(df: DataFrame, value: Column, contrasts: list[Contrast], key_schema: list[tuple[str, str]],
                      values2: list[Column] | None = None, values1: list[Column] | None = None) -> DataFrame:
     """key columns, n1, mean1, var1, n2, mean2, var2 (sample variances) of each contrast, from one pass.

@@ -30,6 +30,17 @@ def _sales(spark, data_dir, cols=("calculatedfinishedsquarefeet", "fips")):
     return sales(spark, data_dir, list(cols))
 
 
+def _summed_sales(spark: SparkSession, data_dir: str, column: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sums of the sales' errors per parcel record (and per ``by``), with one parcel ``column``.
+
+    Sales are summed before they meet the parcel table, so the join sees at most one row per parcel and
+    ``by``, however many sales a parcel has.
+    """
+    recs = scored_records(read_table(spark, data_dir, "predictions")).withColumn("month_bin", month_bin(F.month("sale_date")))
+    sums = stats.value_sums(recs, "logerror", ["parcelid", *by])
+    return sums.join(read_table(spark, data_dir, "parcels").select("parcelid", column), "parcelid")
+
+
 # ---------------------------------------------------------------- contrast families
 def area_contrasts(area: Column) -> list[Contrast]:
     return [Contrast((t,), area <= t, area > t) for t in AREA_THRESHOLDS]
@@ -86,8 +97,9 @@ def levene_area_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welch_area_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal mean error of smaller vs larger homes at four area thresholds (Welch)."""
-    out = welch_by_area(_sales(spark, data_dir), F.col("calculatedfinishedsquarefeet"))
-    return out.select("threshold", "n1", "n2", "t", "df", "p_value", "mean1", "mean2")
+    area = F.col("calculatedfinishedsquarefeet")
+    mom = stats.summed_contrast_moments(_summed_sales(spark, data_dir, area), area_contrasts(area), [("threshold", "int")])
+    return stats.welch(mom).select("threshold", "n1", "n2", "t", "df", "p_value", "mean1", "mean2")
 
 
 def county_levene_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +110,9 @@ def county_levene_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_pair_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal mean error between pairs of counties (Welch)."""
-    return welch_county_pairs(_sales(spark, data_dir), F.col("county")).select(
+    sums = _summed_sales(spark, data_dir, county("fips").alias("county"))
+    mom = stats.summed_contrast_moments(sums, county_pair_contrasts(F.col("county")), [("county_a", "string"), ("county_b", "string")])
+    return stats.welch(mom).select(
         "county_a", "county_b", "n1", "n2", "t", "df", "p_value")
 
 
@@ -110,11 +124,11 @@ def month_half_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_within_month_welch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch tests of county pairs within each quarter of the sale year."""
-    s = _sales(spark, data_dir)
+    s = _summed_sales(spark, data_dir, county("fips").alias("county"), ("month_bin",)).persist()
     cty, mb = F.col("county"), F.col("month_bin")
     cons = [Contrast((b, a, c), (mb == b) & (cty == a), (mb == b) & (cty == c))
             for b in MONTH_BINS for a, c in COUNTY_PAIRS]
-    mom = stats.contrast_moments(s, F.col("logerror"), cons, [("month_bin", "string"), ("county_a", "string"), ("county_b", "string")])
+    mom = stats.summed_contrast_moments(s, cons, [("month_bin", "string"), ("county_a", "string"), ("county_b", "string")])
     here = s.select("month_bin").distinct()
     return (stats.welch(mom).join(here, "month_bin", "left_semi")
             .select("month_bin", "county_a", "county_b", "n1", "n2", "t", "df", "p_value"))
