@@ -145,6 +145,27 @@ def levene(df: DataFrame, value: Column, contrasts: list[Contrast], key_schema:
             .select(*keys, "n1", "n2", "w", "df1", "df2", "p_value"))
 
 
+def variance_between_groups(df: DataFrame, value: str, groupings: dict[str, Column], name: str) -> DataFrame:
+    """One-way analysis of variance of ``value`` for each named grouping of the same rows.
+
+    Columns: ``name``, num_groups, df1, df2, share_explained, f and p_value. Null forms a group. Each task
+    adds up its rows per group before anything is shuffled, so a group with most rows stays cheap.
+    """
+    long = df.where(F.col(value).isNotNull()).select(value, F.inline(F.array(*[
+        F.struct(F.lit(g).alias(name), c.alias("__group")) for g, c in groupings.items()])))
+    groups = value_sums(long, value, [name, "__group"]).withColumn("squares", F.when(F.col("least") < F.col("greatest"), F.col("squares")).otherwise(0.0)).persist()
+    whole = groups.where(F.col(name) == next(iter(groupings))).agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n"), F.min("least"), F.max("greatest")).first()
+    # Groups of equal values have that value as their mean only up to rounding.
+    off = F.lit(0.0) if whole[1] == whole[2] else F.col("mean") - F.lit(whole[0])
+    sums = groups.groupBy(name).agg(F.count(F.lit(1)).alias("num_groups"), F.sum("n").alias("n"), F.sum("squares").alias("within"),
+                                    F.sum(F.col("n") * off * off).alias("between"))
+    df1, df2 = F.col("num_groups") - 1, F.col("n") - F.col("num_groups")
+    f = F.try_divide(F.try_divide("between", df1.cast("double")), F.try_divide("within", df2.cast("double")))
+    return (sums.withColumn("df1", df1).withColumn("df2", df2).withColumn("f", f)
+            .select(name, "num_groups", "df1", "df2", F.try_divide("between", F.col("between") + F.col("within")).alias("share_explained"),
+                    "f", f_upper_p(F.col("f"), F.col("df1"), F.col("df2")).alias("p_value")))
+
+
 def pearson(x: str, y: str) -> tuple[Column, Column]:
     """(n, r) over rows where both are present; r is NULL below two rows or when either column is
     constant there. Constancy is tested exactly (min = max): merged variance states can leave a

@@ -3,7 +3,6 @@ descriptions of its seven lookups."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

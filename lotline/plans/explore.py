@@ -231,6 +231,23 @@ def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_t(corr).select("column_name", "n", "r", "t", "df", "p_value")
 
 
+# Codes, flags and regions of a home, whose values have no order.
+CATEGORIES = ["airconditioningtypeid", "architecturalstyletypeid", "buildingclasstypeid", "buildingqualitytypeid", "decktypeid", "fips",
+              "hashottuborspa", "heatingorsystemtypeid", "propertycountylandusecode", "propertylandusetypeid", "propertyzoningdesc",
+              "regionidcity", "regionidneighborhood", "regionidzip", "storytypeid", "taxdelinquencyflag", "typeconstructiontypeid"]
+
+
+def category_error_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the latest sales' error each code, flag or region of a home explains, with an F test.
+
+    A missing value is a value of its own; texts that differ in case or outer blanks are the same.
+    """
+    rows = latest_sale_frame(spark, data_dir).where(F.col("logerror").isNotNull()).select("logerror", *CATEGORIES)
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    return stats.variance_between_groups(
+        rows, "logerror", {c: F.lower(F.trim(c)) if c in texts else F.col(c).cast("string") for c in CATEGORIES}, "attribute")
+
+
 # ---------------------------------------------------------------- distribution summaries
 def group_boxplot(df: DataFrame, group: str, key_type: str = "string") -> DataFrame:
     """Per group of a (group, logerror) frame: n, exact quartiles, 1.5 IQR whiskers and the number of

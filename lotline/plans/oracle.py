@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lotline.plans import acquire, explore, modelling, profiling, transfer
+from lotline.plans import acquire, explore, modelling, neighbourhood, profiling, transfer
 from lotline.streaming import jobs
 
 
@@ -15,4 +15,4 @@ def _collect(*modules) -> dict[str, str]:
     return out
 
 
-ORACLE_SQL: dict[str, str] = _collect(profiling, acquire, transfer, modelling, explore, jobs)
+ORACLE_SQL: dict[str, str] = _collect(profiling, acquire, transfer, modelling, explore, neighbourhood, jobs)

@@ -107,6 +107,36 @@ def test_correlations_with_the_error(spark, folder, sold):
     _same(explore.correlation_test(spark, folder), want, 1)
 
 
+def _upper_f(f, df1, df2):
+    """Upper tail of the F distribution, as a ratio of integrals that have no poles."""
+    def area(end):
+        x = np.linspace(0, end, 400_001)[1:-1]
+        logs = (df2 - 1) * np.log(np.sin(x)) + (df1 - 1) * np.log(np.cos(x))
+        return logs.max(), np.exp(logs - logs.max()).sum() * end
+    (a, part), (b, whole) = area(math.asin(math.sqrt(df2 / (df2 + df1 * f)))), area(math.pi / 2)
+    return part / whole * math.exp(a - b)
+
+
+def test_categories(spark, folder):
+    rows = explore.latest_sale_frame(spark, folder).select("logerror", *explore.CATEGORIES).toPandas().dropna(subset=["logerror"])
+    got = {r.attribute: r for r in explore.category_error_drivers(spark, folder).collect()}
+    assert got.keys() == set(explore.CATEGORIES)
+    for c in explore.CATEGORIES:
+        value = rows[c].map(lambda v: v.strip(" ").lower() if isinstance(v, str) else v)
+        means = rows.groupby(value.astype(object).where(value.notna(), "missing")).logerror.transform("mean")
+        groups = value.nunique() + value.isna().any()
+        between, total = ((means - rows.logerror.mean()) ** 2).sum(), ((rows.logerror - rows.logerror.mean()) ** 2).sum()
+        r = got[c]
+        assert (r.num_groups, r.df1, r.df2) == (groups, groups - 1, len(rows) - groups), c
+        assert r.share_explained == pytest.approx(between / total, rel=1e-9, abs=1e-12)
+        if groups == 1 or groups == len(rows):
+            assert r.f is None and r.p_value is None
+        else:
+            f = between / r.df1 / ((total - between) / r.df2)
+            assert r.f == pytest.approx(f, rel=1e-7)
+            assert r.p_value == pytest.approx(_upper_f(f, r.df1, r.df2), abs=1e-3)
+
+
 def test_clusters_against_the_rest(spark, folder, sold):
     clusters = clustering.kmeans_lloyd_fixed_start(spark, folder).distinct().toPandas()
     rows = sold.merge(clusters, left_on="parcel_row_id", right_on="id")
