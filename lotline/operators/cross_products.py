@@ -64,6 +64,27 @@ class CrossProducts:
         weights = np.linalg.solve(self.products[np.ix_(x, x)] / np.outer(scale, scale), self.products[x, y] / scale) / scale
         return LinearFit(features, float(self.means[y] - self.means[x] @ weights), [float(w) for w in weights])
 
+    def fit_lasso(self, features: list[str], target: str, alpha: float, tolerance: float = 1e-13) -> LinearFit:
+        """Minimise half the mean squared error + alpha * sum |w_j|, the weights being those of standardised features.
+
+        The fit is returned in the features' own units. Constant features are left out.
+        """
+        features = [f for f in features if self.left_open(f, []) > 0]
+        x, (y,) = self._places(features), self._places([target])
+        spread = np.sqrt(self.products[x, x] / self.n)
+        between = self.products[np.ix_(x, x)] / self.n / np.outer(spread, spread)
+        with_target = self.products[x, y] / self.n / spread
+        weights = np.zeros(len(x))
+        for _ in range(100_000):
+            before = weights.copy()
+            for j in range(len(x)):
+                alone = with_target[j] - between[j] @ weights + weights[j]
+                weights[j] = np.sign(alone) * max(abs(alone) - alpha, 0.0)
+            if np.abs(weights - before).max(initial=0.0) <= tolerance:
+                break
+        weights = weights / spread
+        return LinearFit(features, float(self.means[y] - self.means[x] @ weights), [float(w) for w in weights])
+
     def squared_error(self, fit: LinearFit, target: str) -> float:
         """Sum of squared errors of a fit over the rows, whichever rows it was fitted on."""
         x, (y,) = self._places(fit.features), self._places([target])

@@ -14,6 +14,7 @@ from lotline.operators.features import fit_min_max, fit_standard, hash_split
 from lotline.operators.cross_products import add_features, cross_products
 from lotline.operators.models import fit_lasso, fit_ols, fit_polynomial, fit_ridge, load_fit, metrics, save_fit
 from lotline.operators.relational import materialize, rename_columns, require_columns
+from lotline.operators.trees import grow_tree
 from lotline.plans import sql_text as Q
 from lotline.plans.acquire import cached_latest_sale, default_cache_dir
 from lotline.sources.cache import complete_copy
@@ -38,6 +39,9 @@ CLEAN_COLUMNS = ["id", "prediction_id", "bathrooms", "bedrooms", "buildingqualit
 KEYS = ["id", "prediction_id"]
 FEATURES = ["sq_footage", "bedrooms", "bathrooms", "latitude", "longitude"]
 TARGET = "logerror"
+# Settings tried for the error models: penalties of the lasso, rounds of splits of the tree.
+LASSO_PENALTIES = [0.0001, 0.0003, 0.001]
+TREE_LEVELS = 6
 # Numeric features of the cleaned table that may explain the error, apart from codes and region numbers.
 CANDIDATE_FEATURES = [*FEATURES, "lotsizesquarefeet", "buildingqualitytypeid", "roomcnt", "yr_built", "tax_value", "taxamount"]
 
@@ -235,6 +239,32 @@ def select_error_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "step int, feature string, rmse_validate double, rmse_test double")
 
 
+def tune_error_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of lasso fits and regression trees of several settings; the best on validate is tried on test once.
+
+    A tree of setting 0 predicts the plain mean. Errors within 1e-9 of the lowest count as equal.
+    """
+    rows, train = _train_validate_test(spark, data_dir)
+    sums = cross_products(rows, [*FEATURES, TARGET], "split")
+    if not {"train", "validate"} <= set(sums):
+        raise ValueError("comparing settings needs train and validate rows")
+    errors = {}
+    for alpha in LASSO_PENALTIES:
+        fit = sums["train"].fit_lasso(FEATURES, TARGET, alpha)
+        errors["lasso", alpha] = {split: own.rmse(fit, TARGET) for split, own in sums.items()}
+    trees = grow_tree(train, FEATURES, TARGET, TREE_LEVELS)
+    missed = rows.groupBy("split").agg(*[
+        F.sqrt(F.avg(F.pow(F.col(TARGET) - tree.predict(), F.lit(2)))).alias(str(k)) for k, tree in enumerate(trees)]).collect()
+    for k in range(len(trees)):
+        errors["tree", float(k)] = {r["split"]: r[str(k)] for r in missed}
+    rows.unpersist()
+    lowest = min(e["validate"] for e in errors.values())
+    best = min(key for key, e in errors.items() if e["validate"] <= lowest + 1e-9)
+    return spark.createDataFrame(
+        [(*key, e["train"], e["validate"], key == best, e.get("test") if key == best else None) for key, e in errors.items()],
+        "model string, setting double, rmse_train double, rmse_validate double, selected boolean, rmse_test double")
+
+
 def score_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted error of every single-unit home, sold or not, written as a table.
 
