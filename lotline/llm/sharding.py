@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import number_rows, settle, spread_key, table
+from lotline.llm.tables import MOST_BLOCKS, ROWS_PER_BLOCK, join_facts, number_rows, settle, spread_key, table
 
 SHARDS = 40
 ROUNDS = 6
@@ -33,12 +33,14 @@ def _move(placed: DataFrame, quotas: DataFrame, shards: int, total: int) -> Data
     need = F.ceil((F.sum("count").over(link) - F.max("count").over(link)) / F.lit(max(1, total // shards)))
     cells = (cells.withColumn("place", F.row_number().over(by_size)).withColumn("turn", F.row_number().over(by_room))
              .withColumn("wanted", F.greatest(need, F.lit(1))))
-    leading = cells.filter("room > 0 and turn <= wanted").select(
-        "link", F.col("turn").alias("choice"), F.col("shard").alias("target"), F.col("count").alias("there"))
-    here = cells.select("link", "shard", F.col("count").alias("here"), "wanted", "place")
-    asks = (placed.join(here, ["link", "shard"])
-            .withColumn("choice", (F.pmod(F.xxhash64("doc_id"), "wanted") + 1).cast("int"))
-            .join(leading, ["link", "choice"], "left")
+    # At most one entry for each shard, in the order of turns.
+    leading = F.sort_array(F.collect_list(F.when((F.col("room") > 0) & (F.col("turn") <= F.col("wanted")), F.struct(
+        "turn", F.col("shard").alias("target"), F.col("count").alias("there")))).over(link))
+    here = cells.select(F.struct("link", "shard").alias("cell"), F.col("count").alias("here"), "wanted", "place",
+                        leading.alias("leading"))
+    asks = (join_facts(placed.withColumn("cell", F.struct("link", "shard")), here, "cell", "here")
+            .withColumn("choice", F.get("leading", F.pmod(F.xxhash64("doc_id"), "wanted").cast("int")))
+            .select("doc_id", "link", "shard", "place", "here", "choice.target", "choice.there")
             .withColumn("asks", F.coalesce((F.col("place") > 1) & (F.col("target") != F.col("shard"))
                                            & (F.col("there") >= F.col("here")), F.lit(False)))
             .withColumn("turn", F.pmod(F.xxhash64("link"), F.lit(1024)) * 64 + F.pmod(F.xxhash64("doc_id"), F.lit(64))))
@@ -57,24 +59,32 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     """Add ``shard`` and ``slot`` to (doc_id, link, ...): counts of any two shards differ by one at most.
 
     Documents with the same ``link`` are linked; a null link links with nothing. ``slot`` numbers the
-    documents of a shard from 0 without gaps. doc_id must be unique. An empty table gives no rows.
+    documents of a shard from 0 without gaps. doc_id must be unique. An empty table gives no rows. Columns
+    that are already called ``shard`` or ``slot`` are replaced; others go along unchanged.
     """
+    docs = docs.drop("shard", "slot")
     spark = docs.sparkSession
     total = docs.count()
     quotas = settle(spark.range(shards).select(
         F.col("id").cast("int").alias("shard"),
         (F.lit(total // shards) + (F.col("id") < total % shards).cast("int")).alias("quota")))
-    shared = docs.filter("link is not null").groupBy("link").count().filter("count > 1").select("link")
-    placed = settle(docs.join(shared, "link").select(
+    linked = docs.select("doc_id", "link").filter("link is not null")
+    shared = linked.groupBy("link").agg(F.count("*").alias("copies")).filter("copies > 1")
+    placed = settle(join_facts(linked, shared, "link", "copies").select(
         "doc_id", "link", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("moved")))
     for _ in range(rounds if not placed.isEmpty() else 0):
         placed = settle(_move(placed.drop("moved"), quotas, shards, total))
         if placed.filter("moved").isEmpty():
             break
 
-    # Seats: links side by side, so that a shard that is over its quota gives up few whole links.
-    seated = number_rows(placed.withColumn("key", F.col("link").bitwiseAND(2**31 - 1)), ["shard"], "key", "doc_id",
-                         total, "slot").join(F.broadcast(quotas), "shard").filter("slot < quota")
+    # Seats: links side by side, so that a shard that is over its quota gives up few whole links. A link's
+    # documents in a shard are numbered in parts when there are many.
+    placed = placed.select("doc_id", "shard", F.struct("link", "shard").alias("cell"), F.col("link").bitwiseAND(2**31 - 1).alias("key"))
+    parts = F.ceil(F.col("here") / F.lit(max(ROWS_PER_BLOCK, total // MOST_BLOCKS)))
+    placed = (join_facts(placed, placed.groupBy("cell").agg(F.count("*").alias("here")), "cell", "here")
+              .select("doc_id", "shard", "key", F.pmod(F.xxhash64("doc_id"), parts).alias("part")))
+    seated = (number_rows(placed, ["shard"], "key", "doc_id", total, "slot", part="part")
+              .join(F.broadcast(quotas), "shard").filter("slot < quota"))
     seated = settle(seated.select("doc_id", "shard", "slot"))
     free = (quotas.join(seated.groupBy("shard").count(), "shard", "left")
             .select("shard", F.coalesce("count", F.lit(0)).alias("used"), "quota")

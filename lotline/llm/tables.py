@@ -80,16 +80,18 @@ def spread_key(*columns: str | Column) -> Column:
 
 
 def number_rows(df: DataFrame, groups: list[str], key: str, ties: str, total: int, name: str = "rank",
-                weight: str | None = None) -> DataFrame:
+                weight: str | None = None, part: str | None = None) -> DataFrame:
     """Number the rows of each group from 0 in the order of ``key``, then ``ties``.
 
     With ``weight``, the number is the sum of that column over the rows before. ``key`` must be a
     uniform 31-bit number (``spread_key``): equal ranges of it then hold about equally many rows, so
-    ranges are sorted apart and only one sum per range is added up, however large a group is.
+    ranges are sorted apart and only one sum per range is added up, however large a group is. Where many
+    rows share one key, the column ``part`` (from 0, below 2**20) splits their range; it then goes before the key.
     """
     blocks = min(MOST_BLOCKS, max(1, total // ROWS_PER_BLOCK))
     amount = F.col(weight) if weight else F.lit(1)
-    df = df.withColumn("__block", (F.col(key) * F.lit(blocks) / F.lit(2**31)).cast("int"))
+    block = (F.col(key) * F.lit(blocks) / F.lit(2**31)).cast("int")
+    df = df.withColumn("__block", block.cast("long") * F.lit(1 << 20) + F.col(part) if part else block)
     sums = df.groupBy(*groups, "__block").agg(F.sum(amount).cast("long").alias("__sum"))
     before = Window.partitionBy(*groups).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*[F.col(g).alias(f"__{g}") for g in groups], F.col("__block").alias("__b"),

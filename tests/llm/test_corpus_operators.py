@@ -61,6 +61,20 @@ def test_a_group_larger_than_a_shard_uses_few_shards(spark):
     assert len({r.shard for r in rows if r.link == 7}) <= 5
 
 
+def test_a_link_with_a_third_of_all_documents(spark):
+    link = F.when(F.col("id") < 4_000, F.lit(7)).when(F.col("id") < 8_000, F.floor(F.col("id") / 4))
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), link.cast("long").alias("link"), F.lit("old").alias("shard"),
+                                      F.lit("old").alias("slot"), F.lit("kept").alias("count"))
+    rows = sharding.shard_documents(docs, shards=8).collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(8) for k in range(1_500)]
+    assert sorted(r.doc_id for r in rows) == list(range(12_000)) and {r["count"] for r in rows} == {"kept"}
+    used = defaultdict(Counter)
+    for r in rows:
+        used[r.link][r.shard] += 1
+    assert sum(n for _, n in used.pop(7).most_common(3)) > 2_800 and used.pop(None)
+    assert sum(len(shards) == 1 for shards in used.values()) > 900
+
+
 def test_packed_pieces_cover_every_document_without_padding(corpus, ids):
     rows = packing.pack_documents(corpus, vocabulary_path()).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
