@@ -89,7 +89,8 @@ def _grams(docs: DataFrame, bins: int) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> DataFrame:
     """(bin, ratio): log of the bin's share in trusted documents over its share in all documents.
 
-    ``trusted`` names documents by doc_id. Both multinomials are smoothed by half a count a bin.
+    ``trusted`` names documents by doc_id. Both multinomials are smoothed by half a count a bin. Without words
+    in trusted documents nothing is known about any bin, and every ratio is 0.
     """
     flagged = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
     counts = _grams(flagged.select("text", "good"), bins).groupBy("bin").agg(
@@ -100,7 +101,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> DataFra
         return (F.col(count) + 0.5) / (F.col(total) + 0.5 * bins)
 
     return counts.crossJoin(F.broadcast(totals)).select(
-        "bin", F.log(share("good", "sum_good") / share("all", "sum_all")).alias("ratio"))
+        "bin", F.when(F.col("sum_good") > 0, F.log(share("good", "sum_good") / share("all", "sum_all"))).otherwise(0.0).alias("ratio"))
 
 
 def likeness(docs: DataFrame, ratios: DataFrame, bins: int = BINS) -> DataFrame:
@@ -119,7 +120,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     """Base counts, likeness to trusted text, and whether each document of (doc_id, text) is kept.
 
     A document fails the base rules with under 50 words, or when over half of its words lie in repeated
-    windows. Others are kept from ``threshold`` on. Null and empty texts fail. Extra columns are ignored.
+    windows. Others are kept from ``threshold`` on, and all of them where no document is trusted. Null and empty
+    texts fail. Extra columns are ignored. Rows that share a doc_id share one likeness.
     """
     docs = docs.select("doc_id", "text")
     scores = likeness(docs, log_ratios(docs, trusted_documents(labels)))

@@ -114,7 +114,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     """Fit on at most ``rows`` labelled documents, the first in a hashed order.
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null are left out. Half of the documents fill
-    the dictionaries, the other half calibrates the weights. Without labels every score is one half.
+    the dictionaries, the other half calibrates the weights. Without labels nothing is known to be toxic, and
+    every score is next to 0.
     """
     chosen = (labels.select("doc_id", F.col("toxic").cast("int")).dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
@@ -131,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
 
     fitted = labelled.filter(half == 1).select("toxic", "text").mapInArrow(measure, "toxic int, x array<double>").toPandas()
     if not len(fitted):
-        return ToxicityModel(model.toxic, model.ordinary, (0.0,) * (3 * len(CUTS) + 1))
+        return ToxicityModel(model.toxic, model.ordinary, (0.0,) * (3 * len(CUTS)) + (-30.0,))
     # Rows come in any order; sorting them makes the sums, and so the fit, the same in every run.
     x, y = np.stack(fitted["x"].to_list()), fitted["toxic"].to_numpy()
     order = np.lexsort(np.vstack([x.T, y]))

@@ -265,6 +265,36 @@ def test_odd_texts_get_scores(spark, corpus, texts):
         assert len(judged) == len(texts) and all(isinstance(r.kept, bool) for r in judged)
 
 
+def test_without_labels_documents_are_neither_toxic_nor_poor(corpus, texts):
+    none = corpus.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).limit(0)
+    scores = toxicity.score_toxicity(corpus, toxicity.fit_toxicity(corpus, none)).collect()
+    assert len(scores) == len(texts) and all(r.score < toxicity.DECISION for r in scores)
+    judged = quality_rules.judge_quality(corpus, none).collect()
+    assert all(r.kept != r.base_failed for r in judged) and sum(r.kept for r in judged) > 40
+
+
+def test_likeness_is_the_mean_log_ratio(spark):
+    """Against counts in Python; the bins come from Spark's own hash of each word and pair."""
+    texts = {1: "a b a c", 2: "b c d", 3: "d d  d e", 4: "", 5: None, 6: "a"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    trusted, bins = {1, 6, 99}, 50
+    hashed = F.xxhash64("text")
+
+    def numbers(column, values):
+        return {r[0]: r[1] for r in spark.createDataFrame([(v,) for v in sorted(values)], "text string").select("text", column).collect()}
+
+    words = {d: (t or "").split() for d, t in texts.items()}
+    single = numbers(F.pmod(hashed, F.lit(bins)), {w for ws in words.values() for w in ws})
+    pairs = {f"{a} {b}" for ws in words.values() for a, b in zip(ws, ws[1:])} | {w for ws in words.values() for w in ws[-1:]}
+    double = numbers(F.pmod(F.xxhash64(F.get(F.split("text", " "), F.lit(0)), F.get(F.split("text", " "), F.lit(1))), F.lit(bins)), pairs)
+    grams = {d: [single[w] for w in ws] + [double[" ".join(ws[k:k + 2])] for k in range(len(ws))] for d, ws in words.items()}
+    every, good = Counter(b for g in grams.values() for b in g), Counter(b for d in trusted & grams.keys() for b in grams[d])
+    ratio = {b: np.log((good[b] + 0.5) / (good.total() + 0.5 * bins) / ((every[b] + 0.5) / (every.total() + 0.5 * bins))) for b in every}
+    ratios = quality_rules.log_ratios(docs, spark.createDataFrame([(d,) for d in trusted], "doc_id long"), bins)
+    got = {r.doc_id: r.likeness for r in quality_rules.likeness(docs, ratios, bins).collect()}
+    assert got == {d: pytest.approx(np.mean([ratio[b] for b in g]), abs=1e-8) for d, g in grams.items() if g}
+
+
 def test_no_rows_give_no_rows(spark, empty, tmp_path):
     sized = mixing.size_documents(empty)
     token_files.write_token_files(empty, str(tmp_path / "none"), vocabulary_path())
