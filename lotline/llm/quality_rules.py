@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import table
+from lotline.llm.tables import settle, table
 
 BINS = 1 << 16
 TRUSTED_ROWS = 20_000
@@ -93,8 +93,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> DataFra
     in trusted documents nothing is known about any bin, and every ratio is 0.
     """
     flagged = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
-    counts = _grams(flagged.select("text", "good"), bins).groupBy("bin").agg(
-        F.count("*").alias("all"), F.count("good").alias("good"))
+    # One row for each bin, kept so that the totals need no second pass over the texts.
+    counts = settle(_grams(flagged.select("text", "good"), bins).groupBy("bin").agg(
+        F.count("*").alias("all"), F.count("good").alias("good")))
     totals = counts.agg(F.sum("all").alias("sum_all"), F.sum("good").alias("sum_good"))
 
     def share(count: str, total: str) -> Column:
