@@ -1,15 +1,13 @@
-"""Near-duplicate vectors by spherical-cap filters.
-
-Filters are directions on the sphere; a vector passes those whose inner product with it exceeds a level,
-so close vectors pass common ones. The directions are sums of one codeword from each of two random
-codebooks, one for either half of the (rotated) coordinates. Inner products then add up the same way, so a
-vector passes some filter with a first codeword exactly if the best second one lifts the sum over the
-level; no filter is tried singly. All filters with one first codeword share a group, in which pairs are
-verified by their cosine in double precision.
-
-The level is set so that, of simulated pairs just at the wanted cosine, all but one in a thousand share a
-filter; closer pairs are missed less. Equal vectors are joined as one. A pair that meets in several groups
-counts in the first, so groups return counts and one edge for each vector, not pairs.
+"""Near-duplicate vectors by spherical caps.
+
+Random directions on the sphere are the centres of caps. A vector's home is the cap whose direction it is
+closest to; it also visits every cap whose direction is closer than that less some slack. A pair is compared
+where one vector is at home and the other at least a visitor, by its cosine in double precision. Close vectors
+have similar inner products with all directions, so few visits do, and only they are sent between tasks.
+
+The slack is set so that, of simulated pairs just at the wanted cosine, all but one in a thousand meet; closer
+pairs are missed less. Directions do not depend on the vectors, so this holds for any of them. Equal vectors
+are joined as one. Caps return counts and one edge for each vector, not pairs.
 """
 
 from __future__ import annotations
@@ -26,55 +24,46 @@ from pyspark.sql import functions as F
 from lotline.llm.tables import components, settle, table
 
 COSINE = 0.9
-SIMULATED_PAIRS = 4_000
+SIMULATED_PAIRS = 20_000
 MISSED = 0.001
-# A group's vectors are compared in blocks of this many.
-BLOCK = 4_096
-LONGEST_CODEBOOK = 4_096
+MOST_CAPS = 4_096
+# Components of the vectors at home that a task holds, about, and cosines that it takes at a time.
+HOME_VALUES = 2 << 20
+COSINES = 2 << 20
 
 
 @dataclass(frozen=True)
-class CapFilters:
-    """A rotation, two codebooks over half the coordinates each, and the level to exceed."""
-
-    rotation: np.ndarray
-    books: tuple[np.ndarray, np.ndarray]
-    level: float = 0.0
+class Caps:
+    """Unit directions, and how much less than its largest inner product a vector's others may be."""
 
-    def products(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inner products of unit vectors with the codewords of each book."""
-        turned = vectors @ self.rotation
-        half = self.books[0].shape[1]
-        return turned[:, :half] @ self.books[0].T, turned[:, half:] @ self.books[1].T
+    directions: np.ndarray
+    slack: float = 0.0
 
-    def passed(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The ascending first codewords of the filters that each unit vector passes."""
-        one, other = self.products(vectors)
-        return [np.flatnonzero(row).astype(np.int32) for row in one + other.max(axis=1, keepdims=True) >= self.level]
+    def visited(self, vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The home of each unit vector, and all caps that it visits, its home included."""
+        products = vectors @ self.directions.T
+        near = products >= products.max(axis=1, keepdims=True) - self.slack
+        return products.argmax(axis=1).astype(np.int32), [np.flatnonzero(row).astype(np.int32) for row in near]
 
 
-def make_filters(dimensions: int, vectors: int, cosine: float = COSINE, seed: int = 11) -> CapFilters:
-    """Filters for about ``vectors`` vectors: their number grows alike, so that groups stay small."""
+def make_caps(dimensions: int, vectors: int, cosine: float = COSINE, seed: int = 11) -> Caps:
+    """Caps for about ``vectors`` vectors: more of them share the comparisons out, but take more visits."""
     rng = np.random.default_rng(seed)
-    rotation = np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0]
-    size = int(np.clip(np.sqrt(4 * vectors), 16, LONGEST_CODEBOOK))
-    half = dimensions // 2
-    books = tuple(b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12) / np.sqrt(2)
-                  for b in (rng.normal(size=(size, half)), rng.normal(size=(size, dimensions - half))))
-    filters = CapFilters(rotation, books)
-    x = rng.normal(size=(SIMULATED_PAIRS, dimensions))
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    away = rng.normal(size=x.shape)
-    away -= (away * x).sum(axis=1, keepdims=True) * x
-    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    a, b = filters.products(x), filters.products(cosine * x + np.sqrt(1 - cosine ** 2) * away)
-    # Each pair's best common filter: only codewords near the top of either half can be part of it.
-    shared = []
-    for k in range(SIMULATED_PAIRS):
-        tops = [np.argsort(-np.minimum(a[h][k], b[h][k]))[:64] for h in (0, 1)]
-        sums = [p[0][k][tops[0]][:, None] + p[1][k][tops[1]][None, :] for p in (a, b)]
-        shared.append(np.minimum(*sums).max())
-    return CapFilters(rotation, books, float(np.quantile(shared, MISSED, method="lower")))
+
+    def scaled(x: np.ndarray) -> np.ndarray:
+        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+
+    directions = scaled(rng.normal(size=(int(np.clip(np.sqrt(vectors) / 8, 16, MOST_CAPS)), dimensions)))
+    short = []
+    for _ in range(0, SIMULATED_PAIRS, 1_000):
+        x = scaled(rng.normal(size=(1_000, dimensions)))
+        away = rng.normal(size=x.shape)
+        away = scaled(away - (away * x).sum(axis=1, keepdims=True) * x)
+        one, other = x @ directions.T, (cosine * x + np.sqrt(1 - cosine ** 2) * away) @ directions.T
+        row = np.arange(len(x))
+        # What either vector falls short of its best direction at the other's home; one visit is enough.
+        short.append(np.minimum(one.max(axis=1) - one[row, other.argmax(axis=1)], other.max(axis=1) - other[row, one.argmax(axis=1)]))
+    return Caps(directions, float(np.quantile(np.concatenate(short), 1 - MISSED, method="higher")) + 1e-9)
 
 
 def _unit(batch: pa.Array, dimensions: int) -> np.ndarray:
@@ -86,32 +75,43 @@ def _unit(batch: pa.Array, dimensions: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links(ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, passed: list[np.ndarray], blocks: np.ndarray,
-           key: tuple[int, int, int], cosine: float) -> Iterator[tuple[int, int, int]]:
-    """(vector, smallest vector it reaches, links found here first) for one cell of a group."""
-    name, low, high = key
-    linked = np.concatenate([unit[k:k + 512] @ unit.T >= cosine for k in range(0, len(unit), 512)])
-    np.fill_diagonal(linked, False)
-    if low != high:
-        linked &= blocks[:, None] != blocks[None, :]
-    elif not linked.any():
-        return
-    at = np.flatnonzero(linked.any(axis=1))
-    if not len(at):
-        return
-    linked, ids, copies = linked[np.ix_(at, at)], ids[at], copies[at]
-    earlier = [passed[k][:np.searchsorted(passed[k], name)] for k in at]
-    known, column = np.unique(np.concatenate(earlier), return_inverse=True)
-    holds = np.zeros((len(at), len(known)), dtype=np.float32)
-    holds[np.repeat(np.arange(len(at)), [len(e) for e in earlier]), column] = 1
-    counts = (linked & (holds @ holds.T == 0)) @ copies
-    label = ids.copy()
-    while True:
-        least = np.minimum(label, np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (least == label).all():
-            break
-        label = least
-    yield from zip(ids.tolist(), label.tolist(), counts.tolist())
+class _Home:
+    """The vectors at home in one cap, which its visitors pass by in any number."""
+
+    def __init__(self, rows: pa.Table, dimensions: int, caps: int) -> None:
+        self.ids, self.copies = (rows.column(c).to_numpy() for c in ("id", "copies"))
+        self.unit = _unit(rows.column("x"), dimensions)
+        visited = rows.column("visited").combine_chunks()
+        self.visits = np.zeros((len(self.ids), caps), dtype=bool)
+        self.visits[np.repeat(np.arange(len(visited)), visited.value_lengths().to_numpy()), visited.flatten().to_numpy()] = True
+        self.label, self.count = self.ids.copy(), np.zeros(len(self.ids), dtype=np.int64)
+
+    def meet(self, ids: np.ndarray, copies: np.ndarray, unit: np.ndarray, homes: np.ndarray, cosine: float) -> Iterator[tuple[int, int, int]]:
+        """(vector, a vector it reaches, its links found here) for visitors, and edges that unite their groups."""
+        linked = (self.unit @ unit.T >= cosine) & (self.ids[:, None] != ids[None, :])
+        own, at = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if not len(at):
+            return
+        linked, ids, copies = linked[np.ix_(own, at)], ids[at], copies[at]
+        self.count[own] += linked @ copies
+        # A visitor counts the link at its own home, if the other vector comes there.
+        counts = self.copies[own] @ (linked & ~self.visits[np.ix_(own, homes[at])])
+        before, label, most = self.label[own], ids, np.iinfo(np.int64).max
+        near = before
+        while True:
+            least = np.minimum(label, np.where(linked, near[:, None], most).min(axis=0))
+            nearest = np.minimum(near, np.where(linked, least[None, :], most).min(axis=1))
+            if (least == label).all() and (nearest == near).all():
+                break
+            label, near = least, nearest
+        self.label[own] = near
+        yield from zip(ids.tolist(), label.tolist(), counts.tolist())
+        yield from {(a, b, 0) for a, b in zip(before.tolist(), near.tolist()) if a != b}
+
+    def found(self) -> Iterator[tuple[int, int, int]]:
+        """(vector, a vector it reaches, its links) for the vectors at home that have links."""
+        at = np.flatnonzero(self.count)
+        yield from zip(self.ids[at].tolist(), self.label[at].tolist(), self.count[at].tolist())
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -142,58 +142,68 @@ def _link_equal_lengths(valid: DataFrame, dimensions: int, single: bool, cosine:
         "vec_id", F.transform("x", lambda v: F.when(v == 0, F.lit(0.0).cast("float" if single else "double")).otherwise(v)).alias("x")).select("vec_id", "x", F.xxhash64("x").alias("key")))
     distinct = settle(same.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"),
                                               F.min_by("x", "vec_id").alias("x")))
-    filters = spark.sparkContext.broadcast(make_filters(dimensions, distinct.count(), cosine))
+    caps = spark.sparkContext.broadcast(make_caps(dimensions, distinct.count(), cosine))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.ascontiguousarray(batch.column(2).flatten().to_numpy(zero_copy_only=False)).reshape(-1, dimensions)
             rows = pa.array([v.tobytes() for v in x], pa.binary())
-            passed = filters.value.passed(_unit(rows, dimensions))
-            yield pa.record_batch([batch.column(0), batch.column(1), rows, pa.array(passed, pa.list_(pa.int32()))],
-                                  names=["id", "copies", "x", "passed"])
-
-    coded = settle(distinct.select("id", "copies", "x").mapInArrow(decode, "id long, copies long, x binary, passed array<int>"))
-    entries = coded.select("*", F.explode("passed").alias("name"))
-    crowded = (coded.select(F.explode("passed").alias("name")).groupBy("name").count().filter(F.col("count") > BLOCK)
-               .select("name", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    # Blocks of a crowded group meet pairwise, each pair of blocks in a cell of its own.
-    placed = entries.join(crowded, "name", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    placed = (placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("name", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "id", "copies", "x", "passed", "block"))
+            home, visited = caps.value.visited(_unit(rows, dimensions))
+            yield pa.record_batch([batch.column(0), batch.column(1), rows, pa.array(home), pa.array(visited, pa.list_(pa.int32()))],
+                                  names=["id", "copies", "x", "home", "visited"])
+
+    coded = settle(distinct.select("id", "copies", "x").mapInArrow(decode, "id long, copies long, x binary, home int, visited array<int>"))
+    at_home = coded.select(F.col("home").alias("cap"), F.lit(False).alias("visitor"), "id", "copies", "x", "home", "visited")
+    visitors = coded.select(F.explode("visited").alias("cap"), F.lit(True).alias("visitor"), "id", "copies", "x", "home",
+                            F.lit(None).cast("array<int>").alias("visited"))
+    # In a crowded cap, blocks of those at home meet blocks of visitors, each two in a cell of their own.
+    most = max(1_000, HOME_VALUES // dimensions)
+    crowded = (coded.select(F.explode("visited").alias("cap"), "home").groupBy("cap")
+               .agg(F.ceil(F.count_if(F.col("home") == F.col("cap")) / most).cast("int").alias("homes"), F.ceil(F.count("*") / (4 * most)).cast("int").alias("guests"))
+               .filter("homes > 1 or guests > 1"))
+    placed = (at_home.unionByName(visitors).join(F.broadcast(crowded), "cap", "left")
+              .withColumns({"homes": F.greatest(F.coalesce("homes", F.lit(1)), F.lit(1)), "guests": F.coalesce("guests", F.lit(1))}))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("visitor"), F.col("guests")).otherwise(F.col("homes"))).cast("int")
+    placed = (placed.withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("visitor"), F.col("homes")).otherwise(F.col("guests")) - 1)))
+              .select("cap", F.when(F.col("visitor"), F.col("other")).otherwise(F.col("own")).alias("block"),
+                      F.when(F.col("visitor"), F.col("own")).otherwise(F.col("other")).alias("guests"), "visitor", "id", "copies", "x", "home", "visited"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: pa.Table) -> list[tuple[int, int, int]]:
-            ids, copies, blocks = (rows.column(c).to_numpy() for c in ("id", "copies", "block"))
-            passed = [np.asarray(p) for p in rows.column("passed").combine_chunks().to_numpy(zero_copy_only=False)]
-            unit = _unit(rows.column("x"), dimensions)
-            keys = np.stack([rows.column(c).to_numpy() for c in ("name", "low", "high")])
-            edges = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True]]))
-            return [r for a, b in zip(edges[:-1], edges[1:]) if b - a > 1
-                    for r in _links(ids[a:b], copies[a:b], unit[a:b], passed[a:b], blocks[a:b], tuple(keys[:, a].tolist()), cosine)]
-
         def out(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
             columns = zip(*rows) if rows else ((), (), ())
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "n"])
 
-        held = None
+        # Each cell begins with the vectors at home.
+        cell, held, home = None, [], None
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            held = rows if held is None else pa.concat_tables([held, rows])
-            # The last cell of a batch may go on in the next one.
-            last = np.ones(len(held), dtype=bool)
-            for c in ("name", "low", "high"):
-                values = held.column(c).to_numpy()
-                last &= values == values[-1]
-            whole = len(held) - int(last.sum())
-            if whole:
-                yield out(found(held.slice(0, whole)))
-                held = held.slice(whole)
-        if held is not None and len(held):
-            yield out(found(held))
-
-    links = settle(placed.repartition("name", "low", "high").sortWithinPartitions("name", "low", "high")
+            keys = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(4)])
+            cuts = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if a == b:
+                    continue
+                *now, visitor = keys[:, a].tolist()
+                if now != cell:
+                    if home is not None:
+                        yield out(list(home.found()))
+                    cell, held, home = now, [], None
+                if not visitor:
+                    held.append(batch.slice(a, b - a))
+                    continue
+                if held:
+                    home, held = _Home(pa.Table.from_batches(held), dimensions, len(caps.value.directions)), []
+                if home is None:
+                    continue
+                step = max(1, COSINES // len(home.ids))
+                for k in range(a, b, step):
+                    rows = pa.Table.from_batches([batch.slice(k, min(step, b - k))])
+                    ids, copies, homes = (rows.column(c).to_numpy() for c in ("id", "copies", "home"))
+                    yield out(list(home.meet(ids, copies, _unit(rows.column("x"), dimensions), homes, cosine)))
+        if home is not None:
+            yield out(list(home.found()))
+
+    cells = ["cap", "block", "guests"]
+    links = settle(placed.repartition(*cells).sortWithinPartitions(*cells, "visitor")
                    .mapInArrow(verify, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")))
     groups = components(links.select("a", "b"))
     counts = links.groupBy("a").agg(F.sum("n").alias("n"))

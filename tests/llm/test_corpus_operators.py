@@ -225,6 +225,24 @@ def test_vectors_link_by_cosine(spark):
     assert got == {k: (count[k], least[k]) for k in range(len(rows))}
 
 
+def test_vectors_visit_few_caps():
+    x = np.random.default_rng(5).normal(size=(2_000, 64))
+    homes, visited = embedding_join.make_caps(64, 50_000).visited(x / np.linalg.norm(x, axis=1, keepdims=True))
+    assert all(home in caps for home, caps in zip(homes, visited)) and np.mean([len(v) for v in visited]) < 10
+
+
+def test_crowded_caps_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "HOME_VALUES", 0)
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(3, 8)), 1_500, axis=0) + 0.25 * rng.normal(size=(4_500, 8))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    count = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_join.link_vectors(vectors).collect()}
+    missed = sum(int(count[k]) - n for k, n in got.items())
+    assert all(n <= count[k] for k, n in got.items()) and missed <= 0.001 * count.sum()
+
+
 def test_vectors_of_each_length_link_among_themselves(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [3.0, 0.0]), (6, [1.0]), (7, [2.0]),
             (8, [-1.0]), (9, [1.0] * 5)]
