@@ -17,6 +17,7 @@ but its own spans, and a passage that a large share of documents holds is one un
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.suffix_array import suffix_array
+from lotline.llm.suffix_array import prefix_ranks
 from lotline.llm.tables import mark_known, settle, store, table
 from lotline.llm.text import fast_span_hashes, prefix_hashes, slices, span_hashes, text_bytes
 
@@ -32,8 +33,8 @@ LENGTH = 50
 PIECE = 24
 # Strings in a unit, at most; anchors in a bucket, about; bytes under one suffix array, about.
 UNIT_STRINGS = 64
-BUCKET_BYTES = 64 << 20
-ARRAY_BYTES = 1 << 16
+BUCKET_BYTES = 32 << 20
+ARRAY_BYTES = 1 << 18
 # Anchors with more different units than this are dealt over several suffix arrays.
 ARRAY_UNITS = 1_000
 # Anchors are looked up by this many hashed places, which bounds the table that is broadcast.
@@ -124,14 +125,17 @@ def shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
             mixed = np.minimum.reduceat(keys, group) != np.maximum.reduceat(keys, group)
             keep = np.repeat(mixed, np.diff(np.append(group, len(anchors))))
             anchors, keys = anchors[keep], keys[keep]
-            order = np.lexsort((anchors, keys))
-            anchors, keys = anchors[order], keys[order]
+            owner = np.mod(keys, buckets)
+            order = np.lexsort((anchors, keys, owner))
+            anchors, keys, owner = anchors[order], keys[order], owner[order]
             # A bucket has all rows of its anchors, so copies sent by several tasks meet here.
             once = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (keys[1:] != keys[:-1])])[:len(keys)]
-            anchors, keys = anchors[once], keys[once]
-            cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-            return pa.record_batch([pa.array(keys[cuts]), pa.array([a.tobytes() for a in np.split(anchors, cuts[1:])] if len(cuts) else [], pa.binary())],
-                                   names=["key", "anchors"])
+            anchors, keys, owner = anchors[once], keys[once], owner[once]
+            cuts = np.searchsorted(owner, np.arange(buckets + 1)).tolist()
+            rows = [(b, keys[i:j].tobytes(), anchors[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            owners, keys, anchors = zip(*rows) if rows else ((), (), ())
+            return pa.record_batch([pa.array(owners, pa.int32()), pa.array(keys, pa.binary()), pa.array(anchors, pa.binary())],
+                                   names=["owner", "keys", "anchors"])
 
         bucket, held = None, []
         for batch in batches:
@@ -144,50 +148,66 @@ def shared_anchors(docs: DataFrame, buckets: int, length: int) -> DataFrame:
         if held:
             yield shared()
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def texts() -> pa.RecordBatch:
+            keys, anchors = (np.frombuffer(b"".join(h[k] for h in held), np.int64) for k in (0, 1))
+            order = np.argsort(keys, kind="stable")
+            keys, anchors = keys[order], anchors[order]
+            cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            return pa.record_batch([pa.array(keys[cuts]), pa.array([[a.tobytes()] for a in np.split(anchors, cuts[1:])], pa.list_(pa.binary()))],
+                                   names=["key", "anchors"])
+
+        owner, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["owner"] != owner and held:
+                    yield texts()
+                    held = []
+                owner = row["owner"]
+                held.append((row["keys"], row["anchors"]))
+        if held:
+            yield texts()
+
     sent = docs.select("key", "text").mapInArrow(send, "bucket int, anchors binary, keys binary")
-    return (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(match, "key long, anchors binary").groupBy("key").agg(F.collect_list("anchors").alias("anchors")))
-
-
-def equal_strings(units: list[bytes], length: int) -> Iterator[list[tuple[int, int]]]:
-    """Groups of equal strings of the units, each string as (unit, place in it)."""
-    joined = b"".join(units)
-    owner: list[tuple[int, int] | None] = []
-    for k, unit in enumerate(units):
-        strings = len(unit) - length + 1
-        owner += [(k, place) for place in range(strings)] + [None] * (len(unit) - strings)
-    alike: list[tuple[int, int]] = []
-    last = b""
-    for at in suffix_array(joined):
-        if owner[at] is None:
-            continue
-        string = joined[at:at + length]
-        if string != last and alike:
-            yield alike
-            alike = []
-        last = string
-        alike.append(owner[at])
-    if alike:
-        yield alike
-
-
-def first_documents(units: list[bytes], docs: list[int], groups: list[list[tuple[int, int]]], length: int) -> list[list[tuple[int, int, int]]]:
-    """For each unit, runs of its strings as (first, end, smallest document with an equal string)."""
-    least = [[0] * (len(unit) - length + 1) for unit in units]
-    for alike in groups:
-        smallest = min(docs[k] for k, _ in alike)
-        for k, place in alike:
-            least[k][place] = smallest
-    out = []
-    for firsts in least:
-        runs: list[tuple[int, int, int]] = []
-        for k, doc in enumerate(firsts):
-            if runs and runs[-1][2] == doc:
-                runs[-1] = (runs[-1][0], k + 1, doc)
-            else:
-                runs.append((k, k + 1, doc))
-        out.append(runs)
-    return out
+    # Buckets send the anchors of many texts at once, not a row for each text.
+    found = (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+             .mapInArrow(match, "owner int, keys binary, anchors binary"))
+    return (found.repartition(buckets, "owner").sortWithinPartitions("owner")
+            .mapInArrow(gather, "key long, anchors array<binary>"))
+
+
+@dataclass(frozen=True)
+class Strings:
+    """All strings of some units in ascending order: unit, place in it, and where each group of equal ones starts."""
+
+    unit: np.ndarray
+    place: np.ndarray
+    groups: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(np.append(self.groups, len(self.unit)))
+
+
+def sort_strings(units: list[bytes], length: int) -> Strings:
+    """The strings of ``length`` bytes of the units, by the suffix array of all units joined."""
+    size = np.fromiter(map(len, units), np.int64, len(units))
+    strings = size - length + 1
+    unit = np.repeat(np.arange(len(units)), strings)
+    place = np.arange(len(unit)) - np.repeat(np.cumsum(strings) - strings, strings)
+    # Suffixes whose first bytes reach into the next unit are no strings.
+    ranks = prefix_ranks(np.frombuffer(b"".join(units), np.uint8), length)[(np.cumsum(size) - size)[unit] + place]
+    order = np.argsort(ranks, kind="stable")
+    ranks = ranks[order]
+    return Strings(unit[order], place[order], np.flatnonzero(np.concatenate([[True], ranks[1:] != ranks[:-1]])[:len(ranks)]))
+
+
+def first_documents(strings: Strings, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings of a unit as (unit, first, end, smallest document with an equal string)."""
+    least = np.repeat(np.minimum.reduceat(docs[strings.unit], strings.groups), strings.sizes())
+    order = np.lexsort((strings.place, strings.unit))
+    unit, place, least = strings.unit[order], strings.place[order], least[order]
+    start = np.flatnonzero(np.concatenate([[True], (unit[1:] != unit[:-1]) | (least[1:] != least[:-1])]))
+    return unit[start], place[start], place[np.append(start[1:], len(unit)) - 1] + 1, least[start]
 
 
 def deal_units(different: DataFrame, counted: DataFrame, array_units: int) -> DataFrame:
@@ -210,59 +230,68 @@ def judge_units(different: DataFrame, counted: DataFrame, length: int, array_uni
     has (anchor, n), the number of units of every anchor with more than ``array_units``.
     """
 
+    names = ["unit", "from", "to", "first", "string", "units", "places"]
+
+    def rows(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        count = len(columns["first"])
+        kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
+        return pa.record_batch([columns[n] if n in columns else pa.nulls(count, kind) for n, kind in zip(names, kinds)], names=names)
+
+    def judge(differ: list[tuple[int, int, bytes, bool]]) -> Iterator[pa.RecordBatch]:
+        ids, docs, units, dealt = zip(*differ)
+        ids, docs, dealt = np.array(ids, np.int64), np.array(docs, np.int64), np.array(dealt, bool)
+        strings = sort_strings(units, length)
+        unit, begin, end, first = first_documents(strings, docs)
+        yield rows({"unit": pa.array(ids[unit]), "from": pa.array(begin), "to": pa.array(end), "first": pa.array(first)})
+        # Equal strings have one anchor, so either all or none of them are dealt.
+        across = dealt[strings.unit[strings.groups]]
+        if across.any():
+            sizes, inside = strings.sizes(), np.repeat(across, strings.sizes())
+            size = np.fromiter(map(len, units), np.int64, len(units))
+            start = strings.groups[across]
+            at = (np.cumsum(size) - size)[strings.unit[start]] + strings.place[start]
+            hashes = span_hashes(prefix_hashes(np.frombuffer(b"".join(units), np.uint8)), at, at + length)
+            cuts = pa.array(np.concatenate([[0], np.cumsum(sizes[across])]), pa.int32())
+            least = np.minimum.reduceat(docs[strings.unit], strings.groups)[across]
+            yield rows({"first": pa.array(least), "string": pa.array(hashes.view(np.int64)),
+                        "units": pa.ListArray.from_arrays(cuts, pa.array(ids[strings.unit[inside]])),
+                        "places": pa.ListArray.from_arrays(cuts, pa.array(strings.place[inside]))})
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready: list[tuple[int, int, int, int]] = []
-        across: list[tuple[int, int, list[int], list[int]]] = []
+        alone: list[tuple[int, int, int]] = []
         differ: list[tuple[int, int, bytes, bool]] = []
         held: list[tuple[int, int, bytes, bool]] = []
-        size = 0
+        size, group = 0, None
 
-        def settle_units(last: bool) -> None:
-            nonlocal differ, size, held
+        def end_group() -> None:
+            nonlocal size, held
             if len(held) == 1 and not held[0][3]:
                 unit, doc, string, _ = held[0]
-                ready.append((unit, 0, len(string) - length + 1, doc))
+                alone.append((unit, len(string) - length + 1, doc))
             else:
-                differ += held
+                differ.extend(held)
                 size += sum(len(h[2]) for h in held)
             held = []
-            if differ and (last or size > ARRAY_BYTES):
-                names, docs, units, dealt = zip(*differ)
-                groups = list(equal_strings(units, length))
-                for unit, runs in zip(names, first_documents(units, docs, groups, length)):
-                    ready.extend((unit, *run) for run in runs)
-                # Equal strings have one anchor, so either all or none of them are dealt.
-                groups = [g for g in groups if dealt[g[0][0]]]
-                if groups:
-                    begin = np.cumsum([0, *map(len, units)])
-                    at = np.array([begin[g[0][0]] + g[0][1] for g in groups])
-                    hashes = span_hashes(prefix_hashes(np.frombuffer(b"".join(units), np.uint8)), at, at + length)
-                    across.extend((string, min(docs[k] for k, _ in g), [names[k] for k, _ in g], [place for _, place in g])
-                                  for string, g in zip(hashes.view(np.int64).tolist(), groups))
-                differ, size = [], 0
-
-        def rows() -> pa.RecordBatch:
-            unit, begin, end, first = list(zip(*ready)) or [()] * 4
-            string, least, units, places = list(zip(*across)) or [()] * 4
-            none, others = [None] * len(ready), [None] * len(across)
-            ready.clear()
-            across.clear()
-            return pa.record_batch([
-                *(pa.array([*c, *others], pa.int64()) for c in (unit, begin, end)), pa.array([*first, *least], pa.int64()),
-                pa.array([*none, *string], pa.int64()), *(pa.array([*none, *c], pa.list_(pa.int64())) for c in (units, places))],
-                names=["unit", "from", "to", "first", "string", "units", "places"])
-
-        group = None
+
+        def whole_units() -> pa.RecordBatch:
+            unit, end, first = (pa.array(c, pa.int64()) for c in (zip(*alone) if alone else ((), (), ())))
+            alone.clear()
+            return rows({"unit": unit, "from": pa.array(np.zeros(len(unit), np.int64)), "to": end, "first": first})
+
         for batch in batches:
             for anchor, part, dealt, unit, doc, string in zip(*(c.to_pylist() for c in batch.columns)):
-                if (anchor, part) != group and held:
-                    settle_units(last=False)
-                group = anchor, part
+                if (anchor, part) != group:
+                    end_group()
+                    group = anchor, part
+                    if size > ARRAY_BYTES:
+                        yield from judge(differ)
+                        differ, size = [], 0
                 held.append((unit, doc, string, dealt))
-            yield rows()
-        if held or differ:
-            settle_units(last=True)
-        yield rows()
+            yield whole_units()
+        end_group()
+        if differ:
+            yield from judge(differ)
+        yield whole_units()
 
     judged = store(deal_units(different, counted, array_units).repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
         compare, "unit long, from long, to long, first long, string long, units array<long>, places array<long>"), "judged_units")

@@ -1,79 +1,45 @@
-"""Suffix arrays by linear grouping, without recursive renaming.
+"""Suffix arrays by prefix doubling on whole arrays.
 
-The first phase sorts suffixes into groups that share their longest Lyndon prefix. It starts from groups
-by first symbol and takes them in descending order: each suffix of a group points to the closest suffix
-before it that is in a lower group (its previous smaller one), and suffixes pointed to move up within
-their own group, further the more often they are pointed to. The second phase goes through the groups in
-ascending order and puts each suffix in its place by the suffix that follows its Lyndon prefix.
+Suffixes are first ranked by as many symbols as fit one number. Two ranks side by side then rank them by
+twice as many symbols, until all differ or the wanted length is reached.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import numpy as np
 
 
-def suffix_array(text: Sequence[int]) -> list[int]:
-    """Start positions of all suffixes of ``text`` (numbers from 0) in ascending order."""
-    text = [*text, -1]  # the empty suffix comes first
-    n = len(text)
-    symbols = {s: k for k, s in enumerate(sorted(set(text)))}
-    group_of = [symbols[s] for s in text]
-    members: list[list[int]] = [[] for _ in symbols]
-    for i, k in enumerate(group_of):
-        members[k].append(i)
-    lower = list(range(-1, len(symbols) - 1))
-    higher = list(range(1, len(symbols) + 1))
-    previous, taken_as = [-1] * n, [0] * n
-    done = bytearray(n)
-    sizes: list[int] = []
-    current = len(symbols) - 1
-    while current >= 0:
-        group = [i for i in members[current] if group_of[i] == current]
-        if len(group) > 1:
-            group.sort()
-        for i in group:
-            done[i] = 1
-        pointed: dict[int, int] = {}
-        for i in group:
-            j = i - 1
-            while j >= 0 and done[j]:
-                j = previous[j]
-            previous[i] = j
-            if j >= 0:
-                pointed[j] = pointed.get(j, 0) + 1
-            taken_as[i] = len(sizes)
-        sizes.append(len(group))
-        # New groups stand right above the old one, so suffixes pointed to most are split off first.
-        split: dict[tuple[int, int], int] = {}
-        for j, times in sorted(pointed.items(), key=lambda x: -x[1]) if len(pointed) > 1 else pointed.items():
-            old = group_of[j]
-            new = split.get((old, times))
-            if new is None:
-                new = split[old, times] = len(members)
-                members.append([])
-                above = higher[old]
-                lower.append(old)
-                higher.append(above)
-                lower[above] = higher[old] = new
-            members[new].append(j)
-            group_of[j] = new
-        current = lower[current]
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys among the distinct ones, from 1."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), dtype=np.int64)
+    ranks[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)])
+    return ranks
 
-    # Groups were taken in descending order; the first free place of each, from the start.
-    free, at = [0] * len(sizes), n
-    for k, size in enumerate(sizes):
-        at -= size
-        free[k] = at
-    result = [-1] * n
-    result[0] = n - 1
-    placed = bytearray(n)
-    placed[n - 1] = 1
-    for i in range(n):
-        j = result[i] - 1
-        while j >= 0 and not placed[j]:
-            k = taken_as[j]
-            result[free[k]] = j
-            free[k] += 1
-            placed[j] = 1
-            j = previous[j]
-    return result[1:]
+
+def prefix_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """Rank of each suffix of some bytes by its first ``length`` ones; equal beginnings share a rank.
+
+    A suffix that ends comes before those that go on.
+    """
+    here = np.bincount(text, minlength=256) > 0
+    symbols = np.cumsum(here)[text]
+    base, known, keys = int(here.sum()) + 1, 1, symbols.copy()
+    while known < min(length, len(text)) and base ** (known + 1) < 2 ** 63:
+        keys *= base
+        keys[:-known] += symbols[known:]
+        known += 1
+    ranks = _ranks(keys)
+    while known < length and ranks.max(initial=0) < len(text):
+        step = min(known, length - known)
+        keys = ranks * (len(text) + 1)
+        keys[:-step] += ranks[step:]
+        ranks = _ranks(keys)
+        known += step
+    return ranks
+
+
+def suffix_array(text: bytes) -> list[int]:
+    """Start positions of all suffixes of ``text`` in ascending order."""
+    return np.argsort(prefix_ranks(np.frombuffer(text, np.uint8), len(text))).tolist()

@@ -165,6 +165,16 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text) == sorted(range(size), key=lambda i: text[i:])
 
 
+def test_strings_are_sorted_within_their_units():
+    units = [b"abcabcab", b"xbcab", b"abcab"]
+    strings = substring_dedup.sort_strings(units, 4)
+    found = [units[u][p:p + 4] for u, p in zip(strings.unit, strings.place)]
+    assert found == sorted(u[k:k + 4] for u in units for k in range(len(u) - 3))
+    assert [found[k] for k in strings.groups] == sorted(set(found))
+    runs = zip(*(x.tolist() for x in substring_dedup.first_documents(strings, np.array([7, 5, 3]))))
+    assert list(runs) == [(0, 0, 2, 3), (0, 2, 3, 7), (0, 3, 5, 3), (1, 0, 1, 5), (1, 1, 2, 3), (2, 0, 2, 3)]
+
+
 @pytest.mark.parametrize("array_units", [substring_dedup.ARRAY_UNITS, 2])
 def test_repeated_strings_are_removed(corpus, texts, array_units):
     seen, want = set(), {}
