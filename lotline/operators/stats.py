@@ -179,19 +179,20 @@ def pearson(x: str, y: str) -> tuple[Column, Column]:
     return n, F.when((n >= 2) & varies, r)
 
 
-def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+def correlation_pairs(df: DataFrame, cols: list[str], near: dict[str, float | None] | None = None) -> DataFrame:
     """Pearson r of every unordered pair of columns (col_a < col_b by code point), pairwise complete.
 
     Null and NaN count as missing. Each task turns its batches into a few matrix products with masks for
-    missing values and returns one row of sums per pair, so no row is ever copied per pair. Values are
-    centred on the column's mean first, which keeps the sums of squares precise. r is NULL below two
-    rows or when either column is constant over the pair's rows.
+    missing values and returns one row of sums per pair, so no row is ever copied per pair. ``near`` has a
+    number near each column's mean; distances from it keep the sums of squares precise. Without it, a pass
+    of its own takes the means. Rows are never stored. r is NULL below two rows or when either column is constant over the pair's rows.
     """
     names = sorted(cols)
     one, other = np.triu_indices(len(names), 1)
-    base = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(names)]).persist()
-    means = base.agg(*[F.avg(c) for c in base.columns]).first()
-    centre = np.array([m or 0.0 for m in means])
+    base = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(names)])
+    if near is None:
+        near = dict(zip(names, base.agg(*[F.avg(c) for c in base.columns]).first()))
+    centre = np.array([near.get(c) or 0.0 for c in names])
     sums = ["n", "x", "y", "xx", "yy", "xy"]
     ends = ["x_lo", "x_hi", "y_lo", "y_hi"]
 
@@ -219,7 +220,6 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     # One row per pair of columns, however many rows the table has.
     rows = (base.mapInArrow(partial, schema).groupBy("a", "b")
             .agg(*[F.sum(c).alias(c) for c in sums], *[(F.min if c.endswith("lo") else F.max)(c).alias(c) for c in ends]).collect())
-    base.unpersist()
     found = {(r["a"], r["b"]): r for r in rows}
     out = []
     for pair in zip(one.tolist(), other.tolist()):

@@ -209,7 +209,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every pair of numeric sale features, each pair on rows where both are present."""
     cols = _feature_columns(spark, data_dir)
     s = _sales(spark, data_dir, cols).select("logerror", *cols)
-    return stats.correlation_pairs(s, ["logerror", *cols])
+    # Means over the plain tables are near those over the sales, and need no join.
+    near = {}
+    for name, own in (("parcels", cols), ("predictions", ["logerror"])):
+        near |= read_table(spark, data_dir, name).agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in own]).first().asDict()
+    return stats.correlation_pairs(s, ["logerror", *cols], near)
 
 
 def correlation_with_target(spark: SparkSession, data_dir: str) -> DataFrame:

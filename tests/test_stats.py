@@ -77,6 +77,14 @@ def test_pairwise_complete_correlation(spark):
     assert got[("c", "x")]["r"] is None
 
 
+def test_correlations_do_not_store_the_rows(spark, monkeypatch):
+    df = spark.range(100).selectExpr("1e6 + id AS x", "1e6 + id * id AS y")
+    monkeypatch.setattr(type(df), "persist", lambda *_: pytest.fail("the rows were stored"))
+    for near in ({"x": 1e6, "y": 1e6}, None):
+        row, = stats.correlation_pairs(df, ["x", "y"], near).collect()
+        assert row["n"] == 100 and row["r"] == pytest.approx(np.corrcoef(np.arange(100), np.arange(100) ** 2)[0, 1], abs=1e-12)
+
+
 def test_correlation_t(spark):
     df = spark.createDataFrame([("v", 12, 0.5), ("w", 5, 1.0)], "column_name string, n bigint, r double")
     rows = {r["column_name"]: r for r in stats.correlation_t(df).collect()}
