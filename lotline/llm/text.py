@@ -1,7 +1,7 @@
 """Vectorised access to the words of Arrow text columns.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and carriage
-return. Functions take slices of a few megabytes, so a task's memory does not depend on its input.
+return. Functions take slices of about a megabyte, so a task's memory does not depend on its input.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
