@@ -1,16 +1,18 @@
 """k-means clustering: MLlib fits, exact Lloyd iterations and labelling.
 
-A Lloyd round is one aggregate pass over a persisted frame: each row is assigned to its nearest
-centre with a built-in expression (ties to the lower index) and the per-cluster sums are combined
-map-side. Centres are a handful of numbers kept on the driver, so the plan never grows with the
+A Lloyd round is one aggregate pass over a persisted frame: tasks assign whole batches of rows to
+their nearest centres (ties to the lower index) and return sums per cluster. Centres are a handful of numbers kept on the driver, so the plan never grows with the
 number of rounds and a lost executor only recomputes one pass. Several independent runs (for
 example one per k) share each pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -49,32 +51,33 @@ class LloydRun:
     members: dict[int, tuple[int, int, int]] | None = None
 
 
-def _array_sql(centres: list[list[float]]) -> str:
-    return "array(" + ", ".join("array(" + ", ".join(f"{float(x)!r}D" for x in c) + ")" for c in centres) + ")"
+def _add_up_clusters(all_centres: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's part of a round: what its points add to each cluster of each run.
 
-
-def _runs_table(runs: list[LloydRun]) -> Column:
-    """The centres of the runs as one literal table (__run, __centres)."""
-    items = [f"named_struct('__run', {k}, '__centres', {_array_sql(run.centres)})" for k, run in enumerate(runs)]
-    return F.expr("inline(array(" + ", ".join(items) + "))")
-
-
-def _round_expressions(size: int, k_max: int) -> tuple[list[Column], list[Column]]:
-    """The assignment of a point to one run's nearest centre, and what a round needs of each cluster.
-
-    Slots past a run's own number of centres are NULL and never win. ``__high`` and ``__low`` add up hashes of
-    the members, 24 bits each, so that 2**39 members fit; with the count they tell whether the members changed.
+    Batches have a hash of each point and its features. ``high`` and ``low`` add up hashes of the members, 24 bits
+    each, so that 2**39 members fit; with the count they tell whether the members changed.
     """
-    distances = []
-    for j in range(k_max):
-        centre = F.get(F.col("__centres"), j)
-        terms = [F.pow(F.col(f"__x{i}") - F.get(centre, i), 2) for i in range(size)]
-        distances.append(sum(terms[1:], terms[0]))
-    project = [F.col("__run"), F.array(*distances).alias("__distances"), "__tag", *[f"__x{i}" for i in range(size)]]
-    sums = [F.count(F.lit(1)).alias("__n"), F.sum("__distance").alias("__inertia"),
-            F.sum(F.shiftrightunsigned("__tag", 40)).alias("__high"), F.sum(F.col("__tag").bitwiseAND(F.lit(0xFFFFFF))).alias("__low"),
-            *[F.avg(f"__x{i}").alias(f"__m{i}") for i in range(size)]]
-    return project, sums
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros((3, len(c)), dtype=np.int64) for c in all_centres]
+        sums = [np.zeros((1 + c.shape[1], len(c))) for c in all_centres]
+        for batch in batches:
+            tag, *points = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            tag = tag.view(np.uint64)
+            high, low = ((tag >> np.uint64(40)).astype(float), (tag & np.uint64(0xFFFFFF)).astype(float))
+            for centres, count, total in zip(all_centres, counts, sums):
+                distances = sum((x - c[:, None]) ** 2 for x, c in zip(points, centres.T))
+                # A missing distance is never the smallest; of equal ones the first counts.
+                cluster = np.where(np.isnan(distances), np.inf, distances).argmin(axis=0)
+                nearest_ = distances[cluster, np.arange(len(cluster))]
+                count += [np.bincount(cluster, w, len(centres)).astype(np.int64) for w in (None, high, low)]
+                total += [np.bincount(cluster, w, len(centres)) for w in (nearest_, *points)]
+        for k, (count, total) in enumerate(zip(counts, sums)):
+            at = np.flatnonzero(count[0])
+            yield pa.record_batch([pa.array(np.full(len(at), k)), pa.array(at), *(pa.array(c[at]) for c in (*count, *total))],
+                                  names=["run", "cluster", "n", "high", "low", "inertia", *[f"x{i}" for i in range(len(total) - 1)]])
+
+    return run
 
 
 def lloyd(df: DataFrame, features: list[str], starts: dict, max_rounds: int = 300) -> dict:
@@ -83,34 +86,32 @@ def lloyd(df: DataFrame, features: list[str], starts: dict, max_rounds: int = 30
 
     ``starts`` maps a run key to its starting centres; returns the final :class:`LloydRun` per key,
     with the sizes of the final assignment and its inertia (sum of squared distances of rows to
-    the centres of their clusters). Each round is one pass: every row meets the centres of each
-    active run (a literal table of a few numbers per run), is assigned per run, and a grouped
-    aggregate on (run, cluster) combines map-side into at most runs x k rows. A round whose clusters
-    have the same members as before, by their number and summed hashes, is the last.
+    the centres of their clusters). Each round is one pass: tasks compare whole batches of rows with the
+    centres of each active run and return one row of sums per run and cluster, which a grouped aggregate
+    adds up. A round whose clusters have the same members as before, by their number and summed hashes, is
+    the last.
     """
     runs = {key: LloydRun([list(map(float, c)) for c in cs]) for key, cs in starts.items()}
-    k_max = max(len(r.centres) for r in runs.values())
-    project, sums = _round_expressions(len(features), k_max)
-    points = df.select(*[F.col(f).alias(f"__x{i}") for i, f in enumerate(features)], F.xxhash64(*features).alias("__tag"))
-    nearest_ = F.array_min("__distances")
+    points = df.select(F.xxhash64(*features).alias("tag"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)])
+    columns = {"n": "long", "high": "long", "low": "long", "inertia": "double", **{f"x{i}": "double" for i in range(len(features))}}
+    schema = "run long, cluster long, " + ", ".join(f"{c} {kind}" for c, kind in columns.items())
     while True:
         active = [r for r in runs.values() if not r.converged and r.rounds < max_rounds]
         if not active:
             break
-        stats = (points.select("*", _runs_table(active)).select(*project)
-                 .withColumns({"__distance": nearest_, "__cluster": F.array_position("__distances", nearest_) - 1})
-                 .groupBy("__run", "__cluster").agg(*sums).collect())
+        stats = (points.mapInArrow(_add_up_clusters([np.array(r.centres) for r in active]), schema)
+                 .groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in columns]).collect())
         for k, run in enumerate(active):
-            got = {r["__cluster"]: r for r in stats if r["__run"] == k}
-            members = {j: (r["__n"], r["__high"], r["__low"]) for j, r in got.items()}
+            got = {r["cluster"]: r for r in stats if r["run"] == k}
+            members = {j: (r["n"], r["high"], r["low"]) for j, r in got.items()}
             run.rounds += 1
-            run.sizes = [int(got[j]["__n"]) if j in got else 0 for j in range(len(run.centres))]
-            run.inertia = sum(r["__inertia"] for r in got.values())
+            run.sizes = [int(got[j]["n"]) if j in got else 0 for j in range(len(run.centres))]
+            run.inertia = sum(r["inertia"] for r in got.values())
             if members == run.members:
                 run.converged = True
                 continue
             run.members, run.previous = members, run.centres
-            run.centres = [[got[j][f"__m{i}"] for i in range(len(features))] if j in got else list(run.centres[j])
+            run.centres = [[got[j][f"x{i}"] / got[j]["n"] for i in range(len(features))] if j in got else list(run.centres[j])
                            for j in range(len(run.centres))]
     _final_inertia(df, features, [r for r in runs.values() if not r.converged])
     return runs

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from lotline.operators.cluster import fixed_point_clusters, lloyd, nearest
+from lotline.operators.cluster import _add_up_clusters, fixed_point_clusters, lloyd, nearest
 
 
 def _blobs(spark, seed=1):
@@ -46,3 +47,10 @@ def test_features_may_have_any_name(spark):
     df = spark.createDataFrame([(float(k), float(k % 2 * 9), 1.0) for k in range(20)], "a double, run double, c double")
     run = lloyd(df, ["a", "run", "c"], {"x": [[0.0, 0.0, 1.0], [1.0, 9.0, 1.0], [99.0, 99.0, 1.0]]})["x"]
     assert run.converged and run.sizes == [10, 10, 0] and run.centres[2] == [99.0, 99.0, 1.0]
+
+
+def test_a_task_returns_one_row_of_sums_per_run_and_cluster():
+    batch = pa.record_batch([pa.array([1 << 40, 2, 3]), pa.array([0.0, 1.0, 5.0])], names=["tag", "x0"])
+    rows = [r for part in _add_up_clusters([np.array([[0.0], [2.0]]), np.array([[4.0]])])(iter([batch, batch])) for r in part.to_pylist()]
+    # The point at 1 is as far from both centres and goes to the first.
+    assert [tuple(r.values()) for r in rows] == [(0, 0, 4, 2, 4, 2.0, 2.0), (0, 1, 2, 0, 6, 18.0, 10.0), (1, 0, 6, 2, 10, 52.0, 12.0)]
