@@ -8,50 +8,42 @@ zero, whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lotline.llm.tables import settle, table
-from lotline.llm.text import mix, slices, text_bytes, word_hashes, word_spans
 
 BINS = 1 << 16
 TRUSTED_ROWS = 20_000
 THRESHOLD = -0.15
 SYMBOLS = "#*$%&|<>"
+SPACES = " \t\n\x0b\x0c\r"
 
 
 def words_of(text: Column) -> Column:
     """Array of the text's runs of anything but white space; empty for null."""
-    plain = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
-    return F.array_remove(F.split(plain, " "), "")
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, a text, by its number of words and of those inside repeated 3-word windows."""
-    for batch in batches:
-        for at, texts in slices(batch.column(batch.num_columns - 1)):
-            raw, offsets = text_bytes(texts)
-            starts, ends, cuts = word_spans(raw, offsets)
-            hashes = word_hashes(raw, starts, ends)
-            text = np.repeat(np.arange(len(texts)), np.diff(cuts))
-            # A window is known by its hash and its text; equal ones stand side by side once sorted.
-            first = np.flatnonzero(text[2:] == text[:-2])
-            windows = mix(mix(mix(hashes[first]) + hashes[first + 1]) + hashes[first + 2]) if len(first) else hashes[:0]
-            windows = mix(windows + text[first].astype(np.uint64))
-            order = np.argsort(windows)
-            same = windows[order][1:] == windows[order][:-1]
-            repeated = first[order[np.concatenate([same, [False]])[:len(order)] | np.concatenate([[False], same])[:len(order)]]]
-            covered = np.zeros(len(text), dtype=bool)
-            for k in range(3):
-                covered[repeated + k] = True
-            yield pa.record_batch([*(c.slice(at, len(texts)) for c in batch.columns[:-1]), pa.array(np.diff(cuts)),
-                                   pa.array(np.bincount(text[covered], minlength=len(texts)))],
-                                  names=[*batch.schema.names[:-1], "n_words", "n_repeat_words"])
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")
+
+
+def _repeated_words(docs: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words`` to rows with ``words``: words inside 3-word windows that occur twice or more.
+
+    A window is known by its hash. Only texts that hold one twice have their windows sorted, which puts equal
+    ones side by side. In text order, each repeated window then adds the words that the one before it does not cover.
+    """
+    docs = docs.withColumn("__hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    docs = docs.withColumn("__windows", F.transform(
+        F.slice("__hashes", 1, F.greatest(F.size("words") - 2, F.lit(0))),
+        lambda first, i: F.xxhash64(first, F.get("__hashes", i + 1), F.get("__hashes", i + 2))))
+    docs = docs.withColumn("__sorted", F.when(
+        F.size(F.array_distinct("__windows")) < F.size("__windows"),
+        F.sort_array(F.transform("__windows", lambda window, i: F.struct(window.alias("window"), i.alias("at"))))))
+    docs = docs.withColumn("__places", F.sort_array(F.transform(
+        F.filter("__sorted", lambda x, k: (F.get("__sorted", k - 1)["window"] == x["window"])
+                 | (F.get("__sorted", k + 1)["window"] == x["window"])), lambda x: x["at"])))
+    steps = F.transform("__places", lambda at, k: F.least(F.lit(3), at - F.coalesce(F.get("__places", k - 1), F.lit(-3))))
+    total = F.aggregate(steps, F.lit(0).cast("long"), lambda sum_, step: sum_ + step)
+    return docs.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long")))
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
@@ -61,13 +53,12 @@ def base_counts(docs: DataFrame) -> DataFrame:
     earlier line; n_repeat_words: words in 3-word windows that the text holds twice or more.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
-    counted = docs.select(
-        "doc_id", F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), text.cast("string").alias("text"))
-    kinds = T.StructType([*counted.schema.fields[:-1], T.StructField("n_words", T.LongType()), T.StructField("n_repeat_words", T.LongType())])
-    return counted.mapInArrow(_word_counts, kinds).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    counted = docs.select("doc_id", words_of(F.col("text")).alias("words"), F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
+                          lines.alias("lines"))
+    return _repeated_words(counted).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words")
 
 
 def _grams(docs: DataFrame, bins: int) -> DataFrame:

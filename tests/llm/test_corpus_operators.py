@@ -221,6 +221,13 @@ def test_base_counts(corpus, texts):
             len(words), sum(map(len, words)), sum(text.count(s) for s in "#*$%&|<>"), len(lines) - len(set(lines)), len(covered))
 
 
+def test_quality_rules_are_column_expressions(corpus, capsys):
+    labels = corpus.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    quality_rules.judge_quality(corpus, labels).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 16))
