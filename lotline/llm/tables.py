@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.session import new_folder, work_dir
+from lotline.session import brief_shuffles, new_folder, work_dir
 
 # A numbered range of keys holds about this many rows, until there are so many ranges.
 ROWS_PER_BLOCK = 1_000
@@ -27,13 +27,15 @@ def settle(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if not context._jsc.sc().getCheckpointDir().isDefined():
         context.setCheckpointDir(f"{work_dir(df.sparkSession)}/checkpoints")
-    return df.checkpoint()
+    with brief_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write a wide table as Parquet to a new shared folder and read it back."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,25 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside remove their shuffle files when they end.
+
+    Else these stay on the executors' disks until the driver happens to collect its garbage. Only for queries
+    whose result is written down, since running the same frame again would shuffle anew.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared work folder (not created yet)."""
     return f"{work_dir(spark)}/lotline/{purpose}/{uuid.uuid4().hex}"

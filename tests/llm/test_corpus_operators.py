@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lotline.llm import (embedding_join, mixing, packing, quality_model, quality_rules, sharding, similarity_join,
                          substring_dedup, token_files, toxicity)
 from lotline.llm.suffix_array import suffix_array
+from lotline.llm.tables import settle, store
 from lotline.llm.tokens import vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,6 +194,24 @@ def test_repeated_strings_are_removed(corpus, texts, array_units):
     assert sum(w[2] for w in want.values()) > 5_000
 
 
+@pytest.mark.parametrize("keep", [settle, lambda df: store(df, "counts")])
+def test_written_tables_leave_no_shuffle_files(spark, keep):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffle_files()
+    counts = keep(spark.range(1_000).groupBy((F.col("id") % 10).alias("k")).count())
+    assert sorted(map(tuple, counts.collect())) == [(k, 100) for k in range(10)]
+    # Files are removed in the background.
+    for _ in range(100):
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
 def test_units_of_a_frequent_anchor_are_spread(spark):
     units = spark.range(3_000).select(F.when(F.col("id") < 2_900, 1).otherwise(F.col("id")).alias("anchor"), F.col("id").alias("unit"),
                                       F.col("id").alias("doc_id"), F.lit(b"made up").alias("bytes"))
