@@ -27,11 +27,12 @@ def complete_copy(spark: SparkSession, cache_dir: str) -> str | None:
 def read_through_csv(spark: SparkSession, cache_dir: str, build: Callable[[], DataFrame],
                      schema) -> tuple[DataFrame, bool]:
     """Return ``(frame, hit)``. On a hit the saved copy is read and ``build`` is never called. On a
-    miss the built frame is written in full as CSV and the written copy is read back, so a hit and
+    miss the built frame is written in full as compressed CSV and the written copy is read back, so a hit and
     a miss return the same rows. The copy never expires."""
     found = complete_copy(spark, cache_dir)
     if found is not None:
         return read_csv(spark, found, schema), True
     target = f"{cache_dir}/copy-{uuid.uuid4().hex}"
-    write_csv(build(), target)
+    # One task reads a whole file anyway, so compressed files lose nothing.
+    write_csv(build(), target, compression="gzip")
     return read_csv(spark, target, schema), False

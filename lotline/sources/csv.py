@@ -39,9 +39,9 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a frame as a CSV folder with a header line."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Write a frame as a CSV folder with a header line; ``compression`` may be "gzip"."""
+    df.write.mode(mode).options(**WRITE_OPTIONS, compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -50,3 +50,10 @@ def test_jdbc_keeps_credentials_out_of_the_url():
     assert (opts["partitionColumn"], opts["numPartitions"]) == ("id", "8")
     with pytest.raises(ValueError):
         jdbc_options("jdbc:mysql://db/z?user=u&password=p", "parcels", "u", "p", "id", 1, 100, 8)
+
+
+def test_saved_copy_is_compressed(spark, tmp_path):
+    build = lambda: spark.createDataFrame([(k, "plain text " * 50) for k in range(200)], "id long, note string")
+    frame, _ = read_through_csv(spark, str(tmp_path), build, "id long, note string")
+    assert sorted(map(tuple, frame.collect())) == sorted(map(tuple, build().collect()))
+    assert sum(f.stat().st_size for f in tmp_path.glob("copy-*/part-*")) < 20_000
