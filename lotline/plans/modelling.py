@@ -57,7 +57,7 @@ def single_unit_homes(records: DataFrame) -> DataFrame:
 def clean_extract(extract: DataFrame, col_prop: float = 0.5, row_prop: float = 0.7, k: float = 2.99) -> DataFrame:
     """The analysed table of single-unit homes from the latest-sale extract, in the fixed order:
     filters, sparsity drops, county, column drops, fills, IQR outliers, complete rows, renames."""
-    x = single_unit_homes(extract).persist()
+    x = single_unit_homes(extract)
     x = clean.handle_missing_values(x, col_prop, row_prop, keys=KEYS)
     source_names = {v: k_ for k_, v in CLEAN_RENAME.items()}
     needed = [source_names.get(c, c) for c in CLEAN_COLUMNS if c != "county"]
@@ -65,7 +65,8 @@ def clean_extract(extract: DataFrame, col_prop: float = 0.5, row_prop: float = 0
     x = x.withColumn("county", county("fips"))
     x = x.drop(*[c for c in CLEAN_DROP if c in x.columns])
     x = clean.fill_constants(x, CLEAN_FILL)
-    x = clean.remove_outliers_iqr(x, CLEAN_OUTLIER_COLUMNS, k, persist=False)
+    # Keeps the rows in memory as they are now, so that no pass over them repeats the rules above.
+    x = clean.remove_outliers_iqr(x, CLEAN_OUTLIER_COLUMNS, k)
     x = x.dropna(how="any")
     return rename_columns(x, CLEAN_RENAME).select(*CLEAN_COLUMNS)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from lotline.plans.acquire import cached_latest_sale
-from lotline.plans.modelling import CLEAN_COLUMNS, CLEAN_DROP, CLEAN_FILL, CLEAN_RENAME, wrangle_clean
+from lotline.plans.modelling import CLEAN_COLUMNS, CLEAN_DROP, CLEAN_FILL, CLEAN_RENAME, clean_extract, wrangle_clean
 
 
 def brute_force(extract: pd.DataFrame) -> pd.DataFrame:
@@ -48,3 +50,10 @@ def test_clean_table_matches_brute_force(spark, request, folder):
             assert np.allclose(got[c].to_numpy(float), want[c].to_numpy(float), rtol=1e-12, equal_nan=True), c
         else:
             assert list(got[c].astype(str)) == list(want[c].astype(str)), c
+
+
+def test_rows_are_kept_in_memory_after_the_rules(spark, tiny, capsys):
+    clean_extract(cached_latest_sale(spark, tiny)[0]).explain()
+    kept = re.findall(r"InMemoryRelation \[([^\]]*)\]", capsys.readouterr().out)
+    # Dropped columns are gone and the county is there, so no pass over the rows works them out again.
+    assert len(kept) == 1 and "parcelid#" not in kept[0] and "bedroomcnt#" in kept[0]
