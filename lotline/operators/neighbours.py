@@ -17,10 +17,11 @@ def nearest_rows(spark: SparkSession, rows: DataFrame, others: DataFrame, key: s
     Returns ``key``, rank from 1, other (the neighbour's key) and distance (Euclidean); equal distances
     go by the smaller key.
 
-    A row meets the others of its own and all adjoining grid cells. Its neighbours are final once the
-    k-th is nearer than a cell is wide, since no cell further off can hold a nearer one. Rows without
-    enough neighbours go on to cells twice as wide, so crowded places are settled in small cells. Of many
-    others at one point only the first ``k`` can ever count.
+    A row meets the others in all grid cells that its surroundings touch: everything within a radius, half as
+    long as a cell is wide. Its neighbours are final once ``k`` others are nearer than that. Rows without
+    enough neighbours go on to a radius twice as long, so crowded places are settled in small cells. Only rows
+    still without neighbours are copied to several cells, never the others. Of many others at one point
+    only the first ``k`` can ever count.
     """
     at_point = Window.partitionBy(*features).orderBy(key)
     others = materialize(spark, others.select(key, *features).withColumn("__nth", F.row_number().over(at_point))
@@ -30,27 +31,28 @@ def nearest_rows(spark: SparkSession, rows: DataFrame, others: DataFrame, key: s
     count = others.count()
     ends = pending.unionByName(others.toDF(key, *features)).agg(*[(F.max(f) - F.min(f)).alias(f) for f in features], F.lit(0.0).alias("__none")).first()
     span = max(x or 0.0 for x in ends)
-    width = 2.0 * max(1, count) ** (-1.0 / max(1, len(features)))
+    radius = 2.0 * max(1, count) ** (-1.0 / max(1, len(features)))
     order = Window.partitionBy(key).orderBy("distance", "other")
+    squares = [(F.col(f) - F.col(f"__{f}")) * (F.col(f) - F.col(f"__{f}")) for f in features]
+    cells = ["__cell", *[f"__c{i}" for i in range(len(features))]]
     found = []
     while True:
-        last = width > span
-        near = others.select("*", *[F.floor(F.col(f"__{f}") / width).alias(f"__c{i}") for i, f in enumerate(features)])
-        for i in range(len(features)):
-            cell = F.col(f"__c{i}")
-            near = near.withColumn(f"__c{i}", F.explode(F.array(cell - 1, cell, cell + 1)))
-        cells = [F.lit(0).alias("__cell"), *[F.floor(F.col(f) / width).alias(f"__c{i}") for i, f in enumerate(features)]]
-        squares = [(F.col(f) - F.col(f"__{f}")) * (F.col(f) - F.col(f"__{f}")) for f in features]
-        ranked = (pending.select("*", *cells).join(near.withColumn("__cell", F.lit(0)), ["__cell", *[f"__c{i}" for i in range(len(features))]])
-                  .select(key, "other", F.sqrt(reduce(lambda a, b: a + b, squares, F.lit(0.0))).alias("distance"))
-                  .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "other", "distance"))
-        ranked = materialize(spark, ranked, "neighbours")
+        last = radius > span
+        width = 2 * radius
+        placed = others.select("*", F.lit(0).alias("__cell"), *[F.floor(F.col(f"__{f}") / width).alias(f"__c{i}") for i, f in enumerate(features)])
+        near = pending.withColumn("__cell", F.lit(0))
+        for i, f in enumerate(features):
+            near = near.withColumn(f"__c{i}", F.explode(F.sequence(F.floor((F.col(f) - radius) / width), F.floor((F.col(f) + radius) / width))))
+        pairs = near.join(placed, cells).select(key, "other", F.sqrt(reduce(lambda a, b: a + b, squares, F.lit(0.0))).alias("distance"))
+        if not last:
+            # A little less than the radius, since cell borders are rounded.
+            pairs = pairs.where(F.col("distance") < radius * (1 - 1e-9))
+        ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "other", "distance")
         if last:
-            return reduce(DataFrame.unionByName, found, ranked)
-        # A little less than the width, since cell borders are rounded.
-        settled = ranked.where((F.col("rank") == k) & (F.col("distance") < width * (1 - 1e-9))).select(key)
-        found.append(ranked.join(settled, key, "left_semi"))
-        pending = materialize(spark, pending.join(settled, key, "left_anti"), "rows_without_neighbours")
+            return reduce(DataFrame.unionByName, found, materialize(spark, ranked, "neighbours"))
+        enough = F.count(F.lit(1)).over(Window.partitionBy(key)) == k
+        found.append(materialize(spark, ranked.withColumn("__enough", enough).where("__enough").drop("__enough"), "neighbours"))
+        pending = materialize(spark, pending.join(found[-1].where("rank = 1").select(key), key, "left_anti"), "rows_without_neighbours")
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        width *= 2
+        radius *= 2

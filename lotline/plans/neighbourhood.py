@@ -49,8 +49,9 @@ def find_comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = homes.agg(*[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in LIKENESS]).first()
     used = [c for c in LIKENESS if spread[c]]
     scaled = homes.select("parcelid", "num_sales", "logerror", *[(F.col(c) / F.lit(spread[c])).alias(c) for c in used])
-    pairs = nearest_rows(spark, scaled.where("num_sales = 0"), scaled.where("num_sales > 0 AND logerror IS NOT NULL"), "parcelid", used, COMPARABLES)
-    sold = homes.select(F.col("parcelid").alias("comparable_parcelid"), "logerror", "last_sale_date")
+    has_error = "num_sales > 0 AND logerror IS NOT NULL"
+    pairs = nearest_rows(spark, scaled.where("num_sales = 0"), scaled.where(has_error), "parcelid", used, COMPARABLES)
+    sold = homes.where(has_error).select(F.col("parcelid").alias("comparable_parcelid"), "logerror", "last_sale_date")
     return materialize(spark, pairs.withColumnRenamed("other", "comparable_parcelid").join(sold, "comparable_parcelid").select(
         "parcelid", "rank", "comparable_parcelid", "distance", "logerror", "last_sale_date"), "comparable_sales")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lotline.operators import neighbours
 from lotline.operators.neighbours import nearest_rows
+from lotline.operators.relational import materialize
 
 
 @pytest.mark.parametrize("features", [["x", "y"], ["x"], []])
@@ -27,3 +29,16 @@ def test_fewer_others_than_asked_for(spark):
     assert nearest_rows(spark, rows, rows.where("id = 2"), "id", ["x"], 5).count() == 2
     assert nearest_rows(spark, rows, rows.where("id = 3"), "id", ["x"], 5).count() == 0
     assert nearest_rows(spark, rows.where("id = 3"), rows, "id", ["x"], 5).count() == 0
+
+
+def test_only_rows_without_neighbours_are_copied(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(neighbours, "materialize", lambda s, df, purpose: plans.append(df._jdf.queryExecution().optimizedPlan()) or materialize(s, df, purpose))
+    table = spark.range(60).selectExpr("id", "double(id * id % 17) AS x", "double(id % 11) AS y")
+    assert nearest_rows(spark, table.where("id % 4 = 0"), table.where("id % 4 > 0"), "id", ["x", "y"], 3).count() == 45
+
+    def steps(plan):
+        return [plan] + [s for i in range(plan.children().size()) for s in steps(plan.children().apply(i))]
+
+    copied = [s.child().output().mkString(" ") for plan in plans for s in steps(plan) if s.nodeName() == "Generate"]
+    assert copied and not any("other#" in columns for columns in copied)
